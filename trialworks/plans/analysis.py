@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.columns import fico_tier
 from trialworks.operators import inference
+from trialworks.operators.models import payment_propensity, two_model_uplift
 from trialworks.operators.readout import ab_results, arm_statistics as arm_statistics_of
+from trialworks.operators.resample import bootstrap_mean_difference
 from trialworks.plans.experiment import enriched_events, raw_events, staged_events
 
 
@@ -95,3 +97,18 @@ def approx_distinct_borrowers_by_state(spark: SparkSession, folder: str) -> Data
     """HyperLogLog estimate of distinct borrowers per state over the raw table."""
     est = inference.approx_distinct(raw_events(spark, folder), "borrower_id", "state")
     return est.select("state", F.col("approx_count").alias("approx_borrowers"))
+
+
+def payment_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged borrower's probability of paying, from a logistic model with a hashed hold-out fifth."""
+    return payment_propensity(enriched_events(spark, folder))
+
+
+def uplift_model_by_borrower(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-borrower treatment effect on the chance of paying, from one model per arm."""
+    return two_model_uplift(enriched_events(spark, folder))
+
+
+def bootstrap_recovery_lift_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Poisson-bootstrap interval for the difference in mean effective recovery between arms."""
+    return bootstrap_mean_difference(enriched_events(spark, folder), "effective_recovery")

@@ -1,0 +1,79 @@
+"""Keyed tables that change in whole versions, committed one micro-batch at a time.
+
+An incremental job (a Structured Streaming ``foreachBatch`` or a loop over
+batches) computes the table's next state from its current state and the new
+rows, writes it under ``<path>/v=<version>``, and only then appends the
+version number to ``<path>/_commits``.  Readers take the highest committed
+version, so they never see a half-written state; a version that is already
+committed is never written again, so replaying a batch after a failure (which
+Structured Streaming does for an uncommitted micro-batch) has exactly-once effect.
+
+Old versions are kept; removing them is a retention decision for the operator.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from trialworks.sources.storage import is_committed
+
+_COMMITS = "_commits"
+_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
+class VersionedTable:
+    """A table whose state is replaced by committed versions (see module docstring)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={int(version)}"
+
+    def committed_versions(self) -> list[int]:
+        """Committed version numbers, ascending (a small list read from the commit log)."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/{_COMMITS}")
+            return sorted({r.version for r in log.select("version").distinct().collect()})
+        except AnalysisException:
+            return []
+
+    def latest_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def is_version_committed(self, version: int) -> bool:
+        return int(version) in self.committed_versions()
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The state at ``version`` (default: the latest committed one), or None if there is none."""
+        v = self.latest_version() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.parquet(self.version_path(v))
+
+    def commit(self, df: DataFrame, version: int) -> bool:
+        """Write ``df`` as ``version`` and commit it; returns False when it was committed before."""
+        if self.is_version_committed(version):
+            return False
+        target = self.version_path(version)
+        df.write.mode("overwrite").parquet(target)
+        if not is_committed(self.spark, target):
+            raise RuntimeError(f"version {version} of {self.path} was not completely written")
+        marker = self.spark.createDataFrame([(int(version),)], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/{_COMMITS}")
+        return True
+
+
+def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def union_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Current state plus the new rows (by column name)."""
+    rows = batch.select(*[F.col(c) for c in batch.columns])
+    return rows if state is None else state.select(*batch.columns).unionByName(rows)
