@@ -1,0 +1,4 @@
+-- The one-row experiment readout.
+WITH {{experiment_layers}} {{arm_readout_stats}}
+done AS (SELECT 1)
+SELECT * FROM readout

@@ -1,0 +1,13 @@
+-- Readout after each cohort month over all borrowers of that month and earlier.
+WITH {{experiment_layers}}
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(cohort_date, '[A-Za-z]{3}-[0-9]{4}')
+                   THEN try_strptime(cohort_date, '%b-%Y')::DATE END AS cohort_month
+    FROM enriched
+),
+months AS (SELECT DISTINCT cohort_month FROM dated WHERE cohort_month IS NOT NULL),
+segmented AS (SELECT m.cohort_month AS seg, d.* EXCLUDE (cohort_month) FROM months m JOIN dated d ON d.cohort_month <= m.cohort_month),
+{{segment_readout_stats}}
+done AS (SELECT 1)
+SELECT seg AS cohort_month, n_ctrl, n_trt, conv_ctrl, conv_trt, absolute_lift, z_score, statistically_significant, verdict
+FROM seg_readout

@@ -1,0 +1,9 @@
+-- Recovered dollars and the treatment's increment per credit tier.
+WITH {{experiment_layers}}
+segmented AS (SELECT fico_tier AS seg, * FROM enriched),
+{{segment_readout_stats}}
+done AS (SELECT 1)
+SELECT seg AS fico_tier, total_recovery_ctrl, total_recovery_trt, avg_recovery_ctrl, avg_recovery_trt,
+       total_recovery_trt - total_recovery_ctrl AS incremental_dollars_recovered,
+       avg_recovery_trt - avg_recovery_ctrl AS avg_incremental_recovery_per_borrower
+FROM seg_readout

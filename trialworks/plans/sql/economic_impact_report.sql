@@ -1,0 +1,6 @@
+-- Report 3: incremental recovery of treatment over control, from the rounded values.
+WITH {{experiment_layers}} {{arm_readout_stats}}
+done AS (SELECT 1)
+SELECT total_recovery_trt - total_recovery_ctrl AS incremental_dollars_recovered,
+       avg_recovery_trt - avg_recovery_ctrl AS avg_incremental_recovery_per_borrower
+FROM readout

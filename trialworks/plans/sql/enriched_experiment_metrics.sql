@@ -1,0 +1,4 @@
+-- The enriched (intermediate) layer.
+WITH {{experiment_layers}}
+done AS (SELECT 1)
+SELECT * FROM enriched

@@ -1,0 +1,21 @@
+-- Per-tier p-values with Holm's step-down adjustment.
+WITH {{experiment_layers}}
+segmented AS (SELECT fico_tier AS seg, * FROM enriched),
+{{segment_readout_stats}}
+z_values AS (SELECT seg AS scope, z_raw AS z FROM seg_readout),
+{{normal_tail}}
+ranked AS (
+    SELECT scope, p_value,
+           row_number() OVER (ORDER BY p_value ASC NULLS LAST, scope) AS i,
+           count(p_value) OVER () AS m
+    FROM p_values
+),
+adjusted AS (
+    SELECT scope, p_value,
+           CASE WHEN p_value IS NOT NULL THEN
+               least(1.0, max((m - i + 1) * p_value) OVER (ORDER BY p_value ASC NULLS LAST, scope
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS adjusted_p
+    FROM ranked
+),
+done AS (SELECT 1)
+SELECT scope AS fico_tier, p_value, adjusted_p, coalesce(adjusted_p < 0.05, false) AS significant_adjusted FROM adjusted

@@ -1,0 +1,18 @@
+-- Readouts for every segment of five dimensions, plus the overall row.
+WITH {{experiment_layers}}
+dims AS (
+    SELECT 'all' AS dimension, 'all' AS segment, * FROM enriched
+    UNION ALL SELECT 'fico_tier', fico_tier, * FROM enriched
+    UNION ALL SELECT 'balance_tier', balance_tier, * FROM enriched
+    UNION ALL SELECT 'high_risk_flag', high_risk_flag::VARCHAR, * FROM enriched
+    UNION ALL SELECT 'state', state, * FROM enriched
+    UNION ALL SELECT 'cohort_year',
+        CASE WHEN regexp_full_match(cohort_date, '[A-Za-z]{3}-[0-9]{4}')
+             THEN year(try_strptime(cohort_date, '%b-%Y'))::VARCHAR END, * FROM enriched
+),
+segmented AS (SELECT {'d': dimension, 's': segment} AS seg, * FROM dims),
+{{segment_readout_stats}}
+done AS (SELECT 1)
+SELECT seg.d AS dimension, seg.s AS segment, n_ctrl, n_trt, conv_ctrl, conv_trt, absolute_lift, z_score,
+       statistically_significant, verdict
+FROM seg_readout

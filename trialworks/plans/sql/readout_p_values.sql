@@ -1,0 +1,8 @@
+-- Two-sided p-values of the pooled z-test, overall and per credit tier.
+WITH {{experiment_layers}}
+segmented AS (SELECT 'all' AS seg, * FROM enriched UNION ALL SELECT fico_tier, * FROM enriched),
+{{segment_readout_stats}}
+z_values AS (SELECT seg AS scope, z_raw AS z FROM seg_readout),
+{{normal_tail}}
+done AS (SELECT 1)
+SELECT scope, round(z::VARCHAR::DECIMAL(38, 20), 4)::DOUBLE AS z_score, p_value FROM p_values

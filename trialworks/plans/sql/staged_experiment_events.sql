@@ -1,0 +1,4 @@
+-- The staged experiment table: latest row per borrower, then validated.
+WITH {{experiment_layers}}
+done AS (SELECT 1)
+SELECT * FROM staged

@@ -1,0 +1,4 @@
+-- Report 2: the evidence columns of the readout.
+WITH {{experiment_layers}} {{arm_readout_stats}}
+done AS (SELECT 1)
+SELECT absolute_lift, relative_lift_pct, z_score, statistically_significant, ci_lower, ci_upper, verdict FROM readout

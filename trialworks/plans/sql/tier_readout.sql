@@ -1,0 +1,10 @@
+-- The full readout per credit tier.
+WITH {{experiment_layers}}
+segmented AS (SELECT fico_tier AS seg, * FROM enriched),
+{{segment_readout_stats}}
+done AS (SELECT 1)
+SELECT seg AS fico_tier, n_ctrl, n_trt, conv_ctrl, conv_trt, payment_rate_control, payment_rate_treatment,
+       absolute_lift, relative_lift_pct, z_score, statistically_significant, ci_lower, ci_upper,
+       severe_rate_control, severe_rate_treatment, avg_recovery_ctrl, avg_recovery_trt,
+       total_recovery_ctrl, total_recovery_trt, verdict
+FROM seg_readout

@@ -1,0 +1,10 @@
+-- Payment lift with the unpooled standard error.
+WITH {{experiment_layers}}
+segmented AS (SELECT 'all' AS seg, * FROM enriched),
+{{segment_readout_stats}}
+u AS (SELECT r1_raw - r0_raw AS lift,
+             sqrt(r0_raw * (1 - r0_raw) / n0_raw + r1_raw * (1 - r1_raw) / n1_raw) AS se FROM seg_readout),
+done AS (SELECT 1)
+SELECT lift, se AS se_unpooled, lift / nullif(se, 0) AS z_unpooled, lift - 1.96 * se AS ci_lower, lift + 1.96 * se AS ci_upper,
+       coalesce(lift - 1.96 * se > 0 OR lift + 1.96 * se < 0, false) AS excludes_zero
+FROM u
