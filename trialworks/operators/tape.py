@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.columns import is_unparseable, parse_month, parse_number, parse_percent
-from trialworks.operators.clean import coerce_numeric, filter_population
+from trialworks.operators.clean import coerce_numeric, filter_population, latest_per_key
 from trialworks.schemas import LATE_STATUSES, LOAN_TAPE_COLUMNS, RAW_EVENT_SCHEMA, TAPE_NUMERIC_COLUMNS, TAPE_TO_RAW
 
 PERCENT_COLUMNS = ("int_rate",)
@@ -35,6 +35,13 @@ def late_population(tape: DataFrame, statuses: Sequence[str] = LATE_STATUSES) ->
     return filter_population(tape, "loan_status", statuses).distinct()
 
 
+def one_row_per_loan(rows: DataFrame, key: str = "id") -> DataFrame:
+    """One row per loan id: where distinct rows conflict on the id, the one smallest in
+    column order (NULLs last) stands for the loan, so the choice is the same on every run."""
+    order = [F.col(c).asc_nulls_last() for c in rows.columns if c != key]
+    return latest_per_key(rows, key, order)
+
+
 def coerce_tape(tape: DataFrame) -> DataFrame:
     """Id plus the numeric columns as doubles; missing recoveries become 0."""
     return coerce_numeric(tape.select("id", *TAPE_NUMERIC_COLUMNS), TAPE_NUMERIC_COLUMNS, PERCENT_COLUMNS, ("recoveries",))
