@@ -30,17 +30,25 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: set[int] | None = None
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={int(version)}"
 
     def committed_versions(self) -> list[int]:
-        """Committed version numbers, ascending (a small list read from the commit log)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/{_COMMITS}")
-            return sorted({r.version for r in log.select("version").distinct().collect()})
-        except AnalysisException:
-            return []
+        """Committed version numbers, ascending.
+
+        The commit log (one small row per version) is read once per object;
+        afterwards this object's own commits keep the list current, since one
+        job owns a table's writes.
+        """
+        if self._known is None:
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/{_COMMITS}")
+                self._known = {r.version for r in log.select("version").distinct().collect()}
+            except AnalysisException:
+                self._known = set()
+        return sorted(self._known)
 
     def latest_version(self) -> int | None:
         versions = self.committed_versions()
@@ -66,6 +74,7 @@ class VersionedTable:
             raise RuntimeError(f"version {version} of {self.path} was not completely written")
         marker = self.spark.createDataFrame([(int(version),)], _COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.path}/{_COMMITS}")
+        self._known = set(self.committed_versions()) | {int(version)}
         return True
 
 
