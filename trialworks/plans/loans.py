@@ -38,7 +38,8 @@ def latest_servicing(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_with_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Late loans (exact duplicates once, one row per loan id) with their parsed score and stratum."""
-    late = tape.one_row_per_loan(tape.late_population(loan_tape(spark, folder)))
+    # One top-1 per loan id also removes exact duplicate rows, so no separate distinct is needed.
+    late = tape.one_row_per_loan(filter_population(loan_tape(spark, folder)))
     return with_fico_bucket(late.withColumn("_score", parse_number("fico_range_low")), "_score")
 
 

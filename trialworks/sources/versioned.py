@@ -64,6 +64,13 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
+    def read_all(self) -> DataFrame:
+        """Every committed version together (for append-style tables such as per-batch logs)."""
+        paths = [self.version_path(v) for v in self.committed_versions()]
+        if not paths:
+            raise RuntimeError(f"{self.path} has no committed version")
+        return self.spark.read.parquet(*paths)
+
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` and commit it; returns False when it was committed before."""
         if self.is_version_committed(version):

@@ -30,10 +30,13 @@ from trialworks.sources.versioned import VersionedTable, union_state
 
 Fold = Callable[[DataFrame, int], None]
 
-
-def stream_clock(state: DataFrame) -> datetime | None:
-    """The stream's clock: the latest ingest time among the rows kept so far (one scalar)."""
-    return state.agg(F.max("ingest_time")).first()[0]
+LATE_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+        T.StructField("clock", T.TimestampNTZType()),
+    ]
+)
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -173,43 +176,46 @@ def stream_outcome_flags(
 ) -> DataFrame:
     """Per-loan outcome flags from the servicing stream, ignoring rows that arrive too late.
 
-    Rows later than the allowed lateness are counted per micro-batch in a side
-    table (``late_rows``).  The flags are republished after every micro-batch;
-    once the stream's clock (the latest ingest time seen) passes the end of the
-    observation window plus the allowed lateness, they are final and are also
-    written once to ``final_flags``.
+    Each micro-batch records, in the side table ``late_rows``, how many of its
+    rows were later than the allowed lateness and the latest ingest time it
+    saw; the on-time rows are folded into the latest version per event id.
+    The stream's clock is the latest ingest time seen.  Once it passes the end
+    of the observation window plus the allowed lateness, no later row can
+    change a flag, and the flags are written once to ``final_flags``.  The
+    result is the flags of everything read so far.
     """
     events = VersionedTable(spark, f"{root}/events")
-    flags = VersionedTable(spark, f"{root}/flags")
     late = VersionedTable(spark, f"{root}/late_rows")
     final = VersionedTable(spark, f"{root}/final_flags")
-    keep = on_time(max_lateness_days)
-    inner = fold_event_versions(events, keep)
+    inner = fold_event_versions(events, on_time(max_lateness_days))
     limit_us = int(max_lateness_days) * 86_400 * 1_000_000
     window_closes = datetime.fromisoformat(WINDOW_END) + timedelta(days=int(max_lateness_days))
 
+    clock: list[datetime] = []
+
     def fold(batch: DataFrame, batch_id: int) -> None:
+        if not clock and late.latest_version() is not None:
+            seen = late.read_all().agg(F.max("clock")).first()[0]
+            if seen is not None:
+                clock.append(seen)
         if not late.is_version_committed(batch_id):
-            dropped = batch.where(lateness_micros() > F.lit(limit_us)).agg(
-                F.lit(int(batch_id)).cast("long").alias("batch_id"),
-                F.count(F.lit(1)).alias("late_rows"),
+            stats = batch.agg(
+                F.count_if(lateness_micros() > F.lit(limit_us)).alias("late_rows"),
                 F.max("ingest_time").alias("clock"),
-            )
-            late.commit(dropped.coalesce(1), batch_id)
+            ).first()
+            side = spark.createDataFrame([(int(batch_id), stats.late_rows, stats.clock)], LATE_ROWS_SCHEMA)
+            late.commit(side, batch_id)
+            if stats.clock is not None:
+                clock.append(max([stats.clock, *clock]))
         inner(batch, batch_id)
-        if not flags.is_version_committed(batch_id):
-            state = normalise_event_type(events.read(batch_id))
-            flags.commit(outcome_flags(state), batch_id)
-        if final.latest_version() is None:
-            clock = stream_clock(events.read(batch_id))
-            if clock is not None and clock >= window_closes:
-                final.commit(flags.read(batch_id), batch_id)
+        if final.latest_version() is None and clock and max(clock) >= window_closes:
+            final.commit(outcome_flags(normalise_event_type(events.read(batch_id))), batch_id)
 
     run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = flags.read()
+    current = events.read()
     if current is None:
-        return outcome_flags(normalise_event_type(spark.createDataFrame([], SERVICING_EVENT_SCHEMA)))
-    return current
+        current = spark.createDataFrame([], SERVICING_EVENT_SCHEMA)
+    return outcome_flags(normalise_event_type(current))
 
 
 def payment_on_time() -> Callable[[DataFrame], DataFrame]:
@@ -235,32 +241,31 @@ def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, un
     """Daily payment counts, amounts and paying loans from the servicing stream.
 
     Payments count only if they arrive before their day's end plus 3 days, and
-    only their latest counted version counts.  After every micro-batch the day
-    table is republished, and days whose limit has passed by the stream's clock
-    are appended once to ``closed_days``.
+    only their latest counted version counts.  A day is closed once the
+    stream's clock (the latest ingest time seen) passes that limit: no later
+    row can change it, so each micro-batch appends the days it closes, once,
+    to ``closed_days``.  The result is the day table of everything read so far.
     """
-    events = VersionedTable(spark, f"{root}/payments")
-    days = VersionedTable(spark, f"{root}/days")
+    payments = VersionedTable(spark, f"{root}/payments")
+    clocks = VersionedTable(spark, f"{root}/clock")
     closed = VersionedTable(spark, f"{root}/closed_days")
-    inner = fold_event_versions(events, payment_on_time())
+    inner = fold_event_versions(payments, payment_on_time())
+    deadline = F.col("day").cast("timestamp_ntz") + F.make_interval(days=F.lit(4))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        before = clocks.read_all().agg(F.max("clock")).first()[0] if clocks.latest_version() is not None else None
+        if not clocks.is_version_committed(batch_id):
+            clocks.commit(batch.agg(F.max("ingest_time").alias("clock")).coalesce(1), batch_id)
+        now = clocks.read_all().agg(F.max("clock")).first()[0]
         inner(batch, batch_id)
-        state = events.read(batch_id)
-        if not days.is_version_committed(batch_id):
-            days.commit(daily_totals(state), batch_id)
-        if not closed.is_version_committed(batch_id):
-            clock = stream_clock(state)
-            table = days.read(batch_id)
-            deadline = F.col("day").cast("timestamp_ntz") + F.make_interval(days=F.lit(4))
-            done = table.where(deadline <= F.lit(clock).cast("timestamp_ntz")) if clock is not None else table.limit(0)
-            previous = closed.read()
-            if previous is not None:
-                done = done.join(previous.select("day"), "day", "left_anti").unionByName(previous)
-            closed.commit(done, batch_id)
+        if now is not None and not closed.is_version_committed(batch_id):
+            days = daily_totals(payments.read(batch_id)).where(deadline <= F.lit(now).cast("timestamp_ntz"))
+            if before is not None:
+                days = days.where(deadline > F.lit(before).cast("timestamp_ntz"))
+            closed.commit(days, batch_id)
 
     run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = days.read()
+    current = payments.read()
     if current is None:
-        return daily_totals(spark.createDataFrame([], SERVICING_EVENT_SCHEMA))
-    return current
+        current = spark.createDataFrame([], SERVICING_EVENT_SCHEMA)
+    return daily_totals(current)
