@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialworks.functions.columns import normalise_label, parse_month, parse_number, parse_percent
 from trialworks.schemas import ARMS, LATE_STATUSES, RAW_EVENT_COLUMNS, TAPE_NUMERIC_COLUMNS
@@ -131,6 +132,21 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return conform_staged(dedupe_events(raw).where(valid_event()))
 
 
+def conform(df: DataFrame, mapping: Mapping[str, str], schema: T.StructType) -> DataFrame:
+    """Rename and type columns onto ``schema``: each target field takes ``mapping[field]``
+    (default: the column of the same name) cast to the field's type; other columns are dropped."""
+    return df.select(*[F.col(mapping.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def with_normalised_label(df: DataFrame, column: str = "experiment_group") -> DataFrame:
+    """Replace a label column by its lower-cased, space-trimmed form."""
+    return df.withColumn(column, normalise_label(column))
+
+
+def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*columns)
+
+
 def append_rows(df: DataFrame, extra: DataFrame) -> DataFrame:
     """Bag union by column name; duplicates are kept."""
     return df.unionByName(extra)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.functions.columns import is_unparseable, parse_month, parse_number, parse_percent
-from trialworks.operators.clean import coerce_numeric, filter_population, latest_per_key
+from trialworks.operators.clean import coerce_numeric, conform, filter_population, latest_per_key
 from trialworks.schemas import LATE_STATUSES, LOAN_TAPE_COLUMNS, RAW_EVENT_SCHEMA, TAPE_NUMERIC_COLUMNS, TAPE_TO_RAW
 
 PERCENT_COLUMNS = ("int_rate",)
@@ -128,8 +128,4 @@ def late_rate_by_vintage(tape: DataFrame, statuses: Sequence[str] = LATE_STATUSE
 
 def conform_cohort(cohort: DataFrame) -> DataFrame:
     """Loan-file columns (numbers parsed) renamed and typed to the 14-column raw table."""
-    out = []
-    for field in RAW_EVENT_SCHEMA.fields:
-        source = TAPE_TO_RAW.get(field.name, field.name)
-        out.append(F.col(source).cast(field.dataType).alias(field.name))
-    return cohort.select(*out)
+    return conform(cohort, TAPE_TO_RAW, RAW_EVENT_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.operators import corrections
 from trialworks.plans.experiment import raw_events
-from trialworks.sources.storage import layer_path, read_layer, storage_root, write_layer
+from trialworks.sources.storage import storage_root, write_table
 from trialworks.sources.tables import read_table
 
 
@@ -17,8 +17,7 @@ def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def apply_event_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Raw experiment rows with the corrections in force applied; the patched table is stored."""
     patched = corrections.patch_rows(raw_events(spark, folder), event_corrections(spark, folder))
-    path = write_layer(patched, layer_path(storage_root(spark), "raw", "raw_experiment_events_corrected"))
-    return read_layer(spark, path)
+    return write_table(spark, patched, storage_root(spark), "raw", "raw_experiment_events_corrected")
 
 
 def correction_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from trialworks.operators.clean import dedupe_events, stage_events
 from trialworks.operators.features import enrich_events
 from trialworks.operators.quality import assert_no_failures, data_test_failures
-from trialworks.operators.readout import ab_results
-from trialworks.sources.storage import layer_path, publish_view, read_layer, storage_root, write_layer
+from trialworks.operators.readout import ab_results, segment_stats
+from trialworks.sources.storage import publish_view, storage_root, write_table
 from trialworks.sources.tables import read_table
 
 STAGED_VIEW = "stg_experiment_events"
@@ -85,15 +85,7 @@ def economic_impact(results: DataFrame) -> DataFrame:
 
 def fico_segment_breakdown(enriched: DataFrame) -> DataFrame:
     """Report 4: size, payment rate and severe rate per (credit tier, arm), sorted by both."""
-    return (
-        enriched.groupBy("fico_tier", "experiment_group")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.round(F.avg(F.col("payment_made_flag").cast("double")), 4).alias("payment_rate"),
-            F.round(F.avg(F.col("rolled_to_severe").cast("double")), 4).alias("severe_rate"),
-        )
-        .orderBy("fico_tier", "experiment_group")
-    )
+    return segment_stats(enriched, ["fico_tier"])
 
 
 # Jobs ------------------------------------------------------------------------
@@ -122,8 +114,7 @@ def enrich_experiment_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def build_ab_test_results(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row readout; stored in full as the results table under the shared root."""
     results = ab_results(enriched_events(spark, folder))
-    path = write_layer(results.coalesce(1), layer_path(storage_root(spark), "marts", RESULTS_TABLE))
-    return read_layer(spark, path)
+    return write_table(spark, results.coalesce(1), storage_root(spark), "marts", RESULTS_TABLE)
 
 
 def run_staging_data_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,13 +147,11 @@ def refresh_models(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     layer after the build, and a failure fails the run.  Returns the stored
     readout row.
     """
-    staged_path = write_layer(stage_events(raw), layer_path(root, "staging", STAGED_VIEW))
-    staged = publish_view(read_layer(spark, staged_path), STAGED_VIEW)
-    enriched_path = write_layer(enrich_events(staged), layer_path(root, "intermediate", ENRICHED_VIEW))
-    enriched = publish_view(read_layer(spark, enriched_path), ENRICHED_VIEW)
-    results_path = write_layer(ab_results(enriched).coalesce(1), layer_path(root, "marts", RESULTS_TABLE))
+    staged = publish_view(write_table(spark, stage_events(raw), root, "staging", STAGED_VIEW), STAGED_VIEW)
+    enriched = publish_view(write_table(spark, enrich_events(staged), root, "intermediate", ENRICHED_VIEW), ENRICHED_VIEW)
+    results = write_table(spark, ab_results(enriched).coalesce(1), root, "marts", RESULTS_TABLE)
     assert_no_failures(data_test_failures(staged), "staging data tests")
-    return publish_view(read_layer(spark, results_path), RESULTS_TABLE)
+    return publish_view(results, RESULTS_TABLE)
 
 
 def refresh_experiment_models(spark: SparkSession, folder: str) -> DataFrame:

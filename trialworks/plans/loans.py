@@ -18,7 +18,7 @@ from trialworks.operators import servicing, tape
 from trialworks.operators.assign import assign_stratified, stratum_sizes as stratum_sizes_of, with_fico_bucket
 from trialworks.operators.clean import filter_population
 from trialworks.schemas import RAW_EVENT_COLUMNS
-from trialworks.sources.storage import is_committed, layer_path, read_layer, storage_root, write_layer
+from trialworks.sources.storage import is_committed, layer_path, storage_root, write_layer, write_table
 from trialworks.sources.tables import read_table
 
 RAW_TABLE = "raw_experiment_events"
@@ -63,11 +63,10 @@ def tape_parse_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def validate_loan_tape(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct loan-file rows with copies and status; clean rows stored typed, the rest quarantined."""
     root = storage_root(spark)
-    validated_path = write_layer(tape.validate_tape(loan_tape(spark, folder)), layer_path(root, "loans", "validated_loan_tape"))
-    validated = read_layer(spark, validated_path)
+    validated = write_table(spark, tape.validate_tape(loan_tape(spark, folder)), root, "loans", "validated_loan_tape")
     clean = validated.where(F.col("status") == "clean").drop("status")
-    write_layer(tape.typed_tape(clean), layer_path(root, "loans", "clean_loan_tape"))
-    write_layer(validated.where(F.col("status") != "clean"), layer_path(root, "loans", "quarantined_loan_tape"))
+    write_table(spark, tape.typed_tape(clean), root, "loans", "clean_loan_tape")
+    write_table(spark, validated.where(F.col("status") != "clean"), root, "loans", "quarantined_loan_tape")
     return validated
 
 
@@ -89,8 +88,7 @@ def stratified_assignment_multi_strata(spark: SparkSession, folder: str) -> Data
     assigned = assign_stratified(pop, "id", ["fico_bucket", "addr_state"], seed=42).select(
         F.col("id").alias("loan_id"), "fico_bucket", "addr_state", "experiment_group"
     )
-    path = write_layer(assigned, layer_path(storage_root(spark), "assignment", "score_state_strata"))
-    return read_layer(spark, path)
+    return write_table(spark, assigned, storage_root(spark), "assignment", "score_state_strata")
 
 
 def wave_of(issue_d: str = "issue_d", last_first_wave_year: int = 2016) -> F.Column:
@@ -161,10 +159,9 @@ def prepare_experiment_cohort(spark: SparkSession, folder: str) -> DataFrame:
     The assignment is read back from the stored raw table, so both always agree.
     """
     root = storage_root(spark)
-    raw_path = write_layer(build_cohort(spark, folder).select(*RAW_EVENT_COLUMNS), layer_path(root, "raw", RAW_TABLE))
-    raw = read_layer(spark, raw_path)
+    raw = write_table(spark, build_cohort(spark, folder).select(*RAW_EVENT_COLUMNS), root, "raw", RAW_TABLE)
     assignment = raw.select("borrower_id", fico_bucket("credit_score").alias("fico_bucket"), "experiment_group")
-    write_layer(assignment, layer_path(root, "raw", "cohort_assignment"))
+    write_table(spark, assignment, root, "raw", "cohort_assignment")
     return raw
 
 

@@ -10,7 +10,7 @@ from trialworks.operators.clean import dedupe_events, filter_population, valid_e
 from trialworks.operators.tape import late_population
 from trialworks.plans.experiment import raw_events
 from trialworks.plans.loans import loan_tape
-from trialworks.sources.storage import layer_path, read_layer, storage_root, write_layer
+from trialworks.sources.storage import storage_root, write_table
 
 
 def raw_data_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +29,7 @@ def label_normalisation_audit(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row staging drops, unchanged, with its reason; stored for follow-up."""
     rejected = quality.quarantine(raw_events(spark, folder))
-    path = write_layer(rejected, layer_path(storage_root(spark), "quality", "quarantined_experiment_events"))
-    return read_layer(spark, path)
+    return write_table(spark, rejected, storage_root(spark), "quality", "quarantined_experiment_events")
 
 
 def row_funnel(tape: DataFrame, raw: DataFrame) -> DataFrame:

@@ -6,8 +6,10 @@ from trialworks.sources.storage import (
     layer_path,
     publish_view,
     read_layer,
+    register_table,
     storage_root,
     write_layer,
+    write_table,
 )
 from trialworks.sources.tables import convert_csv_to_parquet, read_csv_columns, read_table
 
@@ -20,6 +22,8 @@ __all__ = [
     "read_csv_columns",
     "read_layer",
     "read_table",
+    "register_table",
     "storage_root",
     "write_layer",
+    "write_table",
 ]

@@ -69,6 +69,28 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def register_table(spark: SparkSession, namespace: str, table: str, path: str) -> str:
+    """Make the layer at ``path`` readable as ``namespace.table`` in the session catalog.
+
+    The namespace (database) is created if missing; an existing registration
+    is refreshed so readers see the files of the latest write.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    name = f"`{namespace}`.`{table}`"
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return f"{namespace}.{table}"
+
+
+def write_table(spark: SparkSession, df: DataFrame, root: str, namespace: str, table: str) -> DataFrame:
+    """Replace ``namespace.table`` in full under ``root`` and return it as stored."""
+    path = write_layer(df, layer_path(root, namespace, table))
+    register_table(spark, namespace, table, path)
+    return read_layer(spark, path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a layer to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
