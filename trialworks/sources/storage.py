@@ -12,9 +12,10 @@ folder without it, so a reader never takes a half-written layer for a finished o
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from trialworks.sources.filesystem import exists
+
 _ROOT_SUBFOLDER = "trialworks"
 
 
@@ -54,12 +55,8 @@ def append_layer(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when Spark finished writing the layer at ``path``."""
-    try:
-        spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS").schema
-    except AnalysisException:
-        return False
-    return True
+    """True when Spark finished writing the layer at ``path`` (its commit marker exists)."""
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:

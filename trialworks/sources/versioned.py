@@ -2,8 +2,8 @@
 
 An incremental job (a Structured Streaming ``foreachBatch`` or a loop over
 batches) computes the table's next state from its current state and the new
-rows, writes it under ``<path>/v=<version>``, and only then appends the
-version number to ``<path>/_commits``.  Readers take the highest committed
+rows, writes it under ``<path>/v=<version>``, and only then creates the empty
+marker ``<path>/_commits/<version>``.  Readers take the highest committed
 version, so they never see a half-written state; a version that is already
 committed is never written again, so replaying a batch after a failure (which
 Structured Streaming does for an uncommitted micro-batch) has exactly-once effect.
@@ -13,15 +13,14 @@ Old versions are kept; removing them is a retention decision for the operator.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialworks.sources.filesystem import list_names, touch
 from trialworks.sources.storage import is_committed
 
 _COMMITS = "_commits"
-_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False)])
 
 
 class VersionedTable:
@@ -38,16 +37,13 @@ class VersionedTable:
     def committed_versions(self) -> list[int]:
         """Committed version numbers, ascending.
 
-        The commit log (one small row per version) is read once per object;
+        The commit markers are listed once per object;
         afterwards this object's own commits keep the list current, since one
         job owns a table's writes.
         """
         if self._known is None:
-            try:
-                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.path}/{_COMMITS}")
-                self._known = {r.version for r in log.select("version").distinct().collect()}
-            except AnalysisException:
-                self._known = set()
+            names = list_names(self.spark, f"{self.path}/{_COMMITS}")
+            self._known = {int(n) for n in names if n.isdigit()}
         return sorted(self._known)
 
     def latest_version(self) -> int | None:
@@ -79,8 +75,7 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(target)
         if not is_committed(self.spark, target):
             raise RuntimeError(f"version {version} of {self.path} was not completely written")
-        marker = self.spark.createDataFrame([(int(version),)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/{_COMMITS}")
+        touch(self.spark, f"{self.path}/{_COMMITS}/{int(version)}")
         self._known = set(self.committed_versions()) | {int(version)}
         return True
 
