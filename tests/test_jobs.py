@@ -168,3 +168,28 @@ def test_cure_curve_never_falls(spark, tables):
     w = Window.partitionBy("loan_status").orderBy("week")
     falls = out.withColumn("prev", F.lag("cured").over(w)).where(F.col("cured") < F.col("prev"))
     assert falls.count() == 0
+
+
+def test_power_curve_matches_normal_computation(spark, tables):
+    from statistics import NormalDist
+
+    rows = analysis.power_curve_by_tier(spark, f"{tables}/sf0.01").where("segment = 'all'").orderBy("effect").collect()
+    assert len(rows) == 15
+    phi = NormalDist().cdf
+    for r in rows:
+        b, d, n0, n1 = r.baseline_rate, r.effect, r.n_control, r.n_treatment
+        p1 = b + d
+        pooled = (b * n0 + p1 * n1) / (n0 + n1)
+        se0 = (pooled * (1 - pooled) * (1 / n0 + 1 / n1)) ** 0.5
+        se1 = (b * (1 - b) / n0 + p1 * (1 - p1) / n1) ** 0.5
+        expected = 1 - phi((1.959963984540054 * se0 - d) / se1) + phi((-1.959963984540054 * se0 - d) / se1)
+        assert r.power == pytest.approx(expected, abs=1e-6)
+    assert all(a.power <= b.power for a, b in zip(rows, rows[1:]))
+
+
+def test_sequential_boundary_ends_at_the_fixed_cut(spark, tables):
+    rows = analysis.sequential_readout_by_cohort_month(spark, f"{tables}/sf0.01").orderBy("cohort_month").collect()
+    assert rows[-1].information_fraction == pytest.approx(1.0)
+    assert rows[-1].boundary == pytest.approx(1.959963984540054)
+    assert all(a.units <= b.units for a, b in zip(rows, rows[1:]))
+    assert all(r.boundary >= rows[-1].boundary - 1e-12 for r in rows)

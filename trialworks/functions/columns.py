@@ -153,6 +153,13 @@ def normal_upper_tail(x: ColumnOrName) -> Column:
     return density * poly
 
 
+def normal_cdf(x: ColumnOrName) -> Column:
+    """Phi(x), the standard normal distribution function."""
+    x = col(x)
+    tail = normal_upper_tail(x)
+    return F.when(x >= 0, F.lit(1.0) - tail).otherwise(tail)
+
+
 def two_sided_p(z: ColumnOrName) -> Column:
     """2 (1 - Phi(|z|)); NULL when z is NULL."""
     return F.lit(2.0) * normal_upper_tail(z)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialworks.functions.columns import (
     chi_square_1df_p,
     minimum_detectable_effect,
+    normal_cdf,
     parse_month,
     required_n_per_arm,
     round_half_away,
@@ -385,3 +386,76 @@ def approx_percentiles(
 def approx_distinct(df: DataFrame, column: str, by: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values of ``column`` per group."""
     return df.groupBy(by).agg(F.approx_count_distinct(column, rsd).alias("approx_count"))
+
+
+EFFECT_GRID = tuple(round(0.01 * k, 2) for k in range(1, 16))
+
+
+def power_curve(
+    enriched: DataFrame,
+    effects: Sequence[float] = EFFECT_GRID,
+    segment: str = "fico_tier",
+    z_crit: float = 1.959963984540054,
+) -> DataFrame:
+    """Power of the two-sided pooled z-test to detect each lift, overall and per segment.
+
+    Uses each scope's control payment rate as the baseline and the borrowers it
+    has per arm.  The test rejects when |lift / se0| > z_crit, se0 being the
+    pooled standard error; under a true lift d the estimated lift is normal
+    with mean d and the unpooled standard error se1.
+    """
+    stats = arm_sufficient_stats(with_scope(enriched, segment), ["scope"])
+    p0 = unrounded_columns(["r0"])[0]
+    n0 = F.col("n_control").cast("double")
+    n1 = F.col("n_treatment").cast("double")
+    rows = stats.select(
+        F.col("scope").alias("segment"),
+        p0.alias("baseline_rate"),
+        F.col("n_0").alias("n_control"),
+        F.col("n_1").alias("n_treatment"),
+        F.explode(F.array(*[F.lit(float(e)) for e in effects])).alias("effect"),
+    )
+    b, d = F.col("baseline_rate"), F.col("effect")
+    p1 = b + d
+    pooled = safe_divide(b * n0 + p1 * n1, n0 + n1)
+    se0 = F.sqrt(pooled * (F.lit(1.0) - pooled) * (safe_divide(F.lit(1.0), n0) + safe_divide(F.lit(1.0), n1)))
+    se1 = F.sqrt(safe_divide(b * (F.lit(1.0) - b), n0) + safe_divide(p1 * (F.lit(1.0) - p1), n1))
+    above = safe_divide(F.lit(z_crit) * se0 - d, se1)
+    below = safe_divide(-F.lit(z_crit) * se0 - d, se1)
+    power = (F.lit(1.0) - normal_cdf(above)) + normal_cdf(below)
+    valid = (F.col("n_control") > 0) & (F.col("n_treatment") > 0) & b.isNotNull() & (p1 <= 1)
+    return rows.select(
+        "segment",
+        "baseline_rate",
+        "effect",
+        "n_control",
+        "n_treatment",
+        F.when(valid, power).alias("power"),
+    )
+
+
+def sequential_readout(enriched: DataFrame, date_column: str = "cohort_date", z_crit: float = 1.959963984540054) -> DataFrame:
+    """Cumulative readout per cohort month with an O'Brien-Fleming-type stopping boundary.
+
+    Looking after every month inflates the false-positive rate of a fixed
+    1.96 cut.  With information fraction t = units so far / all units, the
+    boundary z_crit / sqrt(t) is strict early and reaches z_crit at the end;
+    ``crosses_boundary`` marks the months where |z| exceeds it.
+    """
+    month = parse_month(date_column)
+    monthly = arm_sufficient_stats(enriched.where(month.isNotNull()).withColumn("cohort_month", month), ["cohort_month"])
+    cum = running_stats(monthly, ["cohort_month"])
+    total = Window.partitionBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    units = F.col("n_0") + F.col("n_1")
+    lift, z = unrounded_columns(["lift", "z"])
+    out = cum.select(
+        "cohort_month",
+        units.alias("units"),
+        lift.alias("lift"),
+        z.alias("z"),
+        (units / F.max(units).over(total)).alias("information_fraction"),
+    )
+    boundary = safe_divide(F.lit(z_crit), F.sqrt(F.col("information_fraction")))
+    return out.withColumn("boundary", boundary).withColumn(
+        "crosses_boundary", F.coalesce(F.abs(F.col("z")) > F.col("boundary"), F.lit(False))
+    )

@@ -112,3 +112,13 @@ def uplift_model_by_borrower(spark: SparkSession, folder: str) -> DataFrame:
 def bootstrap_recovery_lift_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Poisson-bootstrap interval for the difference in mean effective recovery between arms."""
     return bootstrap_mean_difference(enriched_events(spark, folder), "effective_recovery")
+
+
+def power_curve_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Power to detect payment lifts of 1 to 15 points, overall and per credit tier, with the borrowers at hand."""
+    return inference.power_curve(enriched_events(spark, folder))
+
+
+def sequential_readout_by_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative z per cohort month against an O'Brien-Fleming-type boundary for repeated looks."""
+    return inference.sequential_readout(enriched_events(spark, folder))

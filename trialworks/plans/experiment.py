@@ -118,8 +118,14 @@ def build_ab_test_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_staging_data_tests(spark: SparkSession, folder: str) -> DataFrame:
-    """Offending values of the staged layer's data tests; empty when staging is sound."""
-    return data_test_failures(staged_events(spark, folder))
+    """Offending values of the staged layer's data tests; empty when staging is sound.
+
+    Staging enforces all three rules itself, so any offending row is a staging
+    defect: the run fails with a sample of the offending values.
+    """
+    failures = data_test_failures(staged_events(spark, folder))
+    assert_no_failures(failures, "staging data tests")
+    return failures
 
 
 def report_arm_summary(spark: SparkSession, folder: str) -> DataFrame:

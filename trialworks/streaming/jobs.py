@@ -259,9 +259,9 @@ def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, un
         now = clocks.read_all().agg(F.max("clock")).first()[0]
         inner(batch, batch_id)
         if now is not None and not closed.is_version_committed(batch_id):
-            days = daily_totals(payments.read(batch_id)).where(deadline <= F.lit(now).cast("timestamp_ntz"))
+            days = daily_totals(payments.read(batch_id)).where(deadline <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
             if before is not None:
-                days = days.where(deadline > F.lit(before).cast("timestamp_ntz"))
+                days = days.where(deadline > F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz"))
             closed.commit(days, batch_id)
 
     run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
