@@ -201,3 +201,19 @@ def test_quarantine_accounts_for_every_raw_row(spark, tables):
         "null_score",
         "bad_label",
     }
+
+
+def test_bucketed_exact_percentiles_match_sorting(spark):
+    from trialworks.operators.inference import exact_percentiles
+
+    df = spark.range(6000).select(
+        (F.col("id") % 2).cast("string").alias("g"),
+        F.when(F.col("id") % 5 == 0, F.lit(0.0)).otherwise((F.col("id") * 37 % 1013).cast("double")).alias("v"),
+    )
+    got = {(r.g, r.q): r.value for r in exact_percentiles(df, "v", "g", buckets=16).collect()}
+    import math
+
+    for g in ("0", "1"):
+        vs = sorted(r.v for r in df.where(F.col("g") == g).collect())
+        for q in (0.25, 0.5, 0.75, 0.9, 0.99):
+            assert got[(g, q)] == vs[math.ceil(round(q * len(vs), 9)) - 1]

@@ -349,19 +349,41 @@ def multi_segment_readout(enriched: DataFrame, dimensions: dict[str, Column] | N
     return stats.select("dimension", "segment", *readout_columns()).select("dimension", "segment", *wanted)
 
 
-def exact_percentiles(df: DataFrame, value: str, by: str, quantiles: Sequence[float] = QUANTILES) -> DataFrame:
+def exact_percentiles(
+    df: DataFrame, value: str, by: str, quantiles: Sequence[float] = QUANTILES, buckets: int = 256
+) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per group.
 
-    The smallest v with at least ceil(q n) of the group's n values <= v.  Rows
-    are first collapsed to distinct (group, value) pairs with their counts, so
-    the running count is taken over distinct values rather than rows; q n is
-    computed in decimal so that, e.g., 0.9 x 1000 is exactly 900.
+    The smallest v with at least ceil(q n) of the group's n values <= v.
+
+    Rows are first collapsed to distinct (group, value) pairs with their
+    counts.  To avoid one running count over all of a group's values in one
+    task, approximate quantiles cut each group's distinct values into about
+    ``buckets`` ordered ranges; a small table of per-range counts gives each
+    range's offset, and the running count inside a (group, range) piece plus
+    that offset is the exact global running count.  q n is computed in decimal
+    so that, e.g., 0.9 x 1000 is exactly 900.
     """
     counted = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(by)
-    cum = counted.select(
-        by, value, F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n")
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counted.groupBy(by).agg(F.percentile_approx(F.col(value), cuts, 10 * buckets).alias("_bounds"))
+    ranged = counted.join(bounds, by).withColumn(
+        "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))
+    ).drop("_bounds")
+    per_range = ranged.groupBy(by, "_range").agg(F.sum("_c").alias("_in_range"))
+    ordered = Window.partitionBy(by).orderBy("_range")
+    offsets = per_range.select(
+        by,
+        "_range",
+        F.coalesce(
+            F.sum("_in_range").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.sum("_in_range").over(Window.partitionBy(by)).alias("_n"),
+    )
+    inside = Window.partitionBy(by, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (
+        ranged.join(offsets, [by, "_range"])
+        .select(by, value, (F.col("_offset") + F.sum("_c").over(inside)).alias("_cum"), "_n")
     )
     qs = F.array(*[F.lit(q).cast("decimal(10,6)") for q in quantiles])
     targets = cum.select(by, value, "_cum", "_n", F.explode(qs).alias("_q"))
