@@ -217,3 +217,56 @@ def test_bucketed_exact_percentiles_match_sorting(spark):
         vs = sorted(r.v for r in df.where(F.col("g") == g).collect())
         for q in (0.25, 0.5, 0.75, 0.9, 0.99):
             assert got[(g, q)] == vs[math.ceil(round(q * len(vs), 9)) - 1]
+
+
+def test_corrections_latest_wins_and_null_blanks(spark):
+    from datetime import datetime
+
+    from trialworks.operators.corrections import correction_history, patch_rows
+
+    raw = raw_rows(
+        spark,
+        [base(borrower_id="1", credit_score=700.0), base(borrower_id="1", credit_score=700.0), base(borrower_id=None)],
+    )
+    # Corrections made up for the test: two at the same instant (the greater id wins), one blanking a cell.
+    corr = spark.createDataFrame(
+        [
+            (1, "1", "credit_score", "650.0", datetime(2019, 1, 1), "ops_1"),
+            (2, "1", "credit_score", "n/a", datetime(2019, 1, 1), "ops_2"),
+            (3, "1", "loan_balance", None, datetime(2019, 2, 1), "ops_1"),
+            (4, "9", "credit_score", "600", datetime(2019, 2, 1), "ops_1"),
+            (5, "1", "experiment_group", " Treatment", datetime(2019, 3, 1), "ops_3"),
+        ],
+        "correction_id long, borrower_id string, column_name string, new_value string, corrected_at timestamp_ntz, corrected_by string",
+    )
+    out = patch_rows(raw, corr).collect()
+    assert len(out) == 3
+    patched = [r for r in out if r.borrower_id == "1"]
+    assert all(r.credit_score is None and r.loan_balance is None and r.experiment_group == " Treatment" for r in patched)
+    untouched = [r for r in out if r.borrower_id is None][0]
+    assert untouched.credit_score == 700.0
+    hist = {r.correction_id: r for r in correction_history(corr).collect()}
+    assert hist[1].version == 1 and hist[2].version == 2 and hist[2].previous_value == "650.0"
+    assert hist[2].in_force and not hist[1].in_force and hist[3].previous_value is None
+
+
+def test_outcome_flags_use_the_latest_restatement(spark):
+    from datetime import datetime
+
+    from trialworks.operators.servicing import latest_versions, outcome_flags
+
+    # Events made up for the test: a payment restated to 0, a late severe update, a contact outside the window.
+    events = spark.createDataFrame(
+        [
+            (1, "L1", "payment", datetime(2019, 1, 5), datetime(2019, 1, 5, 1), 100.0, None, None),
+            (1, "L1", "payment", datetime(2019, 1, 5), datetime(2019, 1, 9), 0.0, None, None),
+            (2, "L1", " DPD_Update ", datetime(2019, 3, 31, 23), datetime(2019, 4, 2), None, 60, None),
+            (3, "L2", "contact", datetime(2019, 4, 1), datetime(2019, 4, 1, 1), None, None, "sms"),
+            (4, "L2", "payment", datetime(2018, 12, 31), datetime(2019, 1, 1), 50.0, None, None),
+        ],
+        "event_id long, loan_id string, event_type string, event_time timestamp_ntz, ingest_time timestamp_ntz, "
+        "amount double, days_past_due int, channel string",
+    )
+    got = {r.loan_id: r for r in outcome_flags(latest_versions(events)).collect()}
+    assert got["L1"].payment_made_flag == 0 and got["L1"].rolled_to_severe == 1 and got["L1"].total_paid == 0.0
+    assert got["L2"].payment_made_flag == 0 and got["L2"].contacts == 0 and got["L2"].total_paid == 0.0

@@ -112,18 +112,21 @@ def two_model_uplift(
     key: str = "borrower_id",
     control: str = "control",
     treatment: str = "treatment",
+    reg_param: float = 0.01,
 ) -> DataFrame:
     """Per-borrower uplift: P(pay | treated, x) - P(pay | control, x), one model per arm.
 
     Each model is trained on its arm's borrowers outside the hold-out fifth and
-    scores every borrower, so each borrower gets both potential outcomes.
+    scores every borrower, so each borrower gets both potential outcomes.  Each
+    arm sees only half the data, so the models are regularised more strongly
+    than the propensity model to keep per-borrower differences from chasing noise.
     """
     features = [c for c in CATEGORICAL_FEATURES if c != arm]
     data = prepare_features(enriched, categorical=features).withColumns(
         {"label": F.col(label).cast("double"), "held_out": held_out(key)}
     )
     train = data.where(~F.col("held_out") & F.col("label").isNotNull()).persist()
-    pipe = feature_pipeline(categorical=features)
+    pipe = feature_pipeline(categorical=features, reg_param=reg_param)
     try:
         m_control = pipe.fit(train.where(F.col(arm) == control))
         m_treated = pipe.fit(train.where(F.col(arm) == treatment))
