@@ -23,6 +23,7 @@ MONTH_FORMAT = "MMM-yyyy"
 
 
 def col(c: ColumnOrName) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -110,6 +111,7 @@ def fico_bucket(score: ColumnOrName) -> Column:
 
 
 def balance_tier(balance: ColumnOrName = "loan_balance") -> Column:
+    """'High Balance (25K+)' / 'Mid Balance (10-25K)' / 'Low Balance (<10K)'; a NULL balance is low."""
     return band(balance, BALANCE_TIER_CUTS, BALANCE_TIER_DEFAULT)
 
 

@@ -83,6 +83,7 @@ def assign_stratified(
 
 
 def with_fico_bucket(df: DataFrame, score: str = "fico_range_low", output: str = "fico_bucket") -> DataFrame:
+    """Add the assignment stratum of a parsed score column."""
     return df.withColumn(output, fico_bucket(score))
 
 

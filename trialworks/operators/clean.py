@@ -51,6 +51,7 @@ def fill_default(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where every one of ``columns`` is present."""
     cond = F.lit(True)
     for c in columns:
         cond = cond & F.col(c).isNotNull()
@@ -144,6 +145,7 @@ def with_normalised_label(df: DataFrame, column: str = "experiment_group") -> Da
 
 
 def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep ``columns``, in that order."""
     return df.select(*columns)
 
 

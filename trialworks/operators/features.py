@@ -33,6 +33,7 @@ HIGH_RISK_RULES = (
 
 
 def high_risk_flag() -> Column:
+    """1 when score < 620, debt-to-income > 35 or more than 2 prior delinquencies, else 0."""
     rules = [F.col(c) < v if op == "<" else F.col(c) > v for c, op, v in HIGH_RISK_RULES]
     return any_rule_flag(rules)
 

@@ -80,6 +80,7 @@ def feature_pipeline(
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, output: str) -> DataFrame:
+    """Score ``df`` with ``model`` and keep the probability of the positive class as ``output``."""
     return model.transform(df).withColumn(output, vector_to_array(F.col("probability"))[1])
 
 

@@ -36,6 +36,7 @@ def latest_versions(events: DataFrame) -> DataFrame:
 
 
 def in_window(column: str = "event_time", start: str = WINDOW_START, end: str = WINDOW_END) -> Column:
+    """True for event times inside the observation window [start, end)."""
     return (F.col(column) >= ts(start)) & (F.col(column) < ts(end))
 
 
@@ -62,6 +63,7 @@ DPD_BUCKET_DEFAULT = "0-29"
 
 
 def dpd_bucket(dpd: Column) -> Column:
+    """Days-past-due bucket label: '0-29', '30-59', '60-89' or '90+'."""
     expr = None
     for lo, label in DPD_BUCKETS:
         expr = F.when(dpd >= lo, F.lit(label)) if expr is None else expr.when(dpd >= lo, F.lit(label))
@@ -169,6 +171,7 @@ LATENESS_BANDS = (
 
 
 def lateness_micros(event_time: str = "event_time", ingest_time: str = "ingest_time") -> Column:
+    """Arrival lateness (ingest minus event time) in microseconds, time-zone free."""
     return F.timestamp_diff("MICROSECOND", F.col(event_time), F.col(ingest_time))
 
 

@@ -48,6 +48,7 @@ def coerce_tape(tape: DataFrame) -> DataFrame:
 
 
 def any_unparseable(columns: Sequence[str] = TAPE_NUMERIC_COLUMNS) -> F.Column:
+    """True when any numeric text column holds text that does not parse."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | is_unparseable(c, percent=c in PERCENT_COLUMNS)

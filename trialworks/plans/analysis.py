@@ -29,14 +29,17 @@ def multi_segment_readout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readout_p_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-sided p-value of the pooled z-test, overall and per credit tier."""
     return inference.readout_p_values(enriched_events(spark, folder))
 
 
 def holm_adjusted_segment_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-tier p-values with Holm's step-down adjustment at a 5% family level."""
     return inference.holm_adjusted_significance(enriched_events(spark, folder))
 
 
 def guardrail_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Severe-roll rates per arm, their difference, the 5% relative limit and pass or fail."""
     return inference.guardrail_delta(enriched_events(spark, folder))
 
 
@@ -46,40 +49,49 @@ def required_sample_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minimum_detectable_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest payment lift each tier can detect at 5% two-sided and 80% power with the borrowers it has."""
     return inference.minimum_detectable_lift(enriched_events(spark, folder))
 
 
 def economic_impact_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovered dollars per arm and the treatment's increment, per credit tier."""
     return inference.economic_impact_by_segment(enriched_events(spark, folder))
 
 
 def unpooled_interval_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment lift with the unpooled standard error for z and the 95% interval."""
     return inference.unpooled_interval_readout(enriched_events(spark, folder))
 
 
 def multi_metric_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment, severe-roll and recovery tested side by side, one row each."""
     return inference.multi_metric_readout(enriched_events(spark, folder))
 
 
 def recovery_welch_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Welch test and interval for the difference in mean effective recovery."""
     return inference.recovery_welch_test(enriched_events(spark, folder))
 
 
 def covariate_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardised mean differences of pre-treatment covariates between arms."""
     return inference.covariate_balance(enriched_events(spark, folder))
 
 
 def sample_ratio_mismatch_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square test of staged arm sizes against the designed 50/50 split, overall and per tier."""
     staged = staged_events(spark, folder).withColumn("fico_tier", fico_tier("credit_score"))
     return inference.sample_ratio_mismatch(staged)
 
 
 def assignment_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Arm counts, treatment share and imbalance per credit tier among staged borrowers."""
     staged = staged_events(spark, folder).withColumn("fico_tier", fico_tier("credit_score"))
     return inference.assignment_balance(staged)
 
 
 def cumulative_readout_by_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The readout after each cohort month over all borrowers of that month and earlier."""
     return inference.cumulative_readout(enriched_events(spark, folder))
 
 

@@ -11,6 +11,7 @@ from trialworks.sources.tables import read_table
 
 
 def event_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The manual corrections table."""
     return read_table(spark, folder, "event_corrections")
 
 
@@ -21,4 +22,5 @@ def apply_event_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each correction with its version in its cell, the value it replaced and whether it is in force."""
     return corrections.correction_history(event_corrections(spark, folder))

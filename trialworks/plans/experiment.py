@@ -24,14 +24,17 @@ RESULTS_TABLE = "fct_ab_test_results"
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw experiment table."""
     return read_table(spark, folder, "experiment_events")
 
 
 def staged_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged experiment rows (lazy)."""
     return stage_events(raw_events(spark, folder))
 
 
 def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched experiment rows (lazy)."""
     return enrich_events(staged_events(spark, folder))
 
 
@@ -129,18 +132,22 @@ def run_staging_data_tests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_arm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1: one row per arm with size, payment rate, severe rate and average recovery."""
     return arm_summary(ab_results(enriched_events(spark, folder)))
 
 
 def report_statistical_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 2: lift, relative lift, z, significance, interval bounds and verdict."""
     return statistical_evidence(ab_results(enriched_events(spark, folder)))
 
 
 def report_economic_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 3: incremental recovered dollars of treatment over control, in total and per borrower."""
     return economic_impact(ab_results(enriched_events(spark, folder)))
 
 
 def report_fico_segment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4: size, payment rate and severe rate per credit tier and arm, sorted."""
     return fico_segment_breakdown(enriched_events(spark, folder))
 
 

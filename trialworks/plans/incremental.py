@@ -31,6 +31,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int)
 
 
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
+    """The staged table of the latest committed merge (empty before the first)."""
     current = VersionedTable(spark, f"{root}/staged").read()
     return current if current is not None else spark.createDataFrame([], RAW_EVENT_SCHEMA)
 

@@ -25,14 +25,17 @@ RAW_TABLE = "raw_experiment_events"
 
 
 def loan_tape(spark: SparkSession, folder: str) -> DataFrame:
+    """The lender's loan file, every field as text."""
     return read_table(spark, folder, "loan_tape")
 
 
 def servicing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The servicing event stream as stored."""
     return read_table(spark, folder, "servicing_events")
 
 
 def latest_servicing(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest version of every servicing event, type normalised."""
     return servicing.latest_versions(servicing_events(spark, folder))
 
 
@@ -57,6 +60,7 @@ def coerce_tape_numerics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tape_parse_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, unparseable and parsed counts with the parsed range, per numeric loan-file column."""
     return tape.parse_quality_profile(loan_tape(spark, folder))
 
 
@@ -71,6 +75,7 @@ def validate_loan_tape(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_rate_by_vintage_and_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of distinct loans in early delinquency per origination year and state."""
     return tape.late_rate_by_vintage(loan_tape(spark, folder))
 
 
@@ -169,6 +174,7 @@ def prepare_experiment_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dpd_roll_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often loans move between days-past-due buckets between consecutive updates."""
     return servicing.roll_rate_matrix(latest_servicing(spark, folder))
 
 
@@ -187,5 +193,6 @@ def treatment_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How late servicing events arrive, per lateness band."""
     return servicing.lateness_audit(servicing_events(spark, folder))
 

@@ -19,10 +19,12 @@ def raw_data_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def defect_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of missing keys, copies, repeated borrowers, missing fields and malformed labels."""
     return quality.defect_profile(raw_events(spark, folder))
 
 
 def label_normalisation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw arm label with its count, normalised form and acceptance."""
     return quality.label_audit(raw_events(spark, folder))
 
 
@@ -76,4 +78,5 @@ def row_funnel(tape: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def cohort_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per stage from the loan file to the staged borrowers."""
     return row_funnel(loan_tape(spark, folder), raw_events(spark, folder))

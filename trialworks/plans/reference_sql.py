@@ -26,4 +26,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the reference SQL files."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -81,6 +81,7 @@ class VersionedTable:
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)
 
 

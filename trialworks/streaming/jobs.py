@@ -230,6 +230,7 @@ def payment_on_time() -> Callable[[DataFrame], DataFrame]:
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
+    """Payments, amount and distinct paying loans per UTC calendar day of event time."""
     return payments.groupBy(F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").alias("amount_total"),
