@@ -38,13 +38,15 @@ def test_stage_stream_survives_restart(spark, tables):
 def test_replayed_micro_batch_has_no_second_effect(spark, tables):
     """A micro-batch replayed after a failure (same batch id) is skipped by the commit log."""
     raw = spark.read.parquet(f"{tables}/odd/experiment_events.parquet")
-    state = VersionedTable(spark, tempfile.mkdtemp(prefix="state-"))
-    fold = jobs.fold_latest_rows(state)
+    log = VersionedTable(spark, tempfile.mkdtemp(prefix="state-"))
+    fold = jobs.fold_latest_rows(log)
     fold(raw, 0)
-    before = state.read().collect()
+    before = jobs.latest_rows(log).collect()
     fold(raw.limit(10), 0)
-    assert sorted(map(tuple, state.read().collect()), key=str) == sorted(map(tuple, before), key=str)
-    assert state.committed_versions() == [0]
+    assert sorted(map(tuple, jobs.latest_rows(log).collect()), key=str) == sorted(map(tuple, before), key=str)
+    assert log.committed_versions() == [0]
+    # A fresh reader sees the same committed parts.
+    assert VersionedTable(spark, log.path).committed_versions() == [0]
 
 
 def test_upsert_stream_keeps_latest_version(spark, tables):

@@ -1,10 +1,12 @@
 """Incremental staging: merge batches of raw experiment rows into the staged table.
 
-The staged table always equals staging over every row received so far: the
-kept state is the latest raw row per borrower (a fold that ignores batch order
-and repeats), and the staged table is that state validated.  Each batch is
-committed as one version, so a rerun after a stop skips the batches already
-merged and neither loses nor doubles one.
+The staged table always equals staging over every row received so far.  Each
+merged batch commits only its own latest row per borrower as one part of a
+log; the staged table is the latest row per borrower over all parts (a
+reduction that ignores batch order and repeats), validated.  A batch is
+committed at most once, so a rerun after a stop skips the batches already
+merged and neither loses nor doubles one, and a merge writes the batch's rows
+only, never the whole table.
 """
 
 from __future__ import annotations
@@ -15,25 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.plans.experiment import raw_events
-from trialworks.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
+from trialworks.schemas import RAW_EVENT_COLUMNS
 from trialworks.sources.storage import layer_path, storage_root
 from trialworks.sources.versioned import VersionedTable
-from trialworks.streaming.jobs import fold_latest_rows, staged_from_latest
+from trialworks.streaming.jobs import fold_latest_rows, latest_rows, staged_from_latest
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
-    """Merge one batch into the stored state and publish the staged table as ``version``."""
-    latest = VersionedTable(spark, f"{root}/latest_rows")
-    staged = VersionedTable(spark, f"{root}/staged")
-    fold_latest_rows(latest)(batch, version)
-    if not staged.is_version_committed(version):
-        staged.commit(staged_from_latest(latest.read(version)), version)
+    """Merge one batch, committed as part ``version`` of the staged table's log."""
+    fold_latest_rows(VersionedTable(spark, f"{root}/latest_rows"))(batch, version)
 
 
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
-    """The staged table of the latest committed merge (empty before the first)."""
-    current = VersionedTable(spark, f"{root}/staged").read()
-    return current if current is not None else spark.createDataFrame([], RAW_EVENT_SCHEMA)
+    """The staged table over every committed batch (empty before the first)."""
+    return staged_from_latest(latest_rows(VersionedTable(spark, f"{root}/latest_rows")))
 
 
 def batch_of_row(batches: int) -> F.Column:

@@ -1,20 +1,27 @@
-"""Keyed tables that change in whole versions, committed one micro-batch at a time.
+"""Tables written one micro-batch at a time, with exactly-once commits.
 
-An incremental job (a Structured Streaming ``foreachBatch`` or a loop over
-batches) computes the table's next state from its current state and the new
-rows, writes it under ``<path>/v=<version>``, and only then creates the empty
-marker ``<path>/_commits/<version>``.  Readers take the highest committed
-version, so they never see a half-written state; a version that is already
+Each micro-batch (of a Structured Streaming ``foreachBatch`` or of a loop over
+batches) writes one part under ``<path>/v=<version>`` and only then creates
+the empty marker ``<path>/_commits/<version>``.  A part that is already
 committed is never written again, so replaying a batch after a failure (which
-Structured Streaming does for an uncommitted micro-batch) has exactly-once effect.
+Structured Streaming does for an uncommitted micro-batch) has exactly-once
+effect, and readers only ever see committed parts.
 
-Old versions are kept; removing them is a retention decision for the operator.
+Two ways of reading serve two kinds of table:
+
+* a log of per-batch parts (``read_all``): incremental state is kept as the
+  parts themselves, and a reader folds them (for example, latest row per key).
+  A micro-batch then writes only its own rows, never the whole state;
+* small published results, such as a readout after each micro-batch
+  (``read``): the highest committed part is the current value.
+
+Old parts are kept; compacting or removing them is a retention decision for
+the operator.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialworks.sources.filesystem import list_names, touch
@@ -24,7 +31,7 @@ _COMMITS = "_commits"
 
 
 class VersionedTable:
-    """A table whose state is replaced by committed versions (see module docstring)."""
+    """A table written as committed per-batch parts (see module docstring)."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -54,18 +61,24 @@ class VersionedTable:
         return int(version) in self.committed_versions()
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The state at ``version`` (default: the latest committed one), or None if there is none."""
+        """The part ``version`` (default: the latest committed one), or None if there is none."""
         v = self.latest_version() if version is None else version
         if v is None:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
-    def read_all(self) -> DataFrame:
-        """Every committed version together (for append-style tables such as per-batch logs)."""
+    def read_all(self, schema: T.StructType | None = None) -> DataFrame:
+        """Every committed part together (a log of per-batch parts).
+
+        With no committed part, an empty DataFrame of ``schema`` (required then).
+        """
         paths = [self.version_path(v) for v in self.committed_versions()]
         if not paths:
-            raise RuntimeError(f"{self.path} has no committed version")
-        return self.spark.read.parquet(*paths)
+            if schema is None:
+                raise RuntimeError(f"{self.path} has no committed part")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     def commit(self, df: DataFrame, version: int) -> bool:
         """Write ``df`` as ``version`` and commit it; returns False when it was committed before."""
@@ -84,8 +97,3 @@ def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)
 
-
-def union_state(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Current state plus the new rows (by column name)."""
-    rows = batch.select(*[F.col(c) for c in batch.columns])
-    return rows if state is None else state.select(*batch.columns).unionByName(rows)

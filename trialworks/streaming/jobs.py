@@ -1,14 +1,16 @@
 """Structured Streaming jobs: keep staged experiment rows, readouts and servicing tables current.
 
-Every job reads an append-only stream of files, and each micro-batch is folded
-into a keyed state with ``foreachBatch``: the next state is computed from the
-current committed state plus the micro-batch, then committed as a new version
-(``sources.versioned``).  Spark's checkpoint records which files each
-micro-batch held, and a version is committed at most once, so a restart after
-a stop neither loses nor doubles rows.
-
-Each fold is associative and ignores arrival order (a latest-row-per-key under
-a total order, or a max by ingest time), so the final state equals the batch
+Every job reads an append-only stream of files.  With ``foreachBatch``, each
+micro-batch is reduced to its own winners per key (the latest row per
+borrower, or the latest version per event id) and committed as one part of a
+log (``sources.versioned``); a micro-batch writes only its own rows, never the
+whole state.  The current table is the same reduction over all committed
+parts, done when it is read.  Spark's checkpoint records which files each
+micro-batch held, and a part is committed at most once, so a restart after a
+stop neither loses nor doubles rows.
+
+The reductions are associative and ignore arrival order (latest row per key
+under a total order, or a max by ingest time), so the table equals the batch
 job over everything received, however the stream is cut into micro-batches.
 """
 
@@ -26,7 +28,7 @@ from trialworks.operators.features import enrich_events
 from trialworks.operators.readout import ab_results
 from trialworks.operators.servicing import WINDOW_END, lateness_micros, normalise_event_type, outcome_flags
 from trialworks.schemas import RAW_EVENT_SCHEMA, SERVICING_EVENT_SCHEMA
-from trialworks.sources.versioned import VersionedTable, union_state
+from trialworks.sources.versioned import VersionedTable
 
 Fold = Callable[[DataFrame, int], None]
 
@@ -61,18 +63,21 @@ def run_stream(stream: DataFrame, fold: Fold, checkpoint: str, until_caught_up:
 # Staged experiment rows ----------------------------------------------------------------
 
 
-def fold_latest_rows(state: VersionedTable) -> Fold:
-    """Fold raw experiment rows into the latest row per borrower (not yet validated)."""
+def fold_latest_rows(log: VersionedTable) -> Fold:
+    """Commit each batch's latest raw row per borrower as one part of ``log``."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if state.is_version_committed(batch_id):
-            return
-        merged = dedupe_events(union_state(state.read(), batch.select(*RAW_EVENT_SCHEMA.names)))
-        state.commit(merged, batch_id)
+        if not log.is_version_committed(batch_id):
+            log.commit(dedupe_events(batch.select(*RAW_EVENT_SCHEMA.names)), batch_id)
 
     return fold
 
 
+def latest_rows(log: VersionedTable) -> DataFrame:
+    """The latest raw row per borrower over every committed part (not yet validated)."""
+    return dedupe_events(log.read_all(RAW_EVENT_SCHEMA))
+
+
 def staged_from_latest(latest: DataFrame) -> DataFrame:
     """Staging's validation and cleaning applied to the latest row per borrower."""
     return conform_staged(latest.where(valid_event()))
@@ -81,46 +86,35 @@ def staged_from_latest(latest: DataFrame) -> DataFrame:
 def stream_stage_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
     """Keep the staged experiment table current while raw rows land in ``landing``.
 
-    The state is the latest raw row per borrower, so a late older row never
-    replaces a newer one and a newer invalid row removes a borrower.  Returns
-    the staged table of the latest committed state.
+    Each micro-batch commits its latest row per borrower; the staged table is
+    staging's validation over the latest row per borrower across all committed
+    parts, so a late older row never replaces a newer one and a newer invalid
+    row removes a borrower.
     """
-    latest = VersionedTable(spark, f"{root}/latest_rows")
-    staged = VersionedTable(spark, f"{root}/staged")
-    inner = fold_latest_rows(latest)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        inner(batch, batch_id)
-        if not staged.is_version_committed(batch_id):
-            staged.commit(staged_from_latest(latest.read(batch_id)), batch_id)
-
-    run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = staged.read()
-    return current if current is not None else spark.createDataFrame([], RAW_EVENT_SCHEMA)
+    log = VersionedTable(spark, f"{root}/latest_rows")
+    run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA), fold_latest_rows(log), f"{root}/_checkpoint", until_caught_up)
+    return staged_from_latest(latest_rows(log))
 
 
 def stream_running_readout(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
     """Publish the experiment readout after every micro-batch of raw rows.
 
     A borrower's newer row replaces the older one, so counts can fall.  The
-    readout of the latest committed state equals the batch readout over all
-    rows received.
+    readout committed for a micro-batch is the batch readout over all rows
+    received up to it; the one-row readouts are kept per micro-batch.
     """
-    latest = VersionedTable(spark, f"{root}/latest_rows")
+    log = VersionedTable(spark, f"{root}/latest_rows")
     readout = VersionedTable(spark, f"{root}/readout")
-    inner = fold_latest_rows(latest)
+    inner = fold_latest_rows(log)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         inner(batch, batch_id)
         if not readout.is_version_committed(batch_id):
-            enriched = enrich_events(staged_from_latest(latest.read(batch_id)))
+            enriched = enrich_events(staged_from_latest(latest_rows(log)))
             readout.commit(ab_results(enriched).coalesce(1), batch_id)
 
     run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = readout.read()
-    if current is None:
-        return ab_results(enrich_events(staged_from_latest(spark.createDataFrame([], RAW_EVENT_SCHEMA))))
-    return current
+    return ab_results(enrich_events(staged_from_latest(latest_rows(log))))
 
 
 # Servicing events -------------------------------------------------------------------------
@@ -132,20 +126,25 @@ def latest_by_ingest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
-def fold_event_versions(state: VersionedTable, keep: Callable[[DataFrame], DataFrame] | None = None) -> Fold:
-    """Fold servicing rows into the latest version per event id (optionally only rows ``keep`` passes)."""
+def fold_event_versions(log: VersionedTable, keep: Callable[[DataFrame], DataFrame] | None = None) -> Fold:
+    """Commit each batch's latest version per event id (of the rows ``keep`` passes) as one part."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if state.is_version_committed(batch_id):
+        if log.is_version_committed(batch_id):
             return
         rows = batch.select(*SERVICING_EVENT_SCHEMA.names)
         if keep is not None:
             rows = keep(rows)
-        state.commit(latest_by_ingest(union_state(state.read(), rows)), batch_id)
+        log.commit(latest_by_ingest(rows), batch_id)
 
     return fold
 
 
+def latest_events(log: VersionedTable) -> DataFrame:
+    """The latest version per event id over every committed part."""
+    return latest_by_ingest(log.read_all(SERVICING_EVENT_SCHEMA))
+
+
 def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
     """Land servicing events into a table keyed by event id, exactly once.
 
@@ -157,8 +156,7 @@ def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str,
     run_stream(
         file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold_event_versions(events), f"{root}/_checkpoint", until_caught_up
     )
-    current = events.read()
-    return current if current is not None else spark.createDataFrame([], SERVICING_EVENT_SCHEMA)
+    return latest_events(events)
 
 
 def on_time(max_lateness_days: int = 7) -> Callable[[DataFrame], DataFrame]:
@@ -178,7 +176,7 @@ def stream_outcome_flags(
 
     Each micro-batch records, in the side table ``late_rows``, how many of its
     rows were later than the allowed lateness and the latest ingest time it
-    saw; the on-time rows are folded into the latest version per event id.
+    saw; the latest version per event id of its on-time rows is committed.
     The stream's clock is the latest ingest time seen.  Once it passes the end
     of the observation window plus the allowed lateness, no later row can
     change a flag, and the flags are written once to ``final_flags``.  The
@@ -209,13 +207,10 @@ def stream_outcome_flags(
                 clock.append(max([stats.clock, *clock]))
         inner(batch, batch_id)
         if final.latest_version() is None and clock and max(clock) >= window_closes:
-            final.commit(outcome_flags(normalise_event_type(events.read(batch_id))), batch_id)
+            final.commit(outcome_flags(normalise_event_type(latest_events(events))), batch_id)
 
     run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = events.read()
-    if current is None:
-        current = spark.createDataFrame([], SERVICING_EVENT_SCHEMA)
-    return outcome_flags(normalise_event_type(current))
+    return outcome_flags(normalise_event_type(latest_events(events)))
 
 
 def payment_on_time() -> Callable[[DataFrame], DataFrame]:
@@ -260,13 +255,10 @@ def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, un
         now = clocks.read_all().agg(F.max("clock")).first()[0]
         inner(batch, batch_id)
         if now is not None and not closed.is_version_committed(batch_id):
-            days = daily_totals(payments.read(batch_id)).where(deadline <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
+            days = daily_totals(latest_events(payments)).where(deadline <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
             if before is not None:
                 days = days.where(deadline > F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz"))
             closed.commit(days, batch_id)
 
     run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = payments.read()
-    if current is None:
-        current = spark.createDataFrame([], SERVICING_EVENT_SCHEMA)
-    return daily_totals(current)
+    return daily_totals(latest_events(payments))
