@@ -74,3 +74,18 @@ def test_outcome_flags_stream_records_late_rows(spark, tables):
         F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingest_time")) > 7 * 86400 * 1_000_000
     ).count()
     assert late.agg(F.sum("late_rows")).first()[0] == too_late
+
+
+def test_compaction_keeps_the_table(spark, tables):
+    raw = spark.read.parquet(f"{tables}/odd/experiment_events.parquet")
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(5))
+    plain = VersionedTable(spark, tempfile.mkdtemp(prefix="log-"))
+    compacted = VersionedTable(spark, tempfile.mkdtemp(prefix="log-"))
+    fold_plain = jobs.fold_latest_rows(plain, compact_every=0)
+    fold_compacting = jobs.fold_latest_rows(compacted, compact_every=2)
+    for i in range(5):
+        fold_plain(raw.where(piece == i), i)
+        fold_compacting(raw.where(piece == i), i)
+    assert compacted.latest_snapshot() == 3
+    a, b = jobs.latest_rows(plain), jobs.latest_rows(compacted)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

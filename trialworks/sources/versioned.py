@@ -15,12 +15,17 @@ Two ways of reading serve two kinds of table:
 * small published results, such as a readout after each micro-batch
   (``read``): the highest committed part is the current value.
 
-Old parts are kept; compacting or removing them is a retention decision for
-the operator.
+A log can be compacted: ``compact`` folds every committed part into one
+snapshot with the log's own reduction and marks it ``_snapshots/<version>``;
+readers then read the newest snapshot plus the parts committed after it, so
+read cost stays bounded by the table size plus the recent batches.  Old parts
+and snapshots are kept; removing them is a retention decision for the operator.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,6 +33,7 @@ from trialworks.sources.filesystem import list_names, touch
 from trialworks.sources.storage import is_committed
 
 _COMMITS = "_commits"
+_SNAPSHOTS = "_snapshots"
 
 
 class VersionedTable:
@@ -67,12 +73,23 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
+    def snapshot_path(self, version: int) -> str:
+        return f"{self.path}/snapshot={int(version)}"
+
+    def latest_snapshot(self) -> int | None:
+        """The newest compacted version, or None."""
+        names = [int(n) for n in list_names(self.spark, f"{self.path}/{_SNAPSHOTS}") if n.isdigit()]
+        return max(names) if names else None
+
     def read_all(self, schema: T.StructType | None = None) -> DataFrame:
-        """Every committed part together (a log of per-batch parts).
+        """Every committed part together (a log of per-batch parts), starting from the
+        newest snapshot when the log has been compacted.
 
         With no committed part, an empty DataFrame of ``schema`` (required then).
         """
-        paths = [self.version_path(v) for v in self.committed_versions()]
+        snap = self.latest_snapshot()
+        paths = [] if snap is None else [self.snapshot_path(snap)]
+        paths += [self.version_path(v) for v in self.committed_versions() if snap is None or v > snap]
         if not paths:
             if schema is None:
                 raise RuntimeError(f"{self.path} has no committed part")
@@ -93,6 +110,23 @@ class VersionedTable:
         return True
 
 
+    def compact(self, reduce: Callable[[DataFrame], DataFrame], schema: T.StructType) -> int | None:
+        """Fold all committed parts into one snapshot with ``reduce``; returns its version.
+
+        ``reduce`` must give the same table whether it runs over the parts or
+        over a snapshot plus later parts (true for latest-row-per-key folds).
+        """
+        version = self.latest_version()
+        if version is None or version == self.latest_snapshot():
+            return version
+        target = self.snapshot_path(version)
+        reduce(self.read_all(schema)).write.mode("overwrite").parquet(target)
+        if not is_committed(self.spark, target):
+            raise RuntimeError(f"snapshot {version} of {self.path} was not completely written")
+        touch(self.spark, f"{self.path}/{_SNAPSHOTS}/{int(version)}")
+        return version
+
+
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame with ``schema``."""
     return spark.createDataFrame([], schema)

@@ -63,12 +63,18 @@ def run_stream(stream: DataFrame, fold: Fold, checkpoint: str, until_caught_up:
 # Staged experiment rows ----------------------------------------------------------------
 
 
-def fold_latest_rows(log: VersionedTable) -> Fold:
-    """Commit each batch's latest raw row per borrower as one part of ``log``."""
+COMPACT_EVERY = 50
+
+
+def fold_latest_rows(log: VersionedTable, compact_every: int = COMPACT_EVERY) -> Fold:
+    """Commit each batch's latest raw row per borrower as one part of ``log``;
+    every ``compact_every`` batches the log is compacted into a snapshot."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         if not log.is_version_committed(batch_id):
             log.commit(dedupe_events(batch.select(*RAW_EVENT_SCHEMA.names)), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(dedupe_events, RAW_EVENT_SCHEMA)
 
     return fold
 
@@ -126,16 +132,20 @@ def latest_by_ingest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
-def fold_event_versions(log: VersionedTable, keep: Callable[[DataFrame], DataFrame] | None = None) -> Fold:
-    """Commit each batch's latest version per event id (of the rows ``keep`` passes) as one part."""
+def fold_event_versions(
+    log: VersionedTable, keep: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = COMPACT_EVERY
+) -> Fold:
+    """Commit each batch's latest version per event id (of the rows ``keep`` passes) as
+    one part; every ``compact_every`` batches the log is compacted into a snapshot."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if log.is_version_committed(batch_id):
-            return
-        rows = batch.select(*SERVICING_EVENT_SCHEMA.names)
-        if keep is not None:
-            rows = keep(rows)
-        log.commit(latest_by_ingest(rows), batch_id)
+        if not log.is_version_committed(batch_id):
+            rows = batch.select(*SERVICING_EVENT_SCHEMA.names)
+            if keep is not None:
+                rows = keep(rows)
+            log.commit(latest_by_ingest(rows), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(latest_by_ingest, SERVICING_EVENT_SCHEMA)
 
     return fold
 
