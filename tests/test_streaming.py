@@ -89,3 +89,18 @@ def test_compaction_keeps_the_table(spark, tables):
     assert compacted.latest_snapshot() == 3
     a, b = jobs.latest_rows(plain), jobs.latest_rows(compacted)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_running_readout_updates_from_deltas_across_restarts(spark, tables):
+    path = f"{tables}/odd"
+    raw = spark.read.parquet(f"{path}/experiment_events.parquet")
+    # Newer rows of a borrower land before older ones for some borrowers: cut by a row hash.
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(4))
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(raw, f"{root}/landing", piece, [3, 1])
+    jobs.stream_running_readout(spark, f"{root}/landing", f"{root}/state").collect()
+    land(raw, f"{root}/landing", piece, [0, 2])
+    result = jobs.stream_running_readout(spark, f"{root}/landing", f"{root}/state")
+    assert_same_rows(result, duck_result(path, reference_sql("ab_test_readout")))
+    per_batch = VersionedTable(spark, f"{root}/state/readout_stats").committed_versions()
+    assert per_batch == [0, 1, 2, 3]

@@ -76,20 +76,27 @@ class VersionedTable:
     def snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshot={int(version)}"
 
-    def latest_snapshot(self) -> int | None:
-        """The newest compacted version, or None."""
+    def latest_snapshot(self, before: int | None = None) -> int | None:
+        """The newest compacted version (below ``before`` when given), or None."""
         names = [int(n) for n in list_names(self.spark, f"{self.path}/{_SNAPSHOTS}") if n.isdigit()]
+        if before is not None:
+            names = [n for n in names if n < before]
         return max(names) if names else None
 
-    def read_all(self, schema: T.StructType | None = None) -> DataFrame:
+    def read_all(self, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
         """Every committed part together (a log of per-batch parts), starting from the
-        newest snapshot when the log has been compacted.
+        newest snapshot when the log has been compacted; with ``before``, only the
+        parts of earlier versions.
 
         With no committed part, an empty DataFrame of ``schema`` (required then).
         """
-        snap = self.latest_snapshot()
+        snap = self.latest_snapshot(before)
         paths = [] if snap is None else [self.snapshot_path(snap)]
-        paths += [self.version_path(v) for v in self.committed_versions() if snap is None or v > snap]
+        paths += [
+            self.version_path(v)
+            for v in self.committed_versions()
+            if (snap is None or v > snap) and (before is None or v < before)
+        ]
         if not paths:
             if schema is None:
                 raise RuntimeError(f"{self.path} has no committed part")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from trialworks.operators.clean import conform_staged, dedupe_events, valid_event
 from trialworks.operators.features import enrich_events
-from trialworks.operators.readout import ab_results
+from trialworks.operators.readout import STAT_FIELDS, arm_sufficient_stats, readout_columns
 from trialworks.operators.servicing import WINDOW_END, lateness_micros, normalise_event_type, outcome_flags
 from trialworks.schemas import RAW_EVENT_SCHEMA, SERVICING_EVENT_SCHEMA
 from trialworks.sources.versioned import VersionedTable
@@ -102,25 +102,72 @@ def stream_stage_events(spark: SparkSession, landing: str, root: str, until_caug
     return staged_from_latest(latest_rows(log))
 
 
-def stream_running_readout(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
-    """Publish the experiment readout after every micro-batch of raw rows.
+def touched_winners(log: VersionedTable, batch_winners: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+    """(old, new) latest rows of the borrowers a batch touches: before and after its part.
 
-    A borrower's newer row replaces the older one, so counts can fall.  The
-    readout committed for a micro-batch is the batch readout over all rows
-    received up to it; the one-row readouts are kept per micro-batch.
+    Only the touched borrowers are deduplicated; the log is scanned once and
+    filtered by a null-safe semi-join on the borrower id (NULL ids are one key).
+    """
+    keys = batch_winners.select(F.col("borrower_id").alias("_key")).distinct()
+    earlier = log.read_all(RAW_EVENT_SCHEMA, before=version)
+    touched = earlier.join(keys, earlier["borrower_id"].eqNullSafe(keys["_key"]), "left_semi")
+    old = dedupe_events(touched)
+    new = dedupe_events(old.unionByName(batch_winners))
+    return old, new
+
+
+# The additive per-arm statistics of the readout (sums of v are doubles, the rest counts).
+STATS_SCHEMA = T.StructType(
+    [
+        T.StructField(f"{f}_{i}", T.DoubleType() if f == "v" else T.LongType())
+        for i in (0, 1)
+        for f in STAT_FIELDS
+    ]
+)
+
+
+def readout_stats(latest: DataFrame) -> DataFrame:
+    """Per-arm sufficient statistics of the staged, enriched form of latest raw rows (one row)."""
+    return arm_sufficient_stats(enrich_events(staged_from_latest(latest)))
+
+
+def stream_running_readout(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
+    """Keep the experiment readout current as raw experiment rows stream in.
+
+    The readout is arithmetic on additive per-arm statistics, so each
+    micro-batch only updates them: the statistics of the touched borrowers'
+    new latest rows are added and those of their previous latest rows are
+    taken away (a borrower's newer row replaces the older one, so counts can
+    fall).  The statistics after every micro-batch are committed, and the
+    readout of the last ones equals the batch readout over all rows received.
     """
     log = VersionedTable(spark, f"{root}/latest_rows")
-    readout = VersionedTable(spark, f"{root}/readout")
-    inner = fold_latest_rows(log)
+    stats = VersionedTable(spark, f"{root}/readout_stats")
+    fields = STATS_SCHEMA.names
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        inner(batch, batch_id)
-        if not readout.is_version_committed(batch_id):
-            enriched = enrich_events(staged_from_latest(latest_rows(log)))
-            readout.commit(ab_results(enriched).coalesce(1), batch_id)
+        if stats.is_version_committed(batch_id):
+            return
+        winners = dedupe_events(batch.select(*RAW_EVENT_SCHEMA.names))
+        if not log.is_version_committed(batch_id):
+            log.commit(winners, batch_id)
+        winners = log.read(batch_id)
+        old, new = touched_winners(log, winners, batch_id)
+        # Three one-row statistic vectors (bounded size) are combined on the driver.
+        added = readout_stats(new).first().asDict()
+        removed = readout_stats(old).first().asDict()
+        latest = stats.latest_version()
+        before = stats.read(latest).first().asDict() if latest is not None else {c: 0 for c in fields}
+        row = tuple(before[c] + added[c] - removed[c] for c in fields)
+        stats.commit(spark.createDataFrame([row], STATS_SCHEMA), batch_id)
+        if COMPACT_EVERY and (batch_id + 1) % COMPACT_EVERY == 0:
+            log.compact(dedupe_events, RAW_EVENT_SCHEMA)
 
     run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    return ab_results(enrich_events(staged_from_latest(latest_rows(log))))
+    current = stats.read()
+    if current is None:
+        current = readout_stats(spark.createDataFrame([], RAW_EVENT_SCHEMA))
+    return current.select(*readout_columns())
 
 
 # Servicing events -------------------------------------------------------------------------
