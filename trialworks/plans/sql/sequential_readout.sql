@@ -1,0 +1,20 @@
+-- Cumulative z per cohort month against an O'Brien-Fleming-type boundary.
+WITH {{experiment_layers}}
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(cohort_date, '[A-Za-z]{3}-[0-9]{4}')
+                   THEN try_strptime(cohort_date, '%b-%Y')::DATE END AS cohort_month
+    FROM enriched
+),
+months AS (SELECT DISTINCT cohort_month FROM dated WHERE cohort_month IS NOT NULL),
+segmented AS (SELECT m.cohort_month AS seg, d.* EXCLUDE (cohort_month) FROM months m JOIN dated d ON d.cohort_month <= m.cohort_month),
+{{segment_readout_stats}}
+looks AS (
+    SELECT seg AS cohort_month, coalesce(n0_raw, 0) + coalesce(n1_raw, 0) AS units, r1_raw - r0_raw AS lift, z_raw AS z
+    FROM seg_readout
+),
+fractions AS (SELECT *, units::DOUBLE / max(units) OVER () AS information_fraction FROM looks),
+done AS (SELECT 1)
+SELECT cohort_month, units, lift, z, information_fraction,
+       1.959963984540054 / sqrt(information_fraction) AS boundary,
+       coalesce(abs(z) > 1.959963984540054 / sqrt(information_fraction), false) AS crosses_boundary
+FROM fractions
