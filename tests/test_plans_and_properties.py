@@ -9,6 +9,7 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from trialworks.operators.readout import ab_results
 from trialworks.plans import analysis, experiment, loans, quality
@@ -124,3 +125,29 @@ def test_readout_matches_definitions(spark, rows):
             assert r.z_score is None
         else:
             assert r.z_score == pytest.approx(z, abs=1e-4)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sizes=st.lists(st.integers(0, 40), min_size=1, max_size=5), seed=st.integers(0, 1000))
+def test_assignment_splits_every_stratum_exactly(spark, sizes, seed):
+    from trialworks.operators.assign import assign_stratified
+
+    rows = [(f"s{s}-u{i}", f"s{s}") for s, n in enumerate(sizes) for i in range(n)]
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "id string, stratum string")
+    got = assign_stratified(df, "id", ["stratum"], seed=seed, buckets=8)
+    counts = {(r.stratum, r.experiment_group): r["count"] for r in got.groupBy("stratum", "experiment_group").count().collect()}
+    for s, n in enumerate(sizes):
+        if n:
+            assert counts.get((f"s{s}", "control"), 0) == n // 2
+            assert counts.get((f"s{s}", "treatment"), 0) == n - n // 2
+
+
+def test_staging_ignores_row_order_and_partitioning(spark, tables):
+    from trialworks.operators.clean import stage_events
+
+    raw = spark.read.parquet(f"{tables}/odd/experiment_events.parquet")
+    a = stage_events(raw.repartition(7))
+    b = stage_events(raw.coalesce(1).orderBy(F.rand(3)))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
