@@ -193,3 +193,23 @@ def test_sequential_boundary_ends_at_the_fixed_cut(spark, tables):
     assert rows[-1].boundary == pytest.approx(1.959963984540054)
     assert all(a.units <= b.units for a, b in zip(rows, rows[1:]))
     assert all(r.boundary >= rows[-1].boundary - 1e-12 for r in rows)
+
+
+def test_cuped_matches_numpy(spark, tables):
+    import numpy as np
+
+    path = f"{tables}/sf0.01"
+    r = analysis.cuped_adjusted_payment_lift(spark, path).first()
+    rows = enriched_events(spark, path).select("experiment_group", "payment_made_flag", "credit_score").collect()
+    rows = [t for t in rows if t.payment_made_flag is not None and t.credit_score is not None]
+    y = np.array([t.payment_made_flag for t in rows], dtype=float)
+    x = np.array([t.credit_score for t in rows], dtype=float)
+    g = np.array([t.experiment_group == "treatment" for t in rows])
+    theta = np.cov(x, y, bias=True)[0, 1] / np.var(x)
+    adj = y - theta * (x - x.mean())
+    lift = adj[g].mean() - adj[~g].mean()
+    se = np.sqrt(adj[g].var(ddof=1) / g.sum() + adj[~g].var(ddof=1) / (~g).sum())
+    assert r.theta == pytest.approx(theta, rel=1e-6)
+    assert r.adjusted_lift == pytest.approx(lift, abs=1e-9)
+    assert r.adjusted_se == pytest.approx(se, rel=1e-6)
+    assert r.lift == pytest.approx(y[g].mean() - y[~g].mean(), abs=1e-9)

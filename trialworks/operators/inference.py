@@ -481,3 +481,77 @@ def sequential_readout(enriched: DataFrame, date_column: str = "cohort_date", z_
     return out.withColumn("boundary", boundary).withColumn(
         "crosses_boundary", F.coalesce(F.abs(F.col("z")) > F.col("boundary"), F.lit(False))
     )
+
+
+def cuped_lift(
+    enriched: DataFrame,
+    metric: str = "payment_made_flag",
+    covariate: str = "credit_score",
+    arm: str = "experiment_group",
+    z_crit: float = 1.96,
+) -> DataFrame:
+    """Payment lift with variance reduced by a pre-treatment covariate (CUPED).
+
+    With theta = cov(X, Y) / var(X) over both arms, the adjusted metric
+    Y - theta (X - mean X) has the same expected lift (randomisation balances X)
+    and a smaller variance when X predicts Y.  Rows with a NULL metric or
+    covariate are left out.  One aggregation of per-arm power sums feeds all
+    the arithmetic.
+    """
+    y = F.col(metric).cast("double")
+    x = F.col(covariate).cast("double")
+    both = y.isNotNull() & x.isNotNull()
+    aggs = []
+    for i, label in enumerate((CONTROL, TREATMENT)):
+        keep = both & (F.col(arm) == label)
+        aggs += [
+            F.count_if(keep).alias(f"n{i}"),
+            F.sum(F.when(keep, x)).alias(f"sx{i}"),
+            F.sum(F.when(keep, y)).alias(f"sy{i}"),
+            F.sum(F.when(keep, x * x)).alias(f"sxx{i}"),
+            F.sum(F.when(keep, y * y)).alias(f"syy{i}"),
+            F.sum(F.when(keep, x * y)).alias(f"sxy{i}"),
+        ]
+    sums = enriched.agg(*aggs)
+
+    def c(name: str) -> Column:
+        return F.col(name)
+
+    n = c("n0") + c("n1")
+    mean_x = safe_divide(c("sx0") + c("sx1"), n)
+    mean_y = safe_divide(c("sy0") + c("sy1"), n)
+    cov_xy = safe_divide(c("sxy0") + c("sxy1"), n) - mean_x * mean_y
+    var_x = safe_divide(c("sxx0") + c("sxx1"), n) - mean_x * mean_x
+    theta = safe_divide(cov_xy, var_x)
+
+    def arm_moments(i: int) -> dict[str, Column]:
+        ni = c(f"n{i}").cast("double")
+        mx = safe_divide(c(f"sx{i}"), ni)
+        my = safe_divide(c(f"sy{i}"), ni)
+        # Sample (co)variances within the arm, divisor n - 1.
+        k = safe_divide(ni, ni - 1)
+        vx = (safe_divide(c(f"sxx{i}"), ni) - mx * mx) * k
+        vy = (safe_divide(c(f"syy{i}"), ni) - my * my) * k
+        cxy = (safe_divide(c(f"sxy{i}"), ni) - mx * my) * k
+        return {"n": ni, "mx": mx, "my": my, "vy": vy, "vadj": vy - 2 * theta * cxy + theta * theta * vx}
+
+    a0, a1 = arm_moments(0), arm_moments(1)
+    lift = a1["my"] - a0["my"]
+    se = F.sqrt(safe_divide(a0["vy"], a0["n"]) + safe_divide(a1["vy"], a1["n"]))
+    adj_lift = lift - theta * (a1["mx"] - a0["mx"])
+    adj_se = F.sqrt(safe_divide(a0["vadj"], a0["n"]) + safe_divide(a1["vadj"], a1["n"]))
+    z = safe_divide(adj_lift, adj_se)
+    return sums.select(
+        F.lit(metric).alias("metric"),
+        F.lit(covariate).alias("covariate"),
+        theta.alias("theta"),
+        lift.alias("lift"),
+        se.alias("se"),
+        adj_lift.alias("adjusted_lift"),
+        adj_se.alias("adjusted_se"),
+        (F.lit(1.0) - safe_divide(adj_se * adj_se, se * se)).alias("variance_reduction"),
+        z.alias("adjusted_z"),
+        (adj_lift - F.lit(z_crit) * adj_se).alias("ci_lower"),
+        (adj_lift + F.lit(z_crit) * adj_se).alias("ci_upper"),
+        F.coalesce(F.abs(z) > F.lit(z_crit), F.lit(False)).alias("significant"),
+    )

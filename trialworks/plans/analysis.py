@@ -134,3 +134,8 @@ def power_curve_by_tier(spark: SparkSession, folder: str) -> DataFrame:
 def sequential_readout_by_cohort_month(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative z per cohort month against an O'Brien-Fleming-type boundary for repeated looks."""
     return inference.sequential_readout(enriched_events(spark, folder))
+
+
+def cuped_adjusted_payment_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment lift with its variance reduced by the credit score, a pre-treatment covariate."""
+    return inference.cuped_lift(enriched_events(spark, folder))
