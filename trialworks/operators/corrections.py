@@ -72,17 +72,42 @@ def patch_rows(
 
 
 def correction_history(corrections: DataFrame) -> DataFrame:
-    """Each correction with its version in its cell, the value it replaced and whether it is in force."""
-    order = Window.partitionBy(*CELL).orderBy(*_cell_order())
-    whole = Window.partitionBy(*CELL)
-    version = F.row_number().over(order)
-    return corrections.select(
+    """Each correction with its version in its cell, the value it replaced and whether it is in force.
+
+    Corrections of a cell are ordered by (corrected_at, correction_id).  So
+    that a cell corrected very often is not numbered in one task, the order is
+    cut into (cell, day) pieces: a small table of per-piece counts and last
+    values gives each piece's offset and the value in force before it, and row
+    numbers and predecessors inside a piece complete the numbering.
+    """
+    order = ["corrected_at", "correction_id"]
+    keyed = corrections.withColumn("_day", F.to_date("corrected_at"))
+    piece = Window.partitionBy(*CELL, "_day").orderBy(*order)
+    ends = keyed.groupBy(*CELL, "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("new_value", F.struct(*order)).alias("_last"),
+    )
+    days = Window.partitionBy(*CELL).orderBy("_day")
+    offsets = ends.select(
+        *CELL,
+        "_day",
+        F.coalesce(F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*CELL)).alias("_total"),
+        F.lag("_last").over(days).alias("_before"),
+    )
+    numbered = keyed.select(
+        "*",
+        F.row_number().over(piece).alias("_r"),
+        F.lag("new_value").over(piece).alias("_prev"),
+    ).join(offsets, [*CELL, "_day"])
+    version = F.col("_offset") + F.col("_r")
+    return numbered.select(
         "correction_id",
         "borrower_id",
         "column_name",
         "new_value",
         "corrected_at",
         version.cast("int").alias("version"),
-        F.lag("new_value").over(order).alias("previous_value"),
-        (version == F.count(F.lit(1)).over(whole)).alias("in_force"),
+        F.when(F.col("_r") == 1, F.col("_before")).otherwise(F.col("_prev")).alias("previous_value"),
+        (version == F.col("_total")).alias("in_force"),
     )
