@@ -126,7 +126,9 @@ def extend_assignment_for_new_units(spark: SparkSession, folder: str) -> DataFra
     path = layer_path(storage_root(spark), "assignment", f"waves_{digest}")
     extend_assignment(spark, pop, path, 1)
     extend_assignment(spark, pop, path, 2)
-    stored = spark.read.parquet(path)
+    # Only committed waves are read, so a wave cut short by a failure is never seen.
+    waves = [f"{path}/wave={w}" for w in (1, 2) if is_committed(spark, f"{path}/wave={w}")]
+    stored = spark.read.option("basePath", path).parquet(*waves)
     return stored.select("loan_id", "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group")
 
 
