@@ -69,16 +69,20 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
 def register_table(spark: SparkSession, namespace: str, table: str, path: str) -> str:
     """Make the layer at ``path`` readable as ``namespace.table`` in the session catalog.
 
-    The namespace (database) is created if missing; an existing registration
-    is refreshed so readers see the files of the latest write.
+    The namespace (database) is created if missing.  The table is an external
+    table over ``path``: an existing external registration is replaced (only
+    its catalog entry, never its files), so it always points at the latest
+    write.  A managed table of the same name is left alone and reported.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    name = f"`{namespace}`.`{table}`"
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet")
-    return f"{namespace}.{table}"
+    qualified = f"{namespace}.{table}"
+    if spark.catalog.tableExists(qualified):
+        kind = spark.catalog.getTable(qualified).tableType
+        if kind != "EXTERNAL":
+            raise RuntimeError(f"{qualified} exists as a {kind} table; refusing to replace it")
+        spark.sql(f"DROP TABLE `{namespace}`.`{table}`")
+    spark.catalog.createTable(f"`{namespace}`.`{table}`", path=path, source="parquet")
+    return qualified
 
 
 def write_table(spark: SparkSession, df: DataFrame, root: str, namespace: str, table: str) -> DataFrame:
