@@ -12,17 +12,28 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trialworks.functions.columns import fico_bucket, parse_month, parse_number
 from trialworks.operators import servicing, tape
 from trialworks.operators.assign import assign_stratified, stratum_sizes as stratum_sizes_of, with_fico_bucket
 from trialworks.operators.clean import filter_population
 from trialworks.schemas import RAW_EVENT_COLUMNS
-from trialworks.sources.storage import is_committed, layer_path, storage_root, write_layer, write_table
+from trialworks.sources.storage import layer_path, storage_root, write_table
+from trialworks.sources.versioned import VersionedTable
 from trialworks.sources.tables import read_table
 
 RAW_TABLE = "raw_experiment_events"
 
+WAVE_ASSIGNMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("loan_id", T.StringType()),
+        T.StructField("fico_bucket", T.StringType()),
+        T.StructField("wave", T.IntegerType()),
+        T.StructField("experiment_group", T.StringType()),
+    ]
+)
+
 
 def loan_tape(spark: SparkSession, folder: str) -> DataFrame:
     """The lender's loan file, every field as text."""
@@ -102,34 +113,30 @@ def wave_of(issue_d: str = "issue_d", last_first_wave_year: int = 2016) -> F.Col
     return F.when(year <= last_first_wave_year, F.lit(1)).otherwise(F.lit(2))
 
 
-def extend_assignment(spark: SparkSession, population: DataFrame, path: str, wave: int) -> None:
-    """Assign one wave within (wave, score bucket) strata and append it to the stored assignment.
+def extend_assignment(spark: SparkSession, population: DataFrame, assignment: VersionedTable, wave: int) -> None:
+    """Assign one wave within (wave, score bucket) strata and add it to the stored assignment.
 
-    A stored wave is never rewritten: the wave's folder is written once, and a
-    wave that is already committed is left as it is.
+    Each wave is one committed part; a wave that is already stored is never
+    assigned or written again.
     """
-    wave_path = f"{path.rstrip('/')}/wave={wave}"
-    if is_committed(spark, wave_path):
+    if assignment.is_version_committed(wave):
         return
     members = population.where(F.col("wave") == wave)
     assigned = assign_stratified(members, "id", ["wave", "fico_bucket"], seed=42).select(
-        F.col("id").alias("loan_id"), "fico_bucket", "experiment_group"
+        F.col("id").alias("loan_id"), "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group"
     )
-    write_layer(assigned, wave_path)
+    assignment.commit(assigned, wave)
 
 
 def extend_assignment_for_new_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign wave 1, store it, then assign and append wave 2 without moving wave 1."""
+    """Assign wave 1, store it, then assign and add wave 2 without moving wave 1."""
     pop = population_with_buckets(spark, folder).withColumn("wave", wave_of())
     # One stored assignment per input folder, named by a stable digest of its path.
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    path = layer_path(storage_root(spark), "assignment", f"waves_{digest}")
-    extend_assignment(spark, pop, path, 1)
-    extend_assignment(spark, pop, path, 2)
-    # Only committed waves are read, so a wave cut short by a failure is never seen.
-    waves = [f"{path}/wave={w}" for w in (1, 2) if is_committed(spark, f"{path}/wave={w}")]
-    stored = spark.read.option("basePath", path).parquet(*waves)
-    return stored.select("loan_id", "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group")
+    assignment = VersionedTable(spark, layer_path(storage_root(spark), "assignment", f"waves_{digest}"))
+    extend_assignment(spark, pop, assignment, 1)
+    extend_assignment(spark, pop, assignment, 2)
+    return assignment.read_all(WAVE_ASSIGNMENT_SCHEMA)
 
 
 # Cohort ------------------------------------------------------------------------

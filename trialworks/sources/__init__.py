@@ -1,9 +1,9 @@
 """Sources and sinks: input tables, the CSV loan file and committed layers."""
 
 from trialworks.sources.storage import (
-    append_layer,
     is_committed,
     layer_path,
+    new_run_folder,
     publish_view,
     read_layer,
     register_table,
@@ -14,10 +14,10 @@ from trialworks.sources.storage import (
 from trialworks.sources.tables import convert_csv_to_parquet, read_csv_columns, read_table
 
 __all__ = [
-    "append_layer",
     "convert_csv_to_parquet",
     "is_committed",
     "layer_path",
+    "new_run_folder",
     "publish_view",
     "read_csv_columns",
     "read_layer",

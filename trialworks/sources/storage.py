@@ -5,13 +5,19 @@ names in ``spark.checkpoint.dir``; if a session has none, the session's
 warehouse folder is used and also becomes the checkpoint folder, so that
 ``DataFrame.checkpoint`` works there too.
 
-A layer is replaced in full with Spark's overwrite and counts as complete only
+Every write goes to a new folder and never deletes anything: a table
+``namespace.table`` is replaced in full by writing a fresh ``run=...`` folder
+and then pointing the catalog entry at it.  A folder counts as complete only
 once Spark's commit marker (``_SUCCESS``) is present; ``read_layer`` refuses a
-folder without it, so a reader never takes a half-written layer for a finished one.
+folder without it, so a reader never takes a half-written layer for a finished
+one.  Earlier runs' folders stay until the operator's retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialworks.sources.filesystem import exists
@@ -36,18 +42,15 @@ def layer_path(root: str, namespace: str, table: str) -> str:
     return f"{root.rstrip('/')}/{namespace}/{table}"
 
 
-def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the layer at ``path`` in full with ``df`` (Parquet); returns the path."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def new_run_folder(base: str) -> str:
+    """A fresh, never-used folder under ``base`` for one write (time-ordered name)."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def append_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Add ``df`` to the layer at ``path`` without touching what is already stored."""
-    writer = df.write.mode("append")
+def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet to the new folder ``path`` (an existing path is an error)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -86,8 +89,11 @@ def register_table(spark: SparkSession, namespace: str, table: str, path: str) -
 
 
 def write_table(spark: SparkSession, df: DataFrame, root: str, namespace: str, table: str) -> DataFrame:
-    """Replace ``namespace.table`` in full under ``root`` and return it as stored."""
-    path = write_layer(df, layer_path(root, namespace, table))
+    """Replace ``namespace.table`` in full: write a new folder under ``root``, then point
+    the catalog entry at it.  Returns the table as stored."""
+    path = write_layer(df, new_run_folder(layer_path(root, namespace, table)))
+    if not is_committed(spark, path):
+        raise RuntimeError(f"{namespace}.{table} was not completely written")
     register_table(spark, namespace, table, path)
     return read_layer(spark, path)
 

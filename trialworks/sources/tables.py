@@ -55,10 +55,11 @@ def convert_csv_to_parquet(
 
     ``output_partitions`` spreads the Parquet write over that many tasks
     (a round-robin shuffle); leave it unset to write one file per input split.
-    Returns the stored table, read back from ``parquet_path``.
+    ``parquet_path`` must not exist yet (nothing is overwritten).  Returns the
+    stored table, read back from ``parquet_path``.
     """
     df = read_csv_columns(spark, csv_path, columns)
     if output_partitions:
         df = df.repartition(output_partitions)
-    df.write.mode("overwrite").parquet(parquet_path)
+    df.write.mode("errorifexists").parquet(parquet_path)
     return spark.read.parquet(parquet_path)

@@ -1,11 +1,13 @@
 """Tables written one micro-batch at a time, with exactly-once commits.
 
 Each micro-batch (of a Structured Streaming ``foreachBatch`` or of a loop over
-batches) writes one part under ``<path>/v=<version>`` and only then creates
-the empty marker ``<path>/_commits/<version>``.  A part that is already
-committed is never written again, so replaying a batch after a failure (which
-Structured Streaming does for an uncommitted micro-batch) has exactly-once
-effect, and readers only ever see committed parts.
+batches) writes one part into a fresh folder ``<path>/v=<version>-<attempt>``
+and only then creates the empty marker ``<path>/_commits/<version>-<attempt>``.
+A version that is already committed is never written again, so replaying a
+batch after a failure (which Structured Streaming does for an uncommitted
+micro-batch) has exactly-once effect; readers only ever see committed
+attempts, and the folder of a failed attempt is simply never read.  Nothing is
+deleted.
 
 Two ways of reading serve two kinds of table:
 
@@ -24,6 +26,7 @@ and snapshots are kept; removing them is a retention decision for the operator.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +45,27 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._known: set[int] | None = None
+        self._known: dict[int, str] | None = None
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v={int(version)}"
+        """Folder of the committed attempt of ``version``."""
+        self.committed_versions()
+        return f"{self.path}/v={self._known[int(version)]}"
 
     def committed_versions(self) -> list[int]:
         """Committed version numbers, ascending.
 
-        The commit markers are listed once per object;
-        afterwards this object's own commits keep the list current, since one
-        job owns a table's writes.
+        The commit markers are listed once per object; afterwards this
+        object's own commits keep the list current, since one job owns a
+        table's writes.  Should two attempts of a version both be committed,
+        the first in name order is the one read.
         """
         if self._known is None:
-            names = list_names(self.spark, f"{self.path}/{_COMMITS}")
-            self._known = {int(n) for n in names if n.isdigit()}
+            self._known = {}
+            for name in sorted(list_names(self.spark, f"{self.path}/{_COMMITS}")):
+                version, _, _ = name.partition("-")
+                if version.isdigit():
+                    self._known.setdefault(int(version), name)
         return sorted(self._known)
 
     def latest_version(self) -> int | None:
@@ -73,12 +82,20 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
+    def _snapshots(self) -> dict[int, str]:
+        found: dict[int, str] = {}
+        for name in sorted(list_names(self.spark, f"{self.path}/{_SNAPSHOTS}")):
+            version, _, _ = name.partition("-")
+            if version.isdigit():
+                found.setdefault(int(version), name)
+        return found
+
     def snapshot_path(self, version: int) -> str:
-        return f"{self.path}/snapshot={int(version)}"
+        return f"{self.path}/snapshot={self._snapshots()[int(version)]}"
 
     def latest_snapshot(self, before: int | None = None) -> int | None:
         """The newest compacted version (below ``before`` when given), or None."""
-        names = [int(n) for n in list_names(self.spark, f"{self.path}/{_SNAPSHOTS}") if n.isdigit()]
+        names = list(self._snapshots())
         if before is not None:
             names = [n for n in names if n < before]
         return max(names) if names else None
@@ -108,12 +125,13 @@ class VersionedTable:
         """Write ``df`` as ``version`` and commit it; returns False when it was committed before."""
         if self.is_version_committed(version):
             return False
-        target = self.version_path(version)
-        df.write.mode("overwrite").parquet(target)
+        name = f"{int(version)}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/v={name}"
+        df.write.mode("errorifexists").parquet(target)
         if not is_committed(self.spark, target):
             raise RuntimeError(f"version {version} of {self.path} was not completely written")
-        touch(self.spark, f"{self.path}/{_COMMITS}/{int(version)}")
-        self._known = set(self.committed_versions()) | {int(version)}
+        touch(self.spark, f"{self.path}/{_COMMITS}/{name}")
+        self._known[int(version)] = name
         return True
 
 
@@ -126,11 +144,12 @@ class VersionedTable:
         version = self.latest_version()
         if version is None or version == self.latest_snapshot():
             return version
-        target = self.snapshot_path(version)
-        reduce(self.read_all(schema)).write.mode("overwrite").parquet(target)
+        name = f"{int(version)}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/snapshot={name}"
+        reduce(self.read_all(schema)).write.mode("errorifexists").parquet(target)
         if not is_committed(self.spark, target):
             raise RuntimeError(f"snapshot {version} of {self.path} was not completely written")
-        touch(self.spark, f"{self.path}/{_SNAPSHOTS}/{int(version)}")
+        touch(self.spark, f"{self.path}/{_SNAPSHOTS}/{name}")
         return version
 
 
