@@ -190,13 +190,15 @@ def required_n_per_arm(
     """
     p0 = col(p0)
     d = col(effect)
-    p1 = p0 + d
+    # p1 may exceed 1 by a rounding error when d = 1 - p0; it is held at 1 then.
+    reachable = p0 + d <= F.lit(1.0 + 1e-12)
+    p1 = F.least(p0 + d, F.lit(1.0))
     m = (p0 + p1) / F.lit(2.0)
     root = F.lit(z_alpha) * F.sqrt(F.lit(2.0) * m * (F.lit(1.0) - m)) + F.lit(z_beta) * F.sqrt(
         p0 * (F.lit(1.0) - p0) + p1 * (F.lit(1.0) - p1)
     )
     n = F.ceil(root * root / (d * d))
-    return F.when(p0.isNotNull() & (p1 <= F.lit(1.0)) & (d > 0), n.cast("long"))
+    return F.when(p0.isNotNull() & reachable & (d > 0), n.cast("long"))
 
 
 def minimum_detectable_effect(
