@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 import pytest
 
@@ -22,10 +23,12 @@ def test_tables_are_replaced_without_deleting(spark):
 
 
 def test_managed_tables_are_not_replaced(spark):
+    name = f"managed_{uuid.uuid4().hex[:8]}"
     spark.sql("CREATE DATABASE IF NOT EXISTS store_check")
-    spark.range(2).write.mode("ignore").saveAsTable("store_check.managed_numbers")
+    spark.range(2).write.saveAsTable(f"store_check.{name}")
     with pytest.raises(RuntimeError):
-        register_table(spark, "store_check", "managed_numbers", tempfile.mkdtemp())
+        register_table(spark, "store_check", name, tempfile.mkdtemp())
+    assert spark.table(f"store_check.{name}").count() == 2
 
 
 def test_unfinished_layers_are_refused(spark):
