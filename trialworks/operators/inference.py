@@ -405,8 +405,12 @@ def approx_percentiles(
     return est.select(by, F.inline(zipped))
 
 
-def approx_distinct(df: DataFrame, column: str, by: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values of ``column`` per group."""
+def approx_distinct(df: DataFrame, column: str, by: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct non-NULL values of ``column`` per group.
+
+    The default relative standard deviation of 1% (16K registers, a few
+    kilobytes per group) keeps a 6% error bound about six deviations away.
+    """
     return df.groupBy(by).agg(F.approx_count_distinct(column, rsd).alias("approx_count"))
 
 
