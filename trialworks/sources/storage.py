@@ -1,9 +1,9 @@
 """Where jobs keep what they write, and how a written layer is committed.
 
 Stored layers live under one shared root.  The root is the folder the cluster
-names in ``spark.checkpoint.dir``; if a session has none, the session's
-warehouse folder is used and also becomes the checkpoint folder, so that
-``DataFrame.checkpoint`` works there too.
+names in ``spark.checkpoint.dir``, or else the checkpoint folder set on the
+session.  A cluster that names neither is an error, because its executors share
+no other folder.  A session in local mode gets a new temporary folder.
 
 Every write goes to a new folder and never deletes anything: a table
 ``namespace.table`` is replaced in full by writing a fresh ``run=...`` folder
@@ -15,6 +15,8 @@ one.  Earlier runs' folders stay until the operator's retention removes them.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -27,12 +29,11 @@ _ROOT_SUBFOLDER = "trialworks"
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored layers and checkpoints of this session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"file://{tempfile.mkdtemp(prefix='trialworks-')}"
         spark.sparkContext.setCheckpointDir(root)
     return f"{root.rstrip('/')}/{_ROOT_SUBFOLDER}"
 
