@@ -16,7 +16,7 @@ ColumnOrName = Column | str
 
 # A plain decimal number: optional spaces, optional sign, digits with an optional
 # fraction (or a point and digits), optional exponent, optional spaces.
-PLAIN_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+PLAIN_NUMBER_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # English month and year, such as 'Dec-2018'.
 MONTH_FORMAT = "MMM-yyyy"

@@ -21,7 +21,7 @@ PERCENT_COLUMNS = ("int_rate",)
 
 def is_summary_line(id_column: str = "id") -> F.Column:
     """True when the id, trimmed of spaces, is not all digits (NULL counts as not digits)."""
-    return ~F.coalesce(F.trim(F.col(id_column), F.lit(" ")).rlike("^[0-9]+$"), F.lit(False))
+    return ~F.coalesce(F.trim(F.col(id_column), F.lit(" ")).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def distinct_with_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
