@@ -50,9 +50,13 @@ def assign_stratified(
     output: str = "experiment_group",
     control: str = CONTROL,
     treatment: str = TREATMENT,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``output``: in each stratum of n units exactly floor(n/2) get ``control``.
 
+    ``stored`` may hold units assigned earlier (the strata columns and ``output``).  They
+    count towards n and towards its controls, and keep their arms.
+
     Which units get which arm is pseudo-random from ``seed``: ranks follow a hash
     of (seed, salt, key), ties broken by the key.  Keys must be unique and
     non-NULL; NULL stratum values form their own stratum.
@@ -74,12 +78,18 @@ def assign_stratified(
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
         F.sum("_c").over(in_stratum).alias("_n"),
     )
+    quota = F.floor(F.col("_n") / 2)
+    if stored is not None:
+        stratum = F.struct(*[F.col(s) for s in strata]).alias("_stratum")
+        earlier = stored.groupBy(stratum).agg(F.count(F.lit(1)).alias("_units"), F.count_if(F.col(output) == control).alias("_controls"))
+        offsets = offsets.join(earlier, "_stratum", "left").fillna(0, ["_units", "_controls"])
+        quota = F.floor((F.col("_n") + F.col("_units")) / 2) - F.col("_controls")
     ranked = keyed.withColumn(
         "_r", F.row_number().over(Window.partitionBy("_stratum", "_b").orderBy("_h", key))
     )
     joined = ranked.join(offsets, ["_stratum", "_b"])
-    arm = F.when(F.col("_offset") + F.col("_r") <= F.floor(F.col("_n") / 2), F.lit(control)).otherwise(F.lit(treatment))
-    return joined.withColumn(output, arm).drop("_stratum", "_b", "_h", "_r", "_offset", "_n")
+    arm = F.when(F.col("_offset") + F.col("_r") <= quota, F.lit(control)).otherwise(F.lit(treatment))
+    return joined.withColumn(output, arm).drop("_stratum", "_b", "_h", "_r", "_offset", "_n", "_units", "_controls")
 
 
 def with_fico_bucket(df: DataFrame, score: str = "fico_range_low", output: str = "fico_bucket") -> DataFrame:

@@ -11,14 +11,12 @@ only, never the whole table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.plans.experiment import raw_events
 from trialworks.schemas import RAW_EVENT_COLUMNS
-from trialworks.sources.storage import layer_path, storage_root
+from trialworks.sources.storage import layer_path, new_run_folder, storage_root
 from trialworks.sources.versioned import VersionedTable
 from trialworks.streaming.jobs import fold_latest_rows, latest_rows, staged_from_latest
 
@@ -47,7 +45,9 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, batches: in
 
 
 def incremental_stage_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the staged table from the raw experiment table in four merged batches."""
-    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    root = layer_path(storage_root(spark), "incremental", f"staged_{digest}")
-    return merge_in_batches(spark, raw_events(spark, folder), root, batches=4)
+    """Backfill the staged table from the raw experiment table in four merged batches.
+
+    Every call starts a table of its own.  To go on with an earlier one, call
+    ``merge_batch`` with its folder and the next version number.
+    """
+    return merge_in_batches(spark, raw_events(spark, folder), new_run_folder(layer_path(storage_root(spark), "incremental", "staged")), batches=4)

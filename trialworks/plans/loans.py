@@ -8,7 +8,6 @@ randomised within credit strata, with outcomes observed in the window.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from trialworks.operators import servicing, tape
 from trialworks.operators.assign import assign_stratified, stratum_sizes as stratum_sizes_of, with_fico_bucket
 from trialworks.operators.clean import filter_population
 from trialworks.schemas import RAW_EVENT_COLUMNS
-from trialworks.sources.storage import layer_path, storage_root, write_table
+from trialworks.sources.storage import layer_path, new_run_folder, storage_root, write_table
 from trialworks.sources.versioned import VersionedTable
 from trialworks.sources.tables import read_table
 
@@ -113,28 +112,35 @@ def wave_of(issue_d: str = "issue_d", last_first_wave_year: int = 2016) -> F.Col
     return F.when(year <= last_first_wave_year, F.lit(1)).otherwise(F.lit(2))
 
 
-def extend_assignment(spark: SparkSession, population: DataFrame, assignment: VersionedTable, wave: int) -> None:
-    """Assign one wave within (wave, score bucket) strata and add it to the stored assignment.
+def extend_assignment(spark: SparkSession, population: DataFrame, assignment: VersionedTable, version: int) -> None:
+    """Assign every loan that has no arm yet, within (wave, score bucket) strata, as part ``version``.
 
-    Each wave is one committed part; a wave that is already stored is never
-    assigned or written again.
+    Stored arms never change.  New loans of a stratum get as many controls as make half of all
+    its loans, rounded down, so the split stays exact as the population grows.  A version that
+    is already stored is not written again.
     """
-    if assignment.is_version_committed(wave):
+    if assignment.is_version_committed(version):
         return
-    members = population.where(F.col("wave") == wave)
-    assigned = assign_stratified(members, "id", ["wave", "fico_bucket"], seed=42).select(
-        F.col("id").alias("loan_id"), "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group"
+    strata = ["wave", "fico_bucket"]
+    stored = assignment.read_all(WAVE_ASSIGNMENT_SCHEMA)
+    new = population.join(stored.select(F.col("loan_id").alias("id")), "id", "left_anti")
+    assignment.commit(
+        assign_stratified(new, "id", strata, seed=42, stored=stored).select(
+            F.col("id").alias("loan_id"), "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group"
+        ),
+        version,
     )
-    assignment.commit(assigned, wave)
 
 
 def extend_assignment_for_new_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign wave 1, store it, then assign and add wave 2 without moving wave 1."""
+    """Assign wave 1, store it, then assign and add wave 2 without moving wave 1.
+
+    Every call starts an assignment of its own.  To go on with an earlier one, call
+    ``extend_assignment`` with its table and the next version number.
+    """
     pop = population_with_buckets(spark, folder).withColumn("wave", wave_of())
-    # One stored assignment per input folder, named by a stable digest of its path.
-    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    assignment = VersionedTable(spark, layer_path(storage_root(spark), "assignment", f"waves_{digest}"))
-    extend_assignment(spark, pop, assignment, 1)
+    assignment = VersionedTable(spark, new_run_folder(layer_path(storage_root(spark), "assignment", "waves")))
+    extend_assignment(spark, pop.where("wave = 1"), assignment, 1)
     extend_assignment(spark, pop, assignment, 2)
     return assignment.read_all(WAVE_ASSIGNMENT_SCHEMA)
 
