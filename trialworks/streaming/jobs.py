@@ -306,10 +306,12 @@ def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, un
     deadline = F.col("day").cast("timestamp_ntz") + F.make_interval(days=F.lit(4))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        before = clocks.read_all().agg(F.max("clock")).first()[0] if clocks.latest_version() is not None else None
+        earlier = [v for v in clocks.committed_versions() if v < batch_id]  # a replayed batch may have stored its own clock
+        before = clocks.read(earlier[-1]).first()[0] if earlier else None
         if not clocks.is_version_committed(batch_id):
-            clocks.commit(batch.agg(F.max("ingest_time").alias("clock")).coalesce(1), batch_id)
-        now = clocks.read_all().agg(F.max("clock")).first()[0]
+            latest = F.max("ingest_time")
+            clocks.commit(batch.agg((latest if before is None else F.greatest(latest, F.lit(before).cast("timestamp_ntz"))).alias("clock")), batch_id)
+        now = clocks.read(batch_id).first()[0]
         inner(batch, batch_id)
         if now is not None and not closed.is_version_committed(batch_id):
             days = daily_totals(latest_events(payments)).where(deadline <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
