@@ -79,6 +79,15 @@ def feature_pipeline(
     )
 
 
+def without_unseen(data: DataFrame, train: DataFrame, by: Sequence[str] = (), numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """``data`` with 0 for each numeric feature that has no value in ``train``, or in one of its groups.
+
+    Such a feature has no mean to fill gaps with; its missing indicator stays.
+    """
+    counts = train.groupBy(*by).agg(*(F.count(f"f_{c}").alias(c) for c in numeric)).agg(*(F.min(c).alias(c) for c in numeric)).first()
+    return data.withColumns({f"f_{c}": F.lit(0.0) for c in numeric if not counts[c]})
+
+
 def positive_probability(model: PipelineModel, df: DataFrame, output: str) -> DataFrame:
     """Score ``df`` with ``model`` and keep the probability of the positive class as ``output``."""
     return model.transform(df).withColumn(output, vector_to_array(F.col("probability"))[1])
@@ -97,7 +106,9 @@ def payment_propensity(
     data = prepare_features(enriched).withColumns(
         {"label": F.col(label).cast("double"), "held_out": held_out(key)}
     )
-    train = data.where(~F.col("held_out") & F.col("label").isNotNull()).persist()
+    trained_on = ~F.col("held_out") & F.col("label").isNotNull()
+    data = without_unseen(data, data.where(trained_on))
+    train = data.where(trained_on).persist()
     try:
         model = feature_pipeline().fit(train)
     finally:
@@ -126,7 +137,9 @@ def two_model_uplift(
     data = prepare_features(enriched, categorical=features).withColumns(
         {"label": F.col(label).cast("double"), "held_out": held_out(key)}
     )
-    train = data.where(~F.col("held_out") & F.col("label").isNotNull()).persist()
+    trained_on = ~F.col("held_out") & F.col("label").isNotNull()
+    data = without_unseen(data, data.where(trained_on), [arm])
+    train = data.where(trained_on).persist()
     pipe = feature_pipeline(categorical=features, reg_param=reg_param)
     try:
         m_control = pipe.fit(train.where(F.col(arm) == control))
