@@ -187,10 +187,10 @@ def test_power_curve_matches_normal_computation(spark, tables):
     assert all(a.power <= b.power for a, b in zip(rows, rows[1:]))
 
 
-def test_sequential_boundary_ends_at_the_fixed_cut(spark, tables):
+def test_sequential_boundary_narrows_to_its_final_cut(spark, tables):
     rows = analysis.sequential_readout_by_cohort_month(spark, f"{tables}/sf0.01").orderBy("cohort_month").collect()
     assert rows[-1].information_fraction == pytest.approx(1.0)
-    assert rows[-1].boundary == pytest.approx(1.959963984540054)
+    assert rows[-1].boundary == pytest.approx(2.2414)
     assert all(a.units <= b.units for a, b in zip(rows, rows[1:]))
     assert all(r.boundary >= rows[-1].boundary - 1e-12 for r in rows)
 

@@ -66,6 +66,27 @@ def holm_adjusted_significance(enriched: DataFrame, segment: str = "fico_tier",
     return out.withColumn("significant_adjusted", F.coalesce(F.col("adjusted_p") < alpha, F.lit(False)))
 
 
+def guardrail_noninferiority(enriched: DataFrame, tolerance: float = 1.05, z_crit: float = 1.6448536269514722) -> DataFrame:
+    """One-sided test that treatment's severe rate is at most ``tolerance`` times control's.
+
+    ``excess`` is the treatment rate minus that limit.  ``non_inferior`` needs its one-sided
+    95 % upper bound below 0.  An arm without outcomes gives NULL rates and no verdict.
+    """
+    severe, arm = F.col("rolled_to_severe").cast("double"), F.col("experiment_group")
+    sums = enriched.agg(*(x.alias(f"{name}_{i}") for i, label in enumerate((CONTROL, TREATMENT)) for name, x in (
+        ("n", F.count(F.when(arm == label, severe))), ("rate", F.avg(F.when(arm == label, severe))))))
+    limit, rate = F.col("rate_0") * tolerance, F.col("rate_1")
+    variance = safe_divide(rate * (1 - rate), F.col("n_1")) + safe_divide(tolerance**2 * F.col("rate_0") * (1 - F.col("rate_0")), F.col("n_0"))
+    tested = sums.withColumns({"excess": rate - limit, "std_error": F.sqrt(variance)}).withColumn("z_score", safe_divide(F.col("excess"), F.col("std_error")))
+    return tested.select(
+        F.col("n_0").alias("n_control"), F.col("n_1").alias("n_treatment"),
+        F.col("rate_0").alias("severe_rate_control"), F.col("rate_1").alias("severe_rate_treatment"),
+        "excess", "std_error", "z_score", normal_cdf(F.col("z_score")).alias("p_value"),
+        (F.col("excess") + z_crit * F.col("std_error")).alias("upper_bound"),
+        F.coalesce(F.col("z_score") < -z_crit, F.lit(False)).alias("non_inferior"),
+    )
+
+
 def guardrail_delta(enriched: DataFrame, tolerance: float = 1.05) -> DataFrame:
     """The guardrail on its own: severe rates per arm, their difference, the limit, pass or fail."""
     s = arm_sufficient_stats(enriched)
@@ -460,13 +481,15 @@ def power_curve(
     )
 
 
-def sequential_readout(enriched: DataFrame, date_column: str = "cohort_date", z_crit: float = 1.959963984540054) -> DataFrame:
+def sequential_readout(enriched: DataFrame, date_column: str = "cohort_date", z_final: float = 2.2414) -> DataFrame:
     """Cumulative readout per cohort month with an O'Brien-Fleming-type stopping boundary.
 
     Looking after every month inflates the false-positive rate of a fixed
     1.96 cut.  With information fraction t = units so far / all units, the
-    boundary z_crit / sqrt(t) is strict early and reaches z_crit at the end;
-    ``crosses_boundary`` marks the months where |z| exceeds it.
+    boundary z_final / sqrt(t) is strict early and reaches z_final at the end;
+    ``crosses_boundary`` marks the months where |z| exceeds it.  By the reflection
+    principle the default, the normal quantile at 1 - 0.05 / 4, keeps the
+    false-positive rate of any number of looks at 5 % or less.
     """
     month = parse_month(date_column)
     monthly = arm_sufficient_stats(enriched.where(month.isNotNull()).withColumn("cohort_month", month), ["cohort_month"])
@@ -481,7 +504,7 @@ def sequential_readout(enriched: DataFrame, date_column: str = "cohort_date", z_
         z.alias("z"),
         (units / F.max(units).over(total)).alias("information_fraction"),
     )
-    boundary = safe_divide(F.lit(z_crit), F.sqrt(F.col("information_fraction")))
+    boundary = safe_divide(F.lit(z_final), F.sqrt(F.col("information_fraction")))
     return out.withColumn("boundary", boundary).withColumn(
         "crosses_boundary", F.coalesce(F.abs(F.col("z")) > F.col("boundary"), F.lit(False))
     )

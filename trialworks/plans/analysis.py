@@ -139,3 +139,8 @@ def sequential_readout_by_cohort_month(spark: SparkSession, folder: str) -> Data
 def cuped_adjusted_payment_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Payment lift with its variance reduced by the credit score, a pre-treatment covariate."""
     return inference.cuped_lift(enriched_events(spark, folder))
+
+
+def guardrail_noninferiority_test(spark: SparkSession, folder: str) -> DataFrame:
+    """One-sided test that treatment's severe rate is no more than 5% worse than control's."""
+    return inference.guardrail_noninferiority(enriched_events(spark, folder))
