@@ -102,5 +102,5 @@ def read_token_files(parts: DataFrame, dtype: str = "<u2") -> DataFrame:
     documents before, ``ids_crc32`` is the checksum of the ids as little-endian unsigned
     32-bit integers.  The files are mapped into memory, never read as a whole.
     """
-    spread = parts.select("path", "base").repartition(F.col("path"))
+    spread = parts.select("path", "base").repartition(max(1, parts.count()), "path")
     return spread.mapInArrow(_read(dtype), "doc_id long, start long, n_tokens long, ids_crc32 long")

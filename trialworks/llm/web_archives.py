@@ -132,7 +132,8 @@ def record_starts(files: DataFrame, range_bytes: int) -> DataFrame:
     With each round twice as many records are known, so few rounds do for long files.
     """
     ranges = files.select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(range_bytes))).alias("begin"))
-    ranges = ranges.select("path", "begin", F.least(F.col("begin") + range_bytes, "bytes").alias("end")).repartition("path", "begin")
+    ranges = ranges.select("path", "begin", F.least(F.col("begin") + range_bytes, "bytes").alias("end"))
+    ranges = ranges.repartition(max(1, ranges.count()), "path", "begin")
     candidates = jumps = stored(ranges.mapInArrow(_candidates, "path string, at long, next long"), "record_candidates")
     reached = jumps.filter("at = 0").select("path", "at")
     known = reached.count()
@@ -178,4 +179,5 @@ def read_archives(files: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     ``record_type`` and ``refers_to`` (the page that a revisit repeats).
     """
     starts = record_starts(files, range_bytes).withColumn("range", F.floor(F.col("at") / range_bytes))
-    return starts.repartition("path", "range").select("path", "at").mapInArrow(_records, _RECORD)
+    ranges = files.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0]
+    return starts.repartition(int(ranges or 1), "path", "range").select("path", "at").mapInArrow(_records, _RECORD)
