@@ -74,6 +74,7 @@ def without_repeated_passages(documents: DataFrame, least_words: int = 30) -> Da
     found = stored(keyed.mapInArrow(_digests, "doc_id long, text_key long, place int, words int, digest binary").filter("words > 0"), "text_units")
     at = F.struct("doc_id", "text_key", "place")
     firsts = found.groupBy("digest").agg(F.count("*").alias("copies"), F.min(at).alias("first")).filter("copies > 1").select("digest", "first")
+    firsts = stored(firsts, "first_occurrences")  # the join then deals out its rows anew and can split a very common unit
     later = found.join(firsts, "digest").filter(at != F.col("first")).select("doc_id", "text_key", "place", "words").distinct()
     document = Window.partitionBy("doc_id", "text_key").orderBy("place")
     runs = later.withColumn("run", F.col("place") - F.row_number().over(document)).groupBy("doc_id", "text_key", "run")
