@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from trialworks.plans import analysis, corrections, experiment, incremental, loans, quality, sampling
+from trialworks.plans import analysis, corrections, experiment, incremental, loans, quality, reporting, sampling
 
-MODULES = (experiment, analysis, quality, loans, corrections, sampling, incremental)
+MODULES = (experiment, analysis, quality, loans, corrections, sampling, incremental, reporting)
 
 
 def available_jobs() -> dict:

@@ -172,6 +172,26 @@ def chi_square_1df_p(chi_square: ColumnOrName) -> Column:
     return two_sided_p(F.sqrt(col(chi_square)))
 
 
+def chi_square_p(chi_square: ColumnOrName, df: ColumnOrName) -> Column:
+    """Upper tail of the chi-square distribution with ``df`` degrees of freedom (1 or more).
+
+    It starts from the tail for one or two degrees; every two more add one term.
+    """
+    half, df = col(chi_square) / F.lit(2.0), col(df)
+    odd = df % 2 == 1
+    start = F.struct(
+        F.when(odd, chi_square_1df_p(chi_square)).otherwise(F.exp(-half)).alias("p"),
+        (F.exp(-half) * F.when(odd, F.sqrt(half) * F.lit(2.0 / math.sqrt(math.pi))).otherwise(half)).alias("term"),
+        F.when(odd, F.lit(0.5)).otherwise(F.lit(1.0)).alias("a"),
+    )
+
+    def step(acc: Column, _: Column) -> Column:
+        a = acc["a"] + F.lit(1.0)
+        return F.struct((acc["p"] + acc["term"]).alias("p"), (acc["term"] * half / a).alias("term"), a.alias("a"))
+
+    return F.aggregate(F.array_repeat(F.lit(0), F.floor((df - 1) / 2).cast("int")), start, step)["p"]
+
+
 # Power analysis ------------------------------------------------------------
 
 Z_ALPHA_TWO_SIDED_5PCT = 1.959963984540054

@@ -97,6 +97,20 @@ def dedupe_events(raw: DataFrame, chronological: bool = True) -> DataFrame:
     return latest_per_key(raw, "borrower_id", latest_order(chronological=chronological))
 
 
+def version_history(raw: DataFrame) -> DataFrame:
+    """Dated versions of each borrower: one row per borrower and month, valid until the next one.
+
+    ``valid_to`` is exclusive and NULL for the current version.  Rows without a borrower or a
+    readable month are left out.  Several rows of a month are settled as staging does.
+    """
+    dated = raw.where(F.col("borrower_id").isNotNull()).withColumn("valid_from", parse_month("cohort_date"))
+    versions = latest_per_key(dated.where(F.col("valid_from").isNotNull()), ["borrower_id", "valid_from"], latest_order())
+    following = F.lead("valid_from").over(Window.partitionBy("borrower_id").orderBy("valid_from"))
+    return versions.withColumn("valid_to", following).select(
+        *RAW_EVENT_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
 def valid_event(
     balance: str = "loan_balance", score: str = "credit_score", key: str = "borrower_id", label: str = "experiment_group"
 ) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trialworks.functions.columns import (
     chi_square_1df_p,
+    chi_square_p,
     minimum_detectable_effect,
     normal_cdf,
     parse_month,
@@ -66,6 +67,30 @@ def holm_adjusted_significance(enriched: DataFrame, segment: str = "fico_tier",
     return out.withColumn("significant_adjusted", F.coalesce(F.col("adjusted_p") < alpha, F.lit(False)))
 
 
+def lift_consistency(enriched: DataFrame, segment: str = "fico_tier", alpha: float = 0.05) -> DataFrame:
+    """Is the payment lift the same in every segment?  Cochran's Q test, and the lifts combined.
+
+    Each segment's lift is weighted by the inverse of its variance.  Segments in which an arm
+    has no outcomes, or in which outcomes don't vary, don't count.  Always one row; Q and its
+    p-value need two segments.
+    """
+    rate = [safe_divide(F.col(f"x_{i}").cast("double"), F.col(f"k_{i}")) for i in (0, 1)]
+    variance = sum(safe_divide(rate[i] * (F.lit(1.0) - rate[i]), F.col(f"k_{i}")) for i in (0, 1))
+    lifts = arm_sufficient_stats(enriched, [segment]).select((rate[1] - rate[0]).alias("lift"), variance.alias("variance"))
+    totals = lifts.where("variance > 0").agg(
+        F.count(F.lit(1)).alias("tiers"),
+        F.min("lift").alias("min_lift"),
+        F.max("lift").alias("max_lift"),
+        safe_divide(F.sum(F.col("lift") / F.col("variance")), F.sum(F.lit(1.0) / F.col("variance"))).alias("combined_lift"),
+        safe_divide(F.lit(1.0), F.sqrt(F.sum(F.lit(1.0) / F.col("variance")))).alias("combined_se"),
+        F.sort_array(F.collect_list(F.struct("lift", "variance"))).alias("lifts"),  # one entry for each segment
+    )
+    distance = F.aggregate("lifts", F.lit(0.0), lambda q, s: q + F.pow(s["lift"] - F.col("combined_lift"), 2) / s["variance"])
+    tested = totals.withColumn("q_statistic", F.when(F.col("tiers") > 1, distance))
+    tested = tested.withColumn("p_value", F.when(F.col("tiers") > 1, chi_square_p("q_statistic", F.col("tiers") - 1)))
+    return tested.drop("lifts").withColumn("consistent", F.col("p_value") >= alpha)
+
+
 def guardrail_noninferiority(enriched: DataFrame, tolerance: float = 1.05, z_crit: float = 1.6448536269514722) -> DataFrame:
     """One-sided test that treatment's severe rate is at most ``tolerance`` times control's.
 
@@ -388,7 +413,7 @@ def exact_percentiles(
     counted = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(F.count(F.lit(1)).alias("_c"))
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = counted.groupBy(by).agg(F.percentile_approx(F.col(value), cuts, 10 * buckets).alias("_bounds"))
-    ranged = counted.join(bounds, by).withColumn(
+    ranged = counted.join(F.broadcast(bounds), by).withColumn(
         "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))
     ).drop("_bounds")
     per_range = ranged.groupBy(by, "_range").agg(F.sum("_c").alias("_in_range"))

@@ -158,6 +158,61 @@ def delivery_by_arm(cohort: DataFrame, exposure: DataFrame, arm: str = "experime
     )
 
 
+def clean_text(column: str) -> Column:
+    """Lower-cased, with spaces trimmed at both ends."""
+    return F.trim(F.lower(F.col(column)), F.lit(" "))
+
+
+def loan_history(latest: DataFrame, until: str = WINDOW_END) -> DataFrame:
+    """Per loan, from its events before ``until``: days past due, last payment, contacts, and whether it paid in the window."""
+    newest = F.struct("event_time", "event_id")
+    payment = (F.col("event_type") == "payment") & (F.col("amount") > 0)
+    contact = F.col("event_type") == "contact"
+    overdue = (F.col("event_type") == "dpd_update") & F.col("days_past_due").isNotNull()
+    return latest.where(F.col("event_time") < ts(until)).groupBy("loan_id").agg(
+        F.max_by("days_past_due", F.when(overdue, newest)).alias("days_past_due"),
+        F.max(F.when(payment, F.col("event_time"))).alias("last_payment_at"),
+        F.count_if(contact).alias("contacts"),
+        F.max(F.when(contact, F.col("event_time"))).alias("last_contact_at"),
+        F.max_by(clean_text("channel"), F.when(contact, newest)).alias("last_channel"),
+        (F.count_if(payment & in_window()) > 0).alias("paid_in_window"),
+    )
+
+
+def payment_attribution(latest: DataFrame) -> DataFrame:
+    """Payments credited to the channel of the loan's last contact before them (NULL: none).
+
+    As in the roll rates, one loan's long history is split: the last contact is looked for
+    within the payment's day first, and otherwise taken from the loan's earlier days, of
+    which only the last contact of each is kept.
+    """
+    contact = (F.col("event_type") == "contact") & F.col("channel").isNotNull()
+    payment = (F.col("event_type") == "payment") & (F.col("amount") > 0)
+    events = latest.where(contact | payment).select(
+        "loan_id",
+        F.to_date("event_time").alias("_day"),
+        "event_time",
+        "event_id",
+        "amount",
+        F.when(contact, F.struct(F.col("event_time").alias("at"), clean_text("channel").alias("channel"))).alias("_contact"),
+    )
+    is_contact = F.col("_contact").isNotNull()
+    # At the same instant payments sort first, so that only earlier contacts count.
+    day = Window.partitionBy("loan_id", "_day").orderBy("event_time", is_contact, "event_id")
+    payments = events.withColumn("_same_day", F.last("_contact", ignorenulls=True).over(day)).where(~is_contact)
+    last_of_day = events.groupBy("loan_id", "_day").agg(F.max_by("_contact", F.when(is_contact, F.struct("event_time", "event_id"))).alias("_last"))
+    days_before = Window.partitionBy("loan_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = last_of_day.select("loan_id", "_day", F.last("_last", ignorenulls=True).over(days_before).alias("_earlier"))
+    credited = payments.join(earlier, ["loan_id", "_day"], "left").withColumn("_contact", F.coalesce("_same_day", "_earlier"))
+    waited = F.timestamp_diff("MICROSECOND", F.col("_contact.at"), F.col("event_time"))
+    return credited.groupBy(F.col("_contact.channel").alias("channel")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.countDistinct("loan_id").alias("loans"),
+        F.sum("amount").alias("amount_total"),
+        (F.avg(waited) / F.lit(86_400e6)).alias("avg_days"),
+    )
+
+
 # Arrival-lateness bands: (label, lower bound in seconds, upper bound in seconds), upper excluded.
 LATENESS_BANDS = (
     ("negative", None, 0),

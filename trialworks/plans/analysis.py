@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from trialworks.functions.columns import fico_tier
 from trialworks.operators import inference
 from trialworks.operators.models import payment_propensity, two_model_uplift
+from trialworks.operators.outreach import lift_by_channel
 from trialworks.operators.readout import ab_results, arm_statistics as arm_statistics_of
 from trialworks.operators.resample import bootstrap_mean_difference
 from trialworks.plans.experiment import enriched_events, raw_events, staged_events
+from trialworks.sources.tables import read_table
 
 
 def arm_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +30,18 @@ def multi_segment_readout(spark: SparkSession, folder: str) -> DataFrame:
     return inference.multi_segment_readout(enriched_events(spark, folder))
 
 
+def lift_consistency_across_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests that the payment lift is the same in every credit tier, and combines the tiers' lifts."""
+    return inference.lift_consistency(enriched_events(spark, folder))
+
+
+def lift_by_outreach_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment lift among the borrowers that each contact channel reached (a description, not an effect)."""
+    columns = ["n_ctrl", "n_trt", "conv_ctrl", "conv_trt", "payment_rate_control", "payment_rate_treatment", "absolute_lift", "z_score"]
+    lifts = lift_by_channel(enriched_events(spark, folder), read_table(spark, folder, "outreach_contacts"))
+    return lifts.select("channel", *columns, "statistically_significant", "ci_lower", "ci_upper")
+
+
 def readout_p_values(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sided p-value of the pooled z-test, overall and per credit tier."""
     return inference.readout_p_values(enriched_events(spark, folder))

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialworks.operators.clean import dedupe_events, stage_events
+from trialworks.operators.clean import dedupe_events, stage_events, version_history
 from trialworks.operators.features import enrich_events
 from trialworks.operators.quality import assert_no_failures, data_test_failures
 from trialworks.operators.readout import ab_results, segment_stats
 from trialworks.sources.storage import publish_view, storage_root, write_table
 from trialworks.sources.tables import read_table
 
-STAGED_VIEW = "stg_experiment_events"
-ENRICHED_VIEW = "int_experiment_metrics"
-RESULTS_TABLE = "fct_ab_test_results"
+STAGED = "staged_borrowers"
+ENRICHED = "borrower_metrics"
+READOUT = "experiment_readout"
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +91,20 @@ def fico_segment_breakdown(enriched: DataFrame) -> DataFrame:
     return segment_stats(enriched, ["fico_tier"])
 
 
+# Stored layers -----------------------------------------------------------------
+
+
+def store_staged(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Stage ``raw``, store it in full and publish it; later steps read the stored rows."""
+    return publish_view(write_table(spark, stage_events(raw), root, "staging", STAGED), STAGED)
+
+
+def store_readout(spark: SparkSession, staged: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Store and publish the enriched layer and the readout built from it; returns both as stored."""
+    enriched = publish_view(write_table(spark, enrich_events(staged), root, "intermediate", ENRICHED), ENRICHED)
+    return enriched, publish_view(write_table(spark, ab_results(enriched).coalesce(1), root, "marts", READOUT), READOUT)
+
+
 # Jobs ------------------------------------------------------------------------
 
 
@@ -98,11 +112,10 @@ def stage_experiment_events(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicate and clean the raw experiment table, publish it and test it.
 
     The latest row per borrower is kept first, then validated (key, balance,
-    score, arm label).  The staged layer is published as a view and its three
-    data tests (unique and not-null key, accepted arm values) must pass.
+    score, arm label).  The staged layer is stored and published as a view, and
+    its three data tests (unique and not-null key, accepted arm values) must pass.
     """
-    staged = staged_events(spark, folder)
-    publish_view(staged, STAGED_VIEW)
+    staged = store_staged(spark, raw_events(spark, folder), storage_root(spark))
     assert_no_failures(data_test_failures(staged), "staging data tests")
     return staged
 
@@ -110,14 +123,14 @@ def stage_experiment_events(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_experiment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Staged borrowers with credit tier, balance tier, effective recovery and risk flag."""
     enriched = enriched_events(spark, folder)
-    publish_view(enriched, ENRICHED_VIEW)
+    publish_view(enriched, ENRICHED)
     return enriched
 
 
 def build_ab_test_results(spark: SparkSession, folder: str) -> DataFrame:
     """The one-row readout; stored in full as the results table under the shared root."""
     results = ab_results(enriched_events(spark, folder))
-    return write_table(spark, results.coalesce(1), storage_root(spark), "marts", RESULTS_TABLE)
+    return write_table(spark, results.coalesce(1), storage_root(spark), "marts", READOUT)
 
 
 def run_staging_data_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +139,7 @@ def run_staging_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     Staging enforces all three rules itself, so any offending row is a staging
     defect: the run fails with a sample of the offending values.
     """
-    failures = data_test_failures(staged_events(spark, folder))
+    failures = data_test_failures(store_staged(spark, raw_events(spark, folder), storage_root(spark)))
     assert_no_failures(failures, "staging data tests")
     return failures
 
@@ -160,11 +173,10 @@ def refresh_models(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     layer after the build, and a failure fails the run.  Returns the stored
     readout row.
     """
-    staged = publish_view(write_table(spark, stage_events(raw), root, "staging", STAGED_VIEW), STAGED_VIEW)
-    enriched = publish_view(write_table(spark, enrich_events(staged), root, "intermediate", ENRICHED_VIEW), ENRICHED_VIEW)
-    results = write_table(spark, ab_results(enriched).coalesce(1), root, "marts", RESULTS_TABLE)
+    staged = store_staged(spark, raw, root)
+    _, results = store_readout(spark, staged, root)
     assert_no_failures(data_test_failures(staged), "staging data tests")
-    return publish_view(results, RESULTS_TABLE)
+    return results
 
 
 def refresh_experiment_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,3 +187,8 @@ def refresh_experiment_models(spark: SparkSession, folder: str) -> DataFrame:
 def latest_row_per_borrower_text_order(spark: SparkSession, folder: str) -> DataFrame:
     """One raw row per borrower, latest by cohort date compared as plain text, unvalidated."""
     return dedupe_events(raw_events(spark, folder), chronological=False)
+
+
+def borrower_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borrower's rows across loads as dated versions, to look up any earlier state; stored."""
+    return write_table(spark, version_history(raw_events(spark, folder)), storage_root(spark), "history", "borrower_versions")

@@ -211,3 +211,19 @@ def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How late servicing events arrive, per lateness band."""
     return servicing.lateness_audit(servicing_events(spark, folder))
 
+
+def payment_attribution_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, amounts and waiting times by the channel of the last contact before each payment."""
+    return servicing.payment_attribution(latest_servicing(spark, folder))
+
+
+def next_wave_contact_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Late loans still unpaid when the window closed, with their latest delinquency, payment and contacts; stored."""
+    loans = population_with_buckets(spark, folder).select(
+        F.col("id").alias("loan_id"), "loan_status", parse_number("loan_amnt").alias("loan_balance"), "fico_bucket"
+    )
+    history = servicing.loan_history(latest_servicing(spark, folder))
+    unpaid = loans.join(history, "loan_id", "left").where(~F.coalesce("paid_in_window", F.lit(False)))
+    columns = ["days_past_due", "last_payment_at", "contacts", "last_contact_at", "last_channel"]
+    contacts = unpaid.fillna(0, ["contacts"]).select(*loans.columns, *columns)
+    return write_table(spark, contacts, storage_root(spark), "outreach", "next_wave_contacts")

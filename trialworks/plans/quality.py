@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.operators import quality
 from trialworks.operators.clean import dedupe_events, filter_population, valid_event
-from trialworks.operators.tape import late_population
+from trialworks.operators.data_tests import DataTest, run_data_tests
+from trialworks.operators.tape import distinct_with_copies
 from trialworks.plans.experiment import raw_events
 from trialworks.plans.loans import loan_tape
+from trialworks.schemas import ARMS
 from trialworks.sources.storage import storage_root, write_table
+from trialworks.sources.tables import read_table
+
+#: What the input tables should satisfy.
+INPUT_TESTS = (
+    DataTest("experiment_events", "borrower_id", "unique"),
+    DataTest("experiment_events", "borrower_id", "not_null"),
+    DataTest("experiment_events", "experiment_group", "accepted_values", accepted=ARMS),
+    DataTest("loan_tape", "id", "unique"),
+    DataTest("loan_tape", "id", "not_null"),
+    DataTest("loan_tape", "addr_state", "not_null"),
+    DataTest("servicing_events", "event_type", "accepted_values", accepted=("payment", "dpd_update", "contact")),
+    DataTest("servicing_events", "loan_id", "relationships", parent=("loan_tape", "id")),
+    DataTest("event_corrections", "borrower_id", "relationships", parent=("experiment_events", "borrower_id")),
+)
 
 
 def raw_data_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,46 +56,36 @@ def quarantine_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
 def row_funnel(tape: DataFrame, raw: DataFrame) -> DataFrame:
     """Row counts per stage from the loan file to the staged borrowers.
 
-    Three aggregates (loan file, raw rows, deduplicated groups) each reduce
-    to one row; their counts are laid out as one row per stage.
+    Each table is read once for its contents; the counts of all rows come from
+    the files' footers.  Late rows are grouped once, which counts them with and
+    without copies.
     """
-    late = filter_population(tape)
-    tape_counts = tape.agg(F.count(F.lit(1)).alias("tape_rows")).select(
-        F.inline(F.array(F.struct(F.lit("tape_rows").alias("stage"), F.lit(1).alias("step"), F.col("tape_rows").alias("n"))))
-    )
-    late_counts = late.agg(F.count(F.lit(1)).alias("n")).select(
-        F.inline(F.array(F.struct(F.lit("late_rows").alias("stage"), F.lit(2).alias("step"), F.col("n").alias("n"))))
-    )
-    distinct_late = late_population(tape).agg(F.count(F.lit(1)).alias("n")).select(
-        F.inline(F.array(F.struct(F.lit("late_loans").alias("stage"), F.lit(3).alias("step"), F.col("n").alias("n"))))
-    )
-    raw_counts = raw.agg(F.count(F.lit(1)).alias("n")).select(
-        F.inline(F.array(F.struct(F.lit("raw_rows").alias("stage"), F.lit(4).alias("step"), F.col("n").alias("n"))))
-    )
-    kept = dedupe_events(raw)
+    rows = F.count(F.lit(1))
+    late = distinct_with_copies(filter_population(tape))
     complete = F.col("borrower_id").isNotNull() & F.col("loan_balance").isNotNull() & F.col("credit_score").isNotNull()
-    group_counts = kept.agg(
-        F.count(F.lit(1)).alias("groups"),
-        F.count_if(complete).alias("complete"),
-        F.count_if(F.coalesce(valid_event(), F.lit(False))).alias("staged"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("borrower_groups").alias("stage"), F.lit(5).alias("step"), F.col("groups").alias("n")),
-                F.struct(F.lit("complete_rows").alias("stage"), F.lit(6).alias("step"), F.col("complete").alias("n")),
-                F.struct(F.lit("staged").alias("stage"), F.lit(7).alias("step"), F.col("staged").alias("n")),
-            )
-        )
-    )
-    return (
-        tape_counts.unionByName(late_counts)
-        .unionByName(distinct_late)
-        .unionByName(raw_counts)
-        .unionByName(group_counts)
-        .select("stage", F.col("step").cast("int").alias("step"), F.col("n").cast("long").alias("n"))
-    )
+    counts = [
+        tape.agg(rows.alias("tape_rows")),
+        late.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("late_rows"), rows.alias("late_loans")),
+        raw.agg(rows.alias("raw_rows")),
+        dedupe_events(raw).agg(
+            rows.alias("borrower_groups"),
+            F.count_if(complete).alias("complete_rows"),
+            F.count_if(F.coalesce(valid_event(), F.lit(False))).alias("staged"),
+        ),
+    ]
+    steps = [name for table in counts for name in table.columns]
+    stages = [
+        table.select(F.inline(F.array(*[F.struct(F.lit(c).alias("stage"), F.lit(steps.index(c) + 1).alias("step"), F.col(c).alias("n")) for c in table.columns])))
+        for table in counts
+    ]
+    return reduce(DataFrame.unionByName, stages)
 
 
 def cohort_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts per stage from the loan file to the staged borrowers."""
     return row_funnel(loan_tape(spark, folder), raw_events(spark, folder))
+
+
+def run_declared_data_tests(spark: SparkSession, folder: str, tests: Sequence[DataTest] = INPUT_TESTS) -> DataFrame:
+    """Every declared test of the input tables with its failing rows and values, passed or not."""
+    return run_data_tests(spark, tests, lambda table: read_table(spark, folder, table))
