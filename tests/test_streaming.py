@@ -106,3 +106,20 @@ def test_running_readout_updates_from_deltas_across_restarts(spark, tables):
     assert result.columns == whole.columns and result.collect() == whole.collect()
     per_batch = VersionedTable(spark, f"{root}/state/readout_stats").committed_versions()
     assert per_batch == [0, 1, 2, 3]
+
+
+def test_views_and_readouts_follow_a_running_stream(spark, tables):
+    path = f"{tables}/odd"
+    raw = spark.read.parquet(f"{path}/experiment_events.parquet")
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(raw, f"{root}/landing", F.lit(0), [0])
+    query = jobs.stream_stage_events(spark, f"{root}/landing", f"{root}/staged", until_caught_up=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert_same_rows(spark.table(jobs.STAGED_VIEW), duck_result(path, reference_sql("staged_experiment_events")))
+    finally:
+        query.stop()
+    readout = jobs.stream_running_readout(spark, f"{root}/landing", f"{root}/state")
+    stored = VersionedTable(spark, f"{root}/state/readout").read()
+    assert stored.collect() == readout.collect() == experiment.build_ab_test_results(spark, path).collect()

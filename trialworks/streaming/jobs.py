@@ -12,6 +12,10 @@ stop neither loses nor doubles rows.
 The reductions are associative and ignore arrival order (latest row per key
 under a total order, or a max by ingest time), so the table equals the batch
 job over everything received, however the stream is cut into micro-batches.
+
+Every job takes ``files_per_batch`` and ``until_caught_up``.  With ``until_caught_up`` it
+processes what has arrived, stops and returns the table; otherwise it returns the running
+query, which the caller manages, and readers follow the published views and stored parts.
 """
 
 from __future__ import annotations
@@ -22,16 +26,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from trialworks.operators.clean import conform_staged, dedupe_events, valid_event
 from trialworks.operators.features import enrich_events
 from trialworks.operators.readout import STAT_FIELDS, arm_sufficient_stats, readout_columns
 from trialworks.operators.servicing import WINDOW_END, lateness_micros, normalise_event_type, outcome_flags
 from trialworks.schemas import RAW_EVENT_SCHEMA, SERVICING_EVENT_SCHEMA
+from trialworks.sources.storage import publish_view
 from trialworks.sources.versioned import VersionedTable
 
 Fold = Callable[[DataFrame, int], None]
 
+# Views that are pointed at the current table, one row per key, after each micro-batch.
+STAGED_VIEW = "streamed_staged_borrowers"
+EVENTS_VIEW = "streamed_servicing_events"
+
 LATE_ROWS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -89,7 +99,7 @@ def staged_from_latest(latest: DataFrame) -> DataFrame:
     return conform_staged(latest.where(valid_event()))
 
 
-def stream_stage_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
+def stream_stage_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Keep the staged experiment table current while raw rows land in ``landing``.
 
     Each micro-batch commits its latest row per borrower; the staged table is
@@ -98,8 +108,14 @@ def stream_stage_events(spark: SparkSession, landing: str, root: str, until_caug
     row removes a borrower.
     """
     log = VersionedTable(spark, f"{root}/latest_rows")
-    run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA), fold_latest_rows(log), f"{root}/_checkpoint", until_caught_up)
-    return staged_from_latest(latest_rows(log))
+    merge = fold_latest_rows(log)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        publish_view(staged_from_latest(latest_rows(log)), STAGED_VIEW)
+
+    query = run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
+    return staged_from_latest(latest_rows(log)) if until_caught_up else query
 
 
 def touched_winners(log: VersionedTable, batch_winners: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
@@ -131,18 +147,19 @@ def readout_stats(latest: DataFrame) -> DataFrame:
     return arm_sufficient_stats(enrich_events(staged_from_latest(latest)))
 
 
-def stream_running_readout(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
+def stream_running_readout(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Keep the experiment readout current as raw experiment rows stream in.
 
     The readout is arithmetic on additive per-arm statistics, so each
     micro-batch only updates them: the statistics of the touched borrowers'
     new latest rows are added and those of their previous latest rows are
     taken away (a borrower's newer row replaces the older one, so counts can
-    fall).  The statistics after every micro-batch are committed, and the
-    readout of the last ones equals the batch readout over all rows received.
+    fall).  After every micro-batch the readout row is committed to ``readout``
+    and then the statistics; it equals the batch readout over all rows received.
     """
     log = VersionedTable(spark, f"{root}/latest_rows")
     stats = VersionedTable(spark, f"{root}/readout_stats")
+    readouts = VersionedTable(spark, f"{root}/readout")
     fields = STATS_SCHEMA.names
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -159,15 +176,18 @@ def stream_running_readout(spark: SparkSession, landing: str, root: str, until_c
         latest = stats.latest_version()
         before = stats.read(latest).first().asDict() if latest is not None else {c: 0 for c in fields}
         row = tuple(before[c] + added[c] - removed[c] for c in fields)
-        stats.commit(spark.createDataFrame([row], STATS_SCHEMA), batch_id)
+        current = spark.createDataFrame([row], STATS_SCHEMA)
+        readouts.commit(current.select(*readout_columns()), batch_id)
+        stats.commit(current, batch_id)
         if COMPACT_EVERY and (batch_id + 1) % COMPACT_EVERY == 0:
             log.compact(dedupe_events, RAW_EVENT_SCHEMA)
 
-    run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    current = stats.read()
-    if current is None:
-        current = readout_stats(spark.createDataFrame([], RAW_EVENT_SCHEMA))
-    return current.select(*readout_columns())
+    query = run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
+    if not until_caught_up:
+        return query
+    if readouts.latest_version() is None:
+        return readout_stats(spark.createDataFrame([], RAW_EVENT_SCHEMA)).select(*readout_columns())
+    return readouts.read()
 
 
 # Servicing events -------------------------------------------------------------------------
@@ -202,7 +222,7 @@ def latest_events(log: VersionedTable) -> DataFrame:
     return latest_by_ingest(log.read_all(SERVICING_EVENT_SCHEMA))
 
 
-def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
+def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Land servicing events into a table keyed by event id, exactly once.
 
     A row replaces the stored row of its event id only if it arrived later;
@@ -210,10 +230,14 @@ def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str,
     dropped for lateness.
     """
     events = VersionedTable(spark, f"{root}/events")
-    run_stream(
-        file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold_event_versions(events), f"{root}/_checkpoint", until_caught_up
-    )
-    return latest_events(events)
+    merge = fold_event_versions(events)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        publish_view(latest_events(events), EVENTS_VIEW)
+
+    query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
+    return latest_events(events) if until_caught_up else query
 
 
 def on_time(max_lateness_days: int = 7) -> Callable[[DataFrame], DataFrame]:
@@ -227,8 +251,8 @@ def on_time(max_lateness_days: int = 7) -> Callable[[DataFrame], DataFrame]:
 
 
 def stream_outcome_flags(
-    spark: SparkSession, landing: str, root: str, max_lateness_days: int = 7, until_caught_up: bool = True
-) -> DataFrame:
+    spark: SparkSession, landing: str, root: str, max_lateness_days: int = 7, until_caught_up: bool = True, files_per_batch: int = 1
+) -> DataFrame | StreamingQuery:
     """Per-loan outcome flags from the servicing stream, ignoring rows that arrive too late.
 
     Each micro-batch records, in the side table ``late_rows``, how many of its
@@ -266,8 +290,8 @@ def stream_outcome_flags(
         if final.latest_version() is None and clock and max(clock) >= window_closes:
             final.commit(outcome_flags(normalise_event_type(latest_events(events))), batch_id)
 
-    run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    return outcome_flags(normalise_event_type(latest_events(events)))
+    query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
+    return outcome_flags(normalise_event_type(latest_events(events))) if until_caught_up else query
 
 
 def payment_on_time() -> Callable[[DataFrame], DataFrame]:
@@ -290,7 +314,7 @@ def daily_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True) -> DataFrame:
+def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Daily payment counts, amounts and paying loans from the servicing stream.
 
     Payments count only if they arrive before their day's end plus 3 days, and
@@ -319,5 +343,5 @@ def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, un
                 days = days.where(deadline > F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz"))
             closed.commit(days, batch_id)
 
-    run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA), fold, f"{root}/_checkpoint", until_caught_up)
-    return daily_totals(latest_events(payments))
+    query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
+    return daily_totals(latest_events(payments)) if until_caught_up else query
