@@ -166,6 +166,32 @@ def test_repeated_passages_go_and_clean_text_stays(documents):
     assert all(found[4 + k].text == text for k, text in enumerate(clean))
 
 
+def cut_by_hand(texts: list[str], least: int) -> list[str]:
+    """Each word goes if it is in a window of ``least`` words whose first occurrence lies apart from it."""
+    first, kept = {}, []
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        gone = set()
+        for k in range(len(words) - least + 1):
+            of, at = first.setdefault(tuple(words[k : k + least]), (i, k))
+            if of != i or k >= at + least:
+                gone.update(range(k, k + least))
+        kept.append(" ".join(w for k, w in enumerate(text.split()) if k not in gone))
+    return kept
+
+
+def test_only_words_repeated_in_one_piece_go(documents):
+    rng = random.Random(12)
+    names = [" ".join(prose(rng, 2)).title() for _ in range(40)]
+    lists = [" ".join(rng.sample(names, 40)) for _ in range(6)]  # the same names in another order are new text
+    base = prose(rng, 300)
+    copies = [" ".join([*prose(rng, rng.randint(0, 40)), *base[a : a + n], *prose(rng, 20)]) for a, n in ((0, 300), (50, 29), (50, 30), (51, 31), (120, 100), (90, 64), (200, 100))]
+    texts = [*lists, *copies, copies[0].upper(), "Word " * 200, "a b c " * 50, "word " * 90, " ".join([*base[:60], "x", *base[:60]])]
+    found = {r.doc_id: r.text for r in without_repeated_passages(documents(texts)).collect()}
+    assert [found[i] for i in range(6)] == lists
+    assert [" ".join(found[i].split()) for i in range(len(texts))] == cut_by_hand(texts, 30)
+
+
 def test_importance_finds_held_out_good_text(spark, documents):
     rng = random.Random(11)
     good, bad = ([" ".join(prose(rng, 80)) for _ in range(300)], [" ".join(prose(rng, 80)).upper() + "!!" for _ in range(60)])

@@ -1,58 +1,161 @@
-"""Removal of passages that repeat across documents, by hashing their paragraphs, lines and sentences.
+"""Removal of passages that repeat across documents, found word by word.
 
-A text is cut into units at line breaks, after sentence ends and before capitalised words.
-Copies of a passage are cut alike, also when they were pasted into the middle of a line.  The
-units' digests are grouped over the whole table.  The occurrence in the smallest doc_id, and
-there the first one, stays; runs of later occurrences go if they are long enough.
+A passage is any stretch of ``least_words`` words (a window) that stands in one piece in an
+earlier place.  Comparing all windows would make a row of every word, so it is done in two steps:
+
+1. The smallest hash of a few consecutive words in a window is its anchor.  Equal windows have
+   equal anchors, and neighbouring windows mostly share theirs; together they form a stretch.
+   Whole stretches are compared first, which settles the inside of long passages.
+2. Stretches that differ around an anchor they share are where passages begin or end.  Only
+   their windows are compared one by one.
+
+The occurrence in the smallest doc_id, and there the first one, stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
-import regex
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.llm.storage import stored
-from trialworks.llm.word_hashes import slices
-
-_CUT = regex.compile(r"(?<=[.!?…])\s+|\n\s*|\s+(?=\p{Lu})")
-
-_RUNS = "runs of repeated units"
-
-
-def units(text: str) -> list[tuple[int, int]]:
-    """Begin and end of the units of ``text``, which follow each other without a gap."""
-    ends = [m.end() for m in _CUT.finditer(text) if 0 < m.end() < len(text)]
-    return list(zip([0, *ends], [*ends, len(text)]))
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in slices(batches):
-        rows = []
-        for doc_id, text_key, text in zip(*(piece[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
-            for place, (begin, end) in enumerate(units(text)):
-                words = text[begin:end].lower().split()
-                rows.append((doc_id, text_key, place, len(words), xxhash.xxh3_128_digest(" ".join(words))))
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, kinds)], ["doc_id", "text_key", "place", "words", "digest"])
+from trialworks.llm.word_hashes import mix, slices
+
+_SPANS = "spans of repeated words"
+_BASE = 0x9E3779B97F4A7C15
+_FOUND = "doc_id long, text_key long, begin long, end long, anchor long, digest long"
+
+
+@cache
+def _letters() -> np.ndarray:
+    """For each code point its lower case, or 0 for white space."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    table[0] = 0x110000
+    for code in range(1, 0x20000):
+        low = chr(code).lower()
+        table[code] = 0 if low.isspace() else ord(low) if len(low) == 1 else code
+    return table
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
+
+
+class _Windows:
+    """All windows of some texts: ``text`` (its number), ``begin``, ``end`` (characters), ``anchor`` and ``stretch`` (its number)."""
+
+    def __init__(self, texts: list[str], least_words: int):
+        codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
+        lengths = np.array([len(t) for t in texts], np.int64)
+        origins = np.cumsum(lengths + 1) - lengths - 1
+        letters = _letters()[codes]
+        starts = letters > 0
+        starts[1:] &= letters[:-1] == 0
+        begins = np.flatnonzero(starts)
+        n = len(begins)
+        words = np.zeros(0, np.uint64)
+        if n:
+            letters, at = letters[begins[0] :], begins - begins[0]
+            place = np.arange(len(letters)) - np.repeat(at, np.diff(at, append=len(letters)))
+            words = mix(np.add.reduceat(letters * _powers(_BASE, int(place.max()))[place], at))
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_BASE, n)[:n])])
+        self._back = _powers(pow(_BASE, -1, 1 << 64), n)
+
+        text = np.searchsorted(origins, begins, "right") - 1
+        stops = np.searchsorted(begins, origins + lengths)[text]
+        first = np.flatnonzero(np.arange(n) + least_words <= stops)
+        last = first + least_words
+        self.text, self._first, self._last = text[first], first, last
+        self.begin = begins[first] - origins[self.text]
+        self.end = np.where(last < stops[first], np.append(begins, 0)[last] - origins[self.text], lengths[self.text])
+        few = max(1, least_words // 3)
+        if not len(first):
+            self.anchor, self.stretch = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            return
+        grams = self._hash(np.arange(n - few + 1), np.arange(few, n + 1))
+        at = first + np.lib.stride_tricks.sliding_window_view(grams, least_words - few + 1).argmin(axis=1)[first]
+        self.anchor, self.stretch = grams[at], np.cumsum(np.diff(at, prepend=at[0]) != 0)
+
+    def _hash(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the words from ``first`` up to ``last``."""
+        return mix((self._sums[last] - self._sums[first]) * self._back[first])
+
+    def rows(self, keys: list[pa.Array], low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+        """One row for the words from each window in ``low`` to the one in ``high``."""
+        digest = self._hash(self._first[low], self._last[high])
+        columns = [*(k.take(pa.array(self.text[low])) for k in keys), *map(pa.array, (self.begin[low], self.end[high], self.anchor[low].view(np.int64), digest.view(np.int64)))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "begin", "end", "anchor", "digest"])
+
+
+def _stretches(least_words: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            windows = _Windows(piece["text"].to_pylist(), least_words)
+            low = np.flatnonzero(np.diff(windows.stretch, prepend=-1))
+            yield windows.rows([piece["doc_id"], piece["text_key"]], low, np.append(low[1:], len(windows.stretch))[: len(low)] - 1)
+
+    return run
+
+
+def _single_windows(least_words: int) -> Callable:
+    """The windows of those stretches that begin at a character in ``open``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            windows = _Windows(piece["text"].to_pylist(), least_words)
+            low = np.flatnonzero(np.diff(windows.stretch, prepend=-1))
+            wanted = {(i, begin) for i, begins in enumerate(piece["open"].to_pylist()) for begin in begins}
+            asked = np.array([x in wanted for x in zip(windows.text[low].tolist(), windows.begin[low].tolist())], bool)
+            at = np.flatnonzero(asked[windows.stretch])
+            yield windows.rows([piece["doc_id"], piece["text_key"]], at, at)
+
+    return run
+
+
+def _compared(found: DataFrame, name: str) -> DataFrame:
+    """``found`` with ``again``: whether the same words stand in an earlier place that doesn't overlap this one."""
+    firsts = found.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "text_key", "begin")).alias("first"))
+    firsts = stored(firsts, f"first_{name}")  # the join then deals out its rows anew and can split a very common one
+    elsewhere = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_key") != F.col("first.text_key"))
+    again = elsewhere | (F.col("begin") >= F.col("first.begin") + F.col("end") - F.col("begin"))
+    return stored(found.join(firsts, ["anchor", "digest"]).select("doc_id", "text_key", "begin", "end", "anchor", again.alias("again")), f"compared_{name}")
+
+
+def _shared(found: DataFrame) -> DataFrame:
+    """The rows whose anchor others have too."""
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("rows")).filter("rows > 1").select("anchor"), "shared_anchors")
+    return found.join(anchors, "anchor", "left_semi")
+
+
+def _repeated_words(keyed: DataFrame, least_words: int) -> DataFrame:
+    """Spans of ``least_words`` words or more that stand in one piece in an earlier place; they may overlap."""
+    found = stored(keyed.mapInArrow(_stretches(least_words), _FOUND), "stretches")
+    stretches = _compared(stored(_shared(found), "shared_stretches"), "stretches")
+    ends = _shared(stretches.filter("not again")).groupBy("doc_id", "text_key").agg(F.collect_set("begin").alias("open"))
+    windows = stored(keyed.join(ends, ["doc_id", "text_key"]).mapInArrow(_single_windows(least_words), _FOUND), "windows")
+    return stretches.union(_compared(windows, "windows")).filter("again").select("doc_id", "text_key", "begin", "end")
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
         texts, removed = [], []
-        for text, runs in zip(batch["text"].to_pylist(), batch[_RUNS].to_pylist()):
-            at = units(text) if runs else []
-            spans = sorted((at[r["first"]][0], at[r["last"]][1]) for r in runs or [])
-            for begin, end in reversed(spans):
-                text = text[:begin] + text[end:]
+        for text, found in zip(batch["text"].to_pylist(), batch[_SPANS].to_pylist()):
+            spans: list[dict] = []
+            for begin, end in sorted((s["begin"], s["end"]) for s in found or []):
+                if spans and begin <= spans[-1]["end"]:
+                    spans[-1]["end"] = max(end, spans[-1]["end"])
+                else:
+                    spans.append({"start": begin, "end": end})
+            if spans:
+                text = "".join(text[a:b] for a, b in zip([0, *(s["end"] for s in spans)], [*(s["start"] for s in spans), len(text)]))
             texts.append(text)
-            removed.append([{"start": b, "end": e} for b, e in spans])
-        columns = {c: batch[c] for c in batch.schema.names if c != _RUNS} | {"text": pa.array(texts, pa.string()), "removed": pa.array(removed, span)}
+            removed.append(spans)
+        columns = {c: batch[c] for c in batch.schema.names if c != _SPANS} | {"text": pa.array(texts, pa.string()), "removed": pa.array(removed, kind)}
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
@@ -60,9 +163,9 @@ def without_repeated_passages(documents: DataFrame, least_words: int = 30) -> Da
     """``documents`` with repeated passages cut out of ``text``, and what was cut in ``removed``.
 
     ``removed`` lists the start and end of every removed passage in the original text, in
-    characters.  Units are compared in lower case with single spaces.  A passage is a run of
-    units that all occurred before; it goes if it has ``least_words`` words or more, so common
-    short lines stay.
+    characters.  Words are compared in lower case, whatever white space parts them.  A word
+    goes if it lies in a run of ``least_words`` words that stands in one piece in an earlier
+    place, so common short lines stay.
 
     Every row stays, also if nothing is left of its text.  Null and empty texts stay as they
     are, and so do rows without doc_id, which don't count as occurrences.  Rows that repeat
@@ -71,18 +174,10 @@ def without_repeated_passages(documents: DataFrame, least_words: int = 30) -> Da
     """
     documents = documents.drop("removed")
     keyed = documents.filter("doc_id is not null and text != ''").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    found = stored(keyed.mapInArrow(_digests, "doc_id long, text_key long, place int, words int, digest binary").filter("words > 0"), "text_units")
-    at = F.struct("doc_id", "text_key", "place")
-    firsts = found.groupBy("digest").agg(F.count("*").alias("copies"), F.min(at).alias("first")).filter("copies > 1").select("digest", "first")
-    firsts = stored(firsts, "first_occurrences")  # the join then deals out its rows anew and can split a very common unit
-    later = found.join(firsts, "digest").filter(at != F.col("first")).select("doc_id", "text_key", "place", "words").distinct()
-    document = Window.partitionBy("doc_id", "text_key").orderBy("place")
-    runs = later.withColumn("run", F.col("place") - F.row_number().over(document)).groupBy("doc_id", "text_key", "run")
-    runs = runs.agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("words").alias("words")).filter(F.col("words") >= least_words)
-    runs = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("runs")).toDF("of_doc_id", "of_text_key", _RUNS)
-
-    same = (documents["doc_id"] == runs["of_doc_id"]) & (F.xxhash64(documents["text"]) == runs["of_text_key"])
+    spans = _repeated_words(keyed, least_words).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias(_SPANS)).toDF("of_doc_id", "of_text_key", _SPANS)
+
+    same = (documents["doc_id"] == spans["of_doc_id"]) & (F.xxhash64(documents["text"]) == spans["of_text_key"])
     columns = documents.columns
-    joined = documents.join(runs, same, "left").select(*(documents[c] for c in columns), runs[_RUNS])
+    joined = documents.join(spans, same, "left").select(*(documents[c] for c in columns), spans[_SPANS])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return joined.mapInArrow(_cut_out, f"{schema}, removed array<struct<start: long, end: long>>")
