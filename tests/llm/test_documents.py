@@ -192,6 +192,16 @@ def test_only_words_repeated_in_one_piece_go(documents):
     assert [" ".join(found[i].split()) for i in range(len(texts))] == cut_by_hand(texts, 30)
 
 
+def test_repeated_lines_go_at_any_length_and_so_do_passages_without_spaces(documents):
+    rng = random.Random(13)
+    signs = lambda low, high, n: "".join(chr(rng.randint(low, high)) for _ in range(n))
+    han, thai = signs(0x4E00, 0x9FFF, 70), signs(0x0E01, 0x0E2E, 160)  # made up for this test, without meaning
+    ends = [signs(0x4E00, 0x9FFF, 50) for _ in range(4)]
+    texts = ["Short line.\nA b\n\nshort  LINE.\nC", "D\nShort line.\nE", f"{ends[0]}{han}{ends[1]}", f"{ends[2]}{han}{ends[3]}", f"F {thai}", f"G {thai}", f"H {han[:59]}", f"I {thai[:149]}"]
+    found = {r.doc_id: r.text for r in without_repeated_passages(documents(texts), lines=True).collect()}
+    assert [found[i] for i in range(8)] == ["Short line.\nA b\n\nC", "D\nE", texts[2], ends[2] + ends[3], texts[4], "G ", *texts[6:]]
+
+
 def test_importance_finds_held_out_good_text(spark, documents):
     rng = random.Random(11)
     good, bad = ([" ".join(prose(rng, 80)) for _ in range(300)], [" ".join(prose(rng, 80)).upper() + "!!" for _ in range(60)])

@@ -9,7 +9,11 @@ earlier place.  Comparing all windows would make a row of every word, so it is d
 2. Stretches that differ around an anchor they share are where passages begin or end.  Only
    their windows are compared one by one.
 
-The occurrence in the smallest doc_id, and there the first one, stays.
+The occurrence in the smallest doc_id, and there the first one, stays.  Whole lines, and so
+paragraphs, can be compared as well, at any length.
+
+Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer put no spaces between words.  There each
+character is compared as a word of its own and counts as the part of a word that it usually is.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ from trialworks.llm.word_hashes import mix, slices
 
 _SPANS = "spans of repeated words"
 _BASE = 0x9E3779B97F4A7C15
+#: Tenths of a word that a character counts in scripts without spaces, by code points (first, last).
+_WORD, _PARTS = 10, {(0x0E00, 0x109F): 2, (0x1780, 0x17FF): 2, (0x3001, 0x30FF): 5, (0x31F0, 0x31FF): 5, (0x3400, 0x4DBF): 5, (0x4E00, 0x9FFF): 5, (0xF900, 0xFAFF): 5, (0x20000, 0x323AF): 5}
 _FOUND = "doc_id long, text_key long, begin long, end long, anchor long, digest long"
 
 
@@ -41,6 +48,15 @@ def _letters() -> np.ndarray:
     return table
 
 
+@cache
+def _parts() -> np.ndarray:
+    """For each code point the tenths of a word that it counts, or 0 if spaces part its words."""
+    table = np.zeros(0x110000, np.uint8)
+    for (first, last), tenths in _PARTS.items():
+        table[first : last + 1] = tenths
+    return table
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]))
 
@@ -53,8 +69,9 @@ class _Windows:
         lengths = np.array([len(t) for t in texts], np.int64)
         origins = np.cumsum(lengths + 1) - lengths - 1
         letters = _letters()[codes]
+        parts = _parts()[codes]
         starts = letters > 0
-        starts[1:] &= letters[:-1] == 0
+        starts[1:] &= (letters[:-1] == 0) | (parts[1:] > 0) | (parts[:-1] > 0)
         begins = np.flatnonzero(starts)
         n = len(begins)
         words = np.zeros(0, np.uint64)
@@ -67,8 +84,10 @@ class _Windows:
 
         text = np.searchsorted(origins, begins, "right") - 1
         stops = np.searchsorted(begins, origins + lengths)[text]
-        first = np.flatnonzero(np.arange(n) + least_words <= stops)
-        last = first + least_words
+        counted = np.cumsum(np.append(0, np.where(parts[begins] > 0, parts[begins], _WORD).astype(np.int64)))
+        last = np.searchsorted(counted, counted[:-1] + _WORD * least_words)
+        first = np.flatnonzero(last <= stops)
+        last = last[first]
         self.text, self._first, self._last = text[first], first, last
         self.begin = begins[first] - origins[self.text]
         self.end = np.where(last < stops[first], np.append(begins, 0)[last] - origins[self.text], lengths[self.text])
@@ -116,6 +135,20 @@ def _single_windows(least_words: int) -> Callable:
     return run
 
 
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in slices(batches):
+        rows = []
+        for doc_id, text_key, text in zip(*(piece[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
+            begin = 0
+            for line in text.split("\n"):
+                end = min(begin + len(line) + 1, len(text))
+                if words := line.lower().split():
+                    digest = xxhash.xxh3_128_digest(" ".join(words))
+                    rows.append((doc_id, text_key, begin, end, *(int.from_bytes(half, "big", signed=True) for half in (digest[:8], digest[8:]))))
+                begin = end
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)], ["doc_id", "text_key", "begin", "end", "anchor", "digest"])
+
+
 def _compared(found: DataFrame, name: str) -> DataFrame:
     """``found`` with ``again``: whether the same words stand in an earlier place that doesn't overlap this one."""
     firsts = found.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "text_key", "begin")).alias("first"))
@@ -140,6 +173,11 @@ def _repeated_words(keyed: DataFrame, least_words: int) -> DataFrame:
     return stretches.union(_compared(windows, "windows")).filter("again").select("doc_id", "text_key", "begin", "end")
 
 
+def _repeated_lines(keyed: DataFrame) -> DataFrame:
+    found = stored(keyed.mapInArrow(_lines, _FOUND), "lines")
+    return _compared(stored(_shared(found), "shared_lines"), "lines").filter("again").select("doc_id", "text_key", "begin", "end")
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
@@ -159,13 +197,14 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def without_repeated_passages(documents: DataFrame, least_words: int = 30) -> DataFrame:
+def without_repeated_passages(documents: DataFrame, least_words: int = 30, lines: bool = False) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``, and what was cut in ``removed``.
 
     ``removed`` lists the start and end of every removed passage in the original text, in
     characters.  Words are compared in lower case, whatever white space parts them.  A word
     goes if it lies in a run of ``least_words`` words that stands in one piece in an earlier
-    place, so common short lines stay.
+    place, so common short lines stay.  With ``lines``, every line that stood before goes too,
+    however short.
 
     Every row stays, also if nothing is left of its text.  Null and empty texts stay as they
     are, and so do rows without doc_id, which don't count as occurrences.  Rows that repeat
@@ -174,7 +213,10 @@ def without_repeated_passages(documents: DataFrame, least_words: int = 30) -> Da
     """
     documents = documents.drop("removed")
     keyed = documents.filter("doc_id is not null and text != ''").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    spans = _repeated_words(keyed, least_words).groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias(_SPANS)).toDF("of_doc_id", "of_text_key", _SPANS)
+    spans = _repeated_words(keyed, least_words)
+    if lines:
+        spans = spans.union(_repeated_lines(keyed))
+    spans = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias(_SPANS)).toDF("of_doc_id", "of_text_key", _SPANS)
 
     same = (documents["doc_id"] == spans["of_doc_id"]) & (F.xxhash64(documents["text"]) == spans["of_text_key"])
     columns = documents.columns
