@@ -19,6 +19,7 @@ from trialworks.llm.near_duplicates import near_duplicates
 from trialworks.llm.packing import packed_sequences
 from trialworks.llm.quality_outliers import quality_verdicts
 from trialworks.llm.repeated_passages import without_repeated_passages
+from trialworks.llm.repeated_strings import without_repeated_strings
 from trialworks.llm.sharding import interleaved_shards
 from trialworks.llm.storage import shared_folder, stored
 from trialworks.llm.token_files import read_token_files, write_token_files
@@ -85,3 +86,11 @@ def assign_shards(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the pages to web archives, each payload once, and returns the records read back from them."""
     return read_archives(write_archives(_table(spark, folder, "pages"), shared_folder(spark, "web_archives")))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that stand anywhere else too."""
+    rows = without_repeated_strings(_table(spark, folder, "documents"), 400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return rows.select("doc_id", n_bytes, removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
