@@ -26,35 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialworks.llm.storage import stored
-from trialworks.llm.word_hashes import mix
+from trialworks.llm.word_hashes import RollingHashes
 
 _SPANS = "spans of repeated bytes"
 _PLACE_BITS = 18
 _STEP = (1 << _PLACE_BITS) - (1 << 14)
 _PLACE = np.uint64((1 << _PLACE_BITS) - 1)
 _INDEX_BYTES, _MOST_BYTES = 1 << 18, 1 << 20
-_BASE = 0x9E3779B97F4A7C15
 _WHERE = ["doc_id", "text_key"]
 
 
-class _Hashes:
-    """Hashes of all strings inside ``data``, from sums over its beginnings."""
-
-    def __init__(self, data: np.ndarray):
-        n = len(data)
-        powers = np.cumprod(np.append(np.uint64(1), np.full(n, _BASE, np.uint64)))
-        self._back = np.cumprod(np.append(np.uint64(1), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)))
-        self._sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[:n]))
-
-    def all(self, length: int) -> np.ndarray:
-        """One hash for each place where ``length`` bytes begin."""
-        many = len(self._sums) - length
-        return mix((self._sums[length:] - self._sums[:many]) * self._back[:many])
-
-    def at(self, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
-        return (self._sums[begin + length] - self._sums[begin]) * self._back[begin]
-
-
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest value in each stretch of ``width``, from running minima over blocks."""
     blocks = np.full(-(-len(values) // width) * width, ~np.uint64(0))
@@ -71,7 +52,7 @@ def _fragments(length: int, step: int = _STEP) -> Callable:
 
     def rows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """``starts`` and ``ends`` of the texts that ``data`` was cut from; returns text, begin, windows, anchor, digest, twice."""
-        grams = _Hashes(data).all(gram)
+        grams = RollingHashes(data).all(gram)
         chosen = _least((grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64), length - gram + 1)
         text = np.searchsorted(starts, np.arange(len(chosen)), "right") - 1
         windows = np.flatnonzero(np.arange(len(chosen)) + length <= ends[text])
@@ -124,12 +105,7 @@ def repeated_places(fragments: list[bytes], windows: list[int], length: int) ->
     before = np.where(inside > 0, data[places - 1], 256 + owner)[order]  # nothing stands before a fragment
     run_ends = np.flatnonzero(np.diff(before) | (before[1:] > 255))
     upper, lower = order[run_ends], order[run_ends + 1]
-    hashes, most = _Hashes(data), np.minimum(ends[upper] - places[upper], ends[lower] - places[lower])
-    common = np.zeros(len(upper), np.int64)
-    for bit in reversed(range(int(most.max(initial=0)).bit_length())):
-        longer = common + (1 << bit)
-        tried = np.minimum(longer, most)
-        common = np.where((longer <= most) & (hashes.at(places[upper], tried) == hashes.at(places[lower], tried)), longer, common)
+    common = RollingHashes(data).common(places[upper], places[lower], np.minimum(ends[upper] - places[upper], ends[lower] - places[lower]))
     sampled = np.zeros(len(places), np.int64)
     sampled[upper] = common
     sampled[lower] = np.maximum(sampled[lower], common)
@@ -187,7 +163,7 @@ def _single_windows(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                digests = _Hashes(np.frombuffer(row["bytes"], np.uint8)).all(length)
+                digests = RollingHashes(np.frombuffer(row["bytes"], np.uint8)).all(length)
                 columns = [pa.array(np.full(len(digests), row[c])) for c in ("anchor", "digest")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.arange(len(digests))), pa.array(digests.view(np.int64))], ["anchor", "digest", "from", "window"])
 

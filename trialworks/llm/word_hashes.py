@@ -85,3 +85,30 @@ def ngrams(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray,
         total[there] += hashes[at[there] + k] * _ODD[k]
     begins = np.repeat(np.cumsum(counts) - counts, counts)
     return mix(total[(at + n <= ends) | (at == begins)]), np.where(counts >= n, counts - n + 1, np.minimum(counts, 1))
+
+
+class RollingHashes:
+    """Hashes of all stretches of ``values``, from sums over its beginnings."""
+
+    def __init__(self, values: np.ndarray):
+        n = len(values)
+        powers = np.cumprod(np.append(np.uint64(1), np.full(n, _BASE)))
+        self._back = np.cumprod(np.append(np.uint64(1), np.full(n, pow(int(_BASE), -1, 1 << 64), np.uint64)))
+        self._sums = np.append(np.uint64(0), np.cumsum((values + np.uint64(1)) * powers[:n]))
+
+    def all(self, length: int) -> np.ndarray:
+        """One hash for each place where ``length`` values begin."""
+        many = max(0, len(self._sums) - length)
+        return mix((self._sums[length:] - self._sums[:many]) * self._back[:many])
+
+    def _at(self, begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+        return (self._sums[begin + length] - self._sums[begin]) * self._back[begin]
+
+    def common(self, one: np.ndarray, other: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many values in a row are equal from the places ``one`` and ``other`` on, ``most`` at most."""
+        equal = np.zeros(len(one), np.int64)
+        for bit in reversed(range(int(most.max(initial=0)).bit_length())):
+            longer = equal + (1 << bit)
+            tried = np.minimum(longer, most)
+            equal = np.where((longer <= most) & (self._at(one, tried) == self._at(other, tried)), longer, equal)
+        return equal
