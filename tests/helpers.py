@@ -4,16 +4,34 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("experiment_events", "loan_tape", "servicing_events", "event_corrections")
+from trialworks.operators.clean import dedupe_events
+from trialworks.plans.experiment import enriched_events, raw_events, staged_events
+from trialworks.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
+TABLES = ("experiment_events", "loan_tape", "servicing_events", "event_corrections", "outreach_contacts")
 
-def duck_result(folder: str, sql: str) -> pd.DataFrame:
+
+#: Layers that some reference queries start from, as the library builds them.
+LAYERS = {
+    "newest_events": lambda spark, folder: dedupe_events(raw_events(spark, folder)),
+    "staged": staged_events,
+    "enriched": enriched_events,
+}
+
+
+def duck_result(folder: str, sql: str, spark: SparkSession | None = None) -> pd.DataFrame:
+    """The result of ``sql`` over the input tables, and with ``spark`` over the layers it names."""
     con = duckdb.connect()
+    if spark:
+        for name in LAYERS:
+            if re.search(rf"\b{name}\b", sql):
+                con.register(name, LAYERS[name](spark, folder).toArrow())
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
@@ -74,3 +92,24 @@ def assert_same_rows(actual: DataFrame, expected: pd.DataFrame, ordered: bool =
     for g, w in zip(got, want):
         assert len(g) == len(w)
         assert all(_equal(a, b, tol) for a, b in zip(g, w)), f"row {g} != {w}"
+
+
+def raw_rows(spark, rows):
+    """Raw experiment rows from partial dicts (missing columns are NULL)."""
+    full = [tuple(r.get(c) for c in RAW_EVENT_COLUMNS) for r in rows]
+    return spark.createDataFrame(full, RAW_EVENT_SCHEMA)
+
+
+def base(**kw):
+    row = {
+        "borrower_id": "1",
+        "loan_balance": 5000.0,
+        "loan_status": "Late (16-30 days)",
+        "credit_score": 700.0,
+        "cohort_date": "Dec-2018",
+        "experiment_group": "control",
+        "payment_made_flag": 1,
+        "rolled_to_severe": 0,
+    }
+    row.update(kw)
+    return row

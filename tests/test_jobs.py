@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from helpers import duck_result
 from trialworks.plans import analysis, incremental, loans
 from trialworks.plans.experiment import enriched_events, raw_events
-from trialworks.plans.reference_sql import reference_sql
 
 
 def test_approx_distinct_within_tolerance(spark, tables):
@@ -142,7 +141,7 @@ def test_prepared_cohort_has_raw_schema_and_exact_split(spark, tables):
 def test_incremental_merge_ignores_cuts_order_and_repeats(spark, tables):
     path = f"{tables}/odd"
     raw = raw_events(spark, path)
-    expected = duck_result(path, reference_sql("staged_experiment_events"))
+    expected = duck_result(path, "SELECT * FROM staged", spark)
     root = tempfile.mkdtemp(prefix="merge-")
     number = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(3))
     # Batches in reverse order, the middle one delivered twice.

@@ -5,33 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import base, raw_rows
 from trialworks.functions.columns import balance_tier, fico_bucket, fico_tier, minimum_detectable_effect, parse_number, parse_percent, required_n_per_arm
 from trialworks.operators.assign import assign_stratified, exact_sample, poisson_selection
 from trialworks.operators.clean import dedupe_events, stage_events
 from trialworks.operators.features import enrich_events, payment_scorecard
 from trialworks.operators.quality import quarantine
-from trialworks.schemas import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
-
-
-def raw_rows(spark, rows):
-    """Raw experiment rows from partial dicts (missing columns are NULL)."""
-    full = [tuple(r.get(c) for c in RAW_EVENT_COLUMNS) for r in rows]
-    return spark.createDataFrame(full, RAW_EVENT_SCHEMA)
-
-
-def base(**kw):
-    row = {
-        "borrower_id": "1",
-        "loan_balance": 5000.0,
-        "loan_status": "Late (16-30 days)",
-        "credit_score": 700.0,
-        "cohort_date": "Dec-2018",
-        "experiment_group": "control",
-        "payment_made_flag": 1,
-        "rolled_to_severe": 0,
-    }
-    row.update(kw)
-    return row
 
 
 def test_number_parsing(spark):

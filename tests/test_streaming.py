@@ -29,7 +29,7 @@ def test_stage_stream_survives_restart(spark, tables):
     # The job stops; two more files arrive; the job restarts from its checkpoint.
     land(raw, landing, piece, [2, 3])
     result = jobs.stream_stage_events(spark, landing, f"{root}/state")
-    assert_same_rows(result, duck_result(path, reference_sql("staged_experiment_events")))
+    assert_same_rows(result, duck_result(path, "SELECT * FROM staged", spark))
     assert first > 0
     # A restart with nothing new changes nothing.
     again = jobs.stream_stage_events(spark, landing, f"{root}/state")
@@ -117,7 +117,7 @@ def test_views_and_readouts_follow_a_running_stream(spark, tables):
     try:
         query.processAllAvailable()
         assert query.isActive
-        assert_same_rows(spark.table(jobs.STAGED_VIEW), duck_result(path, reference_sql("staged_experiment_events")))
+        assert_same_rows(spark.table(jobs.STAGED_VIEW), duck_result(path, "SELECT * FROM staged", spark))
     finally:
         query.stop()
     readout = jobs.stream_running_readout(spark, f"{root}/landing", f"{root}/state")

@@ -6,7 +6,6 @@ from trialworks.functions.columns import (
     chi_square_1df_p,
     fico_bucket,
     fico_tier,
-    hash_bits,
     hash_uniform,
     is_unparseable,
     minimum_detectable_effect,
@@ -27,7 +26,6 @@ __all__ = [
     "chi_square_1df_p",
     "fico_bucket",
     "fico_tier",
-    "hash_bits",
     "hash_uniform",
     "is_unparseable",
     "minimum_detectable_effect",

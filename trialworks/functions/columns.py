@@ -120,11 +120,6 @@ def balance_tier(balance: ColumnOrName = "loan_balance") -> Column:
 _TWO_POW_53 = float(2**53)
 
 
-def hash_bits(*parts: ColumnOrName) -> Column:
-    """Non-negative 63-bit hash of the given values (xxHash64, JVM-side)."""
-    return F.shiftrightunsigned(F.xxhash64(*[col(p) for p in parts]), 1)
-
-
 def hash_uniform(key: ColumnOrName, seed: int, salt: str) -> Column:
     """Reproducible uniform draw in [0, 1) from (seed, salt, key).
 

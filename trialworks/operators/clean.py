@@ -45,24 +45,6 @@ def coerce_numeric(
     return df.withColumns(replaced)
 
 
-def fill_default(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULLs of the given columns with their defaults."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where every one of ``columns`` is present."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def keep_labels(df: DataFrame, column: str = "experiment_group", allowed: Iterable[str] = ARMS) -> DataFrame:
-    """Rows whose normalised label is one of ``allowed``."""
-    return df.where(normalise_label(column).isin(list(allowed)))
-
-
 def latest_order(
     date_column: str = "cohort_date",
     columns: Sequence[str] = RAW_EVENT_COLUMNS,
@@ -151,18 +133,3 @@ def conform(df: DataFrame, mapping: Mapping[str, str], schema: T.StructType) ->
     """Rename and type columns onto ``schema``: each target field takes ``mapping[field]``
     (default: the column of the same name) cast to the field's type; other columns are dropped."""
     return df.select(*[F.col(mapping.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def with_normalised_label(df: DataFrame, column: str = "experiment_group") -> DataFrame:
-    """Replace a label column by its lower-cased, space-trimmed form."""
-    return df.withColumn(column, normalise_label(column))
-
-
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep ``columns``, in that order."""
-    return df.select(*columns)
-
-
-def append_rows(df: DataFrame, extra: DataFrame) -> DataFrame:
-    """Bag union by column name; duplicates are kept."""
-    return df.unionByName(extra)

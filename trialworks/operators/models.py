@@ -1,6 +1,6 @@
-"""Predictive models of payment: a propensity model and a two-model uplift estimate.
+"""Predictive models: chances of paying and of being reached, uplift, and an adjusted payment lift.
 
-Both use Spark ML (distributed L-BFGS logistic regression over a feature
+All use Spark ML (distributed L-BFGS logistic regression over a feature
 pipeline), so training runs on the executors over the whole table.  The
 hold-out rule hashes the borrower id, so it ignores the label and gives the
 same split on every run and partitioning.
@@ -9,7 +9,10 @@ same split on every run and partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -157,3 +160,65 @@ def two_model_uplift(
         (F.col("p_treatment") - F.col("p_control")).alias("uplift"),
         "held_out",
     )
+
+
+REACH_NUMERIC = ("credit_score", "loan_balance", "debt_to_income", "annual_income", "prior_delinquency")
+REACH_CATEGORICAL = ("experiment_group", "state")
+_LARGEST_LOG_ODDS = 30.0
+
+
+def reach_scores(borrowers: DataFrame, reached: str = "reached") -> DataFrame:
+    """``borrowers`` with ``reach_score``, the estimated log-odds that outreach reaches them.
+
+    Learned from what was known before the outreach, never from outcomes.  Scores are held between
+    -30 and 30, which only matters if all borrowers were reached or none, and rounded, so that
+    borrowers who are alike have the same score.
+    """
+    data = prepare_features(borrowers, REACH_NUMERIC, REACH_CATEGORICAL).withColumn("label", F.col(reached).cast("double"))
+    if data.isEmpty():
+        return borrowers.withColumn("reach_score", F.lit(0.0))
+    data = without_unseen(data, data, numeric=REACH_NUMERIC)
+    scored = feature_pipeline(REACH_NUMERIC, REACH_CATEGORICAL).fit(data).transform(data)
+    score = F.greatest(F.lit(-_LARGEST_LOG_ODDS), F.least(F.lit(_LARGEST_LOG_ODDS), vector_to_array("rawPrediction")[1]))
+    return scored.select(*borrowers.columns, F.round(score, 9).alias("reach_score"))
+
+
+def cross_fitted_effects(
+    enriched: DataFrame, folds: int = 5, label: str = "payment_made_flag", arm: str = "experiment_group", control: str = "control", treatment: str = "treatment"
+) -> DataFrame:
+    """Each borrower's predicted payment in both arms and contribution to the adjusted lift.
+
+    Borrowers are dealt into ``folds`` by their id, and one model per arm and fold is trained on
+    the other folds, so no borrower is predicted by a model that saw them.  A contribution adds
+    to the predicted difference what the prediction missed in the borrower's own arm, weighted by
+    the arm's share; the average stays right even if the models are poor.  Without training rows
+    the prediction is one half.  There are no rows if an arm has no borrowers.
+    """
+    features = [c for c in CATEGORICAL_FEATURES if c != arm]
+    fold = (F.pmod(F.xxhash64(F.lit("fold"), "borrower_id"), F.lit(folds)) + 1).cast("int")
+    data = prepare_features(enriched.where(F.col(label).isNotNull()), categorical=features).withColumns({"label": F.col(label).cast("double"), "fold": fold})
+    known = data.groupBy(arm, "fold").agg(F.count("*").alias("rows"), *(F.count(f"f_{c}").alias(c) for c in NUMERIC_FEATURES)).collect()  # one row for each arm and fold
+    others = lambda name, fold, column: sum(r[column] for r in known if r[arm] == name and r["fold"] != fold)
+    training = [(name, k) for k in range(1, folds + 1) for name in (control, treatment) if others(name, k, "rows")]
+    unseen = [c for c in NUMERIC_FEATURES if any(not others(name, k, c) for name, k in training)]
+    data = data.withColumns({f"f_{c}": F.lit(0.0) for c in unseen}).persist()
+
+    def fit(which: tuple[str, int]) -> PipelineModel:
+        return feature_pipeline(categorical=features, reg_param=0.01).fit(data.where((F.col(arm) == which[0]) & (F.col("fold") != which[1])))
+
+    with ThreadPoolExecutor(4) as pool:
+        models = dict(zip(training, pool.map(inheritable_thread_target(enriched.sparkSession)(fit), training)))
+    data.unpersist()
+
+    def predicted(k: int) -> DataFrame:
+        rows = data.where(F.col("fold") == k)
+        for name, output in ((control, "p_control"), (treatment, "p_treatment")):
+            scored = positive_probability(models[name, k], rows, output) if (name, k) in models else rows.withColumn(output, F.lit(0.5))
+            rows = scored.select(*rows.columns, output)
+        return rows.select("borrower_id", "fold", arm, "label", "p_control", "p_treatment")
+
+    sizes = {name: sum(r["rows"] for r in known if r[arm] == name) for name in (control, treatment)}
+    rows = reduce(DataFrame.unionByName, map(predicted, range(1, folds + 1))).where(F.lit(all(sizes.values())))
+    share = sizes[treatment] / max(1, sum(sizes.values()))
+    missed = F.when(F.col(arm) == treatment, (F.col("label") - F.col("p_treatment")) / (share or 1)).otherwise((F.col("p_control") - F.col("label")) / (1 - share or 1))
+    return rows.select("borrower_id", "fold", "p_control", "p_treatment", (F.col("p_treatment") - F.col("p_control") + missed).alias("contribution"))

@@ -49,21 +49,6 @@ def data_test_failures(
     )
 
 
-def check_unique(df: DataFrame, key: str = "borrower_id") -> DataFrame:
-    """Non-NULL ``key`` values seen more than once, with their row counts."""
-    return data_test_failures(df, key=key).where(F.col("test_name") == "unique")
-
-
-def check_not_null(df: DataFrame, key: str = "borrower_id") -> DataFrame:
-    """One row with the number of NULL ``key`` values, when there are any."""
-    return data_test_failures(df, key=key).where(F.col("test_name") == "not_null")
-
-
-def check_accepted_values(df: DataFrame, label: str = "experiment_group", accepted: tuple[str, ...] = ARMS) -> DataFrame:
-    """Non-NULL ``label`` values outside ``accepted``, with their row counts."""
-    return data_test_failures(df, label=label, accepted=accepted).where(F.col("test_name") == "accepted_values")
-
-
 def assert_no_failures(failures: DataFrame, what: str = "data tests") -> None:
     """Raise when a data-test result holds any row (only a few are fetched for the message)."""
     sample = failures.limit(5).collect()

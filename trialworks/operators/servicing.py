@@ -106,6 +106,56 @@ def roll_rate_matrix(latest: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(leaving))
 
 
+def delinquency_episodes(latest: DataFrame, severe_dpd: int = SEVERE_DPD) -> DataFrame:
+    """Unbroken runs of a loan's updates with days past due, with their start, peak and cure.
+
+    Updates are ordered by (event_time, event_id).  As in ``roll_rate_matrix``, each loan's day is
+    worked through on its own, and one row per loan and day carries over whether the loan was
+    behind before and how many episodes it had, so a loan with a huge history is spread out.
+    ``cured_at`` is the time of the update that ended the run.
+    """
+    updates = latest.where((F.col("event_type") == "dpd_update") & F.col("days_past_due").isNotNull())
+    updates = updates.select("loan_id", F.to_date("event_time").alias("_day"), "event_time", "event_id", "days_past_due", (F.col("days_past_due") > 0).alias("_behind"))
+    day = Window.partitionBy("loan_id", "_day").orderBy("event_time", "event_id")
+    updates = updates.withColumn("_before", F.lag("_behind").over(day))
+
+    order = F.struct("event_time", "event_id")
+    days = updates.groupBy("loan_id", "_day").agg(
+        F.min_by("_behind", order).alias("_opens"),
+        F.max_by("_behind", order).alias("_closes"),
+        F.count_if(F.col("_behind") & ~F.col("_before")).alias("_starts"),
+    )
+    by_day = Window.partitionBy("loan_id").orderBy("_day")
+    days = days.withColumn("_carried", F.coalesce(F.lag("_closes").over(by_day), F.lit(False)))
+    started = F.col("_starts") + (F.col("_opens") & ~F.col("_carried")).cast("int")
+    days = days.withColumn("_earlier", F.sum(started).over(by_day) - started).select("loan_id", "_day", "_carried", "_earlier")
+
+    rows = updates.join(days, ["loan_id", "_day"]).withColumn("_before", F.coalesce("_before", "_carried"))
+    rows = rows.withColumn("episode", F.col("_earlier") + F.count_if(F.col("_behind") & ~F.col("_before")).over(day))
+    during = lambda c: F.when(F.col("_behind"), F.col(c))
+    episodes = rows.where(F.col("_behind") | F.col("_before")).groupBy("loan_id", "episode").agg(
+        F.min(during("event_time")).alias("started_at"),
+        F.max(during("event_time")).alias("last_seen_at"),
+        F.count_if("_behind").alias("updates"),
+        F.max("days_past_due").alias("peak_days_past_due"),
+        F.max(F.when(~F.col("_behind"), F.col("event_time"))).alias("cured_at"),
+    )
+    severe = (F.col("peak_days_past_due") >= severe_dpd).alias("reached_severe")
+    return episodes.select("loan_id", F.col("episode").cast("int"), "started_at", "last_seen_at", "updates", "peak_days_past_due", severe, "cured_at")
+
+
+def first_responses(latest: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
+    """Per loan with a contact in the window: its first contact and its first payment at or after that.
+
+    ``paid_at`` is NULL if no payment with a positive amount came before the window closed.
+    """
+    events = latest.where(in_window("event_time", start, end))
+    contacted = events.where(F.col("event_type") == "contact").groupBy("loan_id").agg(F.min("event_time").alias("contacted_at"))
+    payments = events.where((F.col("event_type") == "payment") & (F.col("amount") > 0)).select("loan_id", "event_time")
+    in_time = F.when(F.col("event_time") >= F.col("contacted_at"), F.col("event_time"))
+    return contacted.join(payments, "loan_id", "left").groupBy("loan_id").agg(F.first("contacted_at").alias("contacted_at"), F.min(in_time).alias("paid_at"))
+
+
 def first_payments(latest: DataFrame, start: str = WINDOW_START) -> DataFrame:
     """Each loan's earliest payment with a positive amount at or after ``start``."""
     return (

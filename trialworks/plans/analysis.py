@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.functions.columns import fico_tier
 from trialworks.operators import inference
-from trialworks.operators.models import payment_propensity, two_model_uplift
-from trialworks.operators.outreach import lift_by_channel
-from trialworks.operators.readout import ab_results, arm_statistics as arm_statistics_of
+from trialworks.operators.models import cross_fitted_effects, payment_propensity, two_model_uplift
+from trialworks.operators.outreach import lift_by_channel, matched_reach, sequence_outcomes
+from trialworks.operators.readout import Z_CRIT, ab_results, arm_statistics as arm_statistics_of
 from trialworks.operators.resample import bootstrap_mean_difference
+from trialworks.operators.summaries import daily_summaries, readout_for_ranges
 from trialworks.plans.experiment import enriched_events, raw_events, staged_events
+from trialworks.sources.storage import storage_root, write_table
 from trialworks.sources.tables import read_table
 
+#: The months of the outreach, and all of them together.
+REPORTED_RANGES = (
+    (date(2019, 1, 1), date(2019, 1, 31)),
+    (date(2019, 2, 1), date(2019, 2, 28)),
+    (date(2019, 3, 1), date(2019, 3, 31)),
+    (date(2019, 1, 1), date(2019, 3, 31)),
+)
+
 
 def arm_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per-arm size, conversions, severe count, rates and recovery, unrounded."""
@@ -42,6 +54,38 @@ def lift_by_outreach_channel(spark: SparkSession, folder: str) -> DataFrame:
     return lifts.select("channel", *columns, "statistically_significant", "ci_lower", "ci_upper")
 
 
+def contact_sequence_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment, severe rate and recovery by arm and sequence of contacts that reached a borrower (a description)."""
+    return sequence_outcomes(enriched_events(spark, folder), read_table(spark, folder, "outreach_contacts"))
+
+
+def readout_for_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts, borrowers and payments per arm for each reported range of days, from stored daily summaries."""
+    summaries = daily_summaries(enriched_events(spark, folder), read_table(spark, folder, "outreach_contacts"))
+    return readout_for_ranges(write_table(spark, summaries, storage_root(spark), "outreach", "daily_summaries"), REPORTED_RANGES)
+
+
+def matched_reach_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Borrowers whom outreach didn't reach, each with a similar one whom it did; totals per arm are stored."""
+    root = storage_root(spark)
+    rows = write_table(spark, matched_reach(enriched_events(spark, folder), read_table(spark, folder, "outreach_contacts")), root, "outreach", "matched_borrowers")
+    totals = rows.where("not reached").groupBy("experiment_group").agg(
+        F.count("match_id").alias("matched_pairs"), F.count_if(F.col("match_id").isNull()).alias("unmatched_borrowers"), F.avg("payment_gap").alias("average_payment_gap")
+    )
+    write_table(spark, totals, root, "outreach", "matched_reach_totals")
+    return rows
+
+
+def model_adjusted_payment_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borrower's contribution to the payment lift adjusted by models; the lift and its interval are stored."""
+    root = storage_root(spark)
+    rows = write_table(spark, cross_fitted_effects(enriched_events(spark, folder)), root, "marts", "adjusted_lift_contributions")
+    lift = rows.agg(F.avg("contribution").alias("adjusted_lift"), F.try_divide(F.stddev_samp("contribution"), F.sqrt(F.count("*"))).alias("standard_error"))
+    margin = Z_CRIT * F.col("standard_error")
+    write_table(spark, lift.select("*", (F.col("adjusted_lift") - margin).alias("ci_lower"), (F.col("adjusted_lift") + margin).alias("ci_upper")), root, "marts", "adjusted_payment_lift")
+    return rows
+
+
 def readout_p_values(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sided p-value of the pooled z-test, overall and per credit tier."""
     return inference.readout_p_values(enriched_events(spark, folder))

@@ -17,7 +17,8 @@ from trialworks.functions.columns import fico_bucket, parse_month, parse_number
 from trialworks.operators import servicing, tape
 from trialworks.operators.assign import assign_stratified, stratum_sizes as stratum_sizes_of, with_fico_bucket
 from trialworks.operators.clean import filter_population
-from trialworks.schemas import RAW_EVENT_COLUMNS
+from trialworks.operators.survival import survival_by_group, whole_days
+from trialworks.schemas import RAW_EVENT_COLUMNS, WINDOW_DAYS, WINDOW_END
 from trialworks.sources.storage import layer_path, new_run_folder, storage_root, write_table
 from trialworks.sources.versioned import VersionedTable
 from trialworks.sources.tables import read_table
@@ -207,6 +208,20 @@ def treatment_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
     return servicing.delivery_by_arm(cohort, exposure)
 
 
+def time_to_first_payment_by_arm(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon loans pay after their first contact, per arm; loans unpaid when the window closed are censored."""
+    cohort = assigned_cohort(spark, folder).select(F.col("id").alias("loan_id"), "experiment_group")
+    responses = cohort.join(servicing.first_responses(latest_servicing(spark, folder)), "loan_id")
+    last_seen = F.coalesce("paid_at", servicing.ts(WINDOW_END))
+    units = responses.select("experiment_group", whole_days("contacted_at", last_seen).alias("day"), F.col("paid_at").isNotNull().alias("ended"))
+    return survival_by_group(units, WINDOW_DAYS)
+
+
+def delinquency_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan's episodes of being behind, with start, peak and cure."""
+    return servicing.delinquency_episodes(latest_servicing(spark, folder))
+
+
 def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How late servicing events arrive, per lateness band."""
     return servicing.lateness_audit(servicing_events(spark, folder))

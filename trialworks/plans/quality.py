@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trialworks.operators import quality
 from trialworks.operators.clean import dedupe_events, filter_population, valid_event
 from trialworks.operators.data_tests import DataTest, run_data_tests
+from trialworks.operators.repair import label_repairs
 from trialworks.operators.tape import distinct_with_copies
 from trialworks.plans.experiment import raw_events
 from trialworks.plans.loans import loan_tape
@@ -47,6 +48,11 @@ def label_normalisation_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.label_audit(raw_events(spark, folder))
 
 
+def arm_label_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The arm that each rejected label was likely meant to be, and the borrowers that the repair would bring back."""
+    return label_repairs(raw_events(spark, folder))
+
+
 def quarantine_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row staging drops, unchanged, with its reason; stored for follow-up."""
     rejected = quality.quarantine(raw_events(spark, folder))

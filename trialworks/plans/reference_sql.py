@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
-Each ``sql/<name>.sql`` file computes what one job returns, straight from the
-input tables registered as views under their own names.  A file may include
+Each ``sql/<name>.sql`` file computes what one job returns from the input tables,
+registered as views under their own names.  Reports start from the layers they report
+on: ``newest_events`` (deduplicated), ``staged`` and ``enriched``.  A file may include
 shared CTE blocks with ``{{block}}``; ``reference_sql`` expands them.  The
 tests run these queries in DuckDB and compare with the Spark jobs.
 """

@@ -1,6 +1,4 @@
 -- Per-arm statistics before pivoting, unrounded.
-WITH {{experiment_layers}}
-done AS (SELECT 1)
 SELECT experiment_group, count(*) AS n,
        coalesce(sum(payment_made_flag), 0)::BIGINT AS conversions,
        coalesce(sum(rolled_to_severe), 0)::BIGINT AS severe_count,

@@ -1,6 +1,5 @@
 -- Arm counts, treatment share and imbalance per credit tier.
-WITH {{experiment_layers}}
-c AS (
+WITH c AS (
     SELECT fico_tier, count(*) FILTER (WHERE experiment_group = 'control') AS n_control,
            count(*) FILTER (WHERE experiment_group = 'treatment') AS n_treatment
     FROM enriched GROUP BY fico_tier

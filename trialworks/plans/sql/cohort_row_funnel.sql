@@ -1,6 +1,4 @@
 -- Row counts per stage from the loan file to the staged borrowers.
-WITH {{experiment_layers}}
-done AS (SELECT 1)
 SELECT 'tape_rows' AS stage, 1 AS step, (SELECT count(*) FROM loan_tape) AS n
 UNION ALL SELECT 'late_rows', 2, (SELECT count(*) FROM loan_tape WHERE loan_status IN ('Late (16-30 days)', 'Late (31-120 days)'))
 UNION ALL SELECT 'late_loans', 3, (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_tape WHERE loan_status IN ('Late (16-30 days)', 'Late (31-120 days)')))

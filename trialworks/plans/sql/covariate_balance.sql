@@ -1,6 +1,5 @@
 -- Standardised mean differences of pre-treatment covariates.
-WITH {{experiment_layers}}
-long AS (
+WITH long AS (
     SELECT experiment_group, 'loan_balance' AS covariate, loan_balance AS v FROM enriched
     UNION ALL SELECT experiment_group, 'credit_score', credit_score FROM enriched
     UNION ALL SELECT experiment_group, 'debt_to_income', debt_to_income FROM enriched

@@ -1,6 +1,5 @@
 -- Payment lift with variance reduced by the credit score (CUPED).
-WITH {{experiment_layers}}
-obs AS (
+WITH obs AS (
     SELECT experiment_group = 'treatment' AS t, payment_made_flag::DOUBLE AS y, credit_score AS x
     FROM enriched
     WHERE payment_made_flag IS NOT NULL AND credit_score IS NOT NULL AND experiment_group IN ('control', 'treatment')

@@ -1,6 +1,5 @@
 -- The guardrail on its own.
-WITH {{experiment_layers}}
-rates AS (
+WITH rates AS (
     SELECT avg(CASE WHEN experiment_group = 'control' THEN rolled_to_severe::DOUBLE END) AS s0,
            avg(CASE WHEN experiment_group = 'treatment' THEN rolled_to_severe::DOUBLE END) AS s1
     FROM enriched

@@ -1,5 +1,5 @@
 -- Smallest lift each scope can detect at 5% two-sided and 80% power, by 21 bisection steps.
-WITH RECURSIVE {{experiment_layers}} {{scope_payment_base}}
+WITH RECURSIVE {{scope_payment_base}}
 search AS (
     SELECT segment, p0, least(n_control, n_treatment) AS n, 0 AS step, 0.0::DOUBLE AS lo, (1.0 - p0)::DOUBLE AS hi
     FROM scope_base

@@ -1,6 +1,5 @@
 -- Payment, severe-roll and recovery tested side by side.
-WITH {{experiment_layers}}
-s AS (
+WITH s AS (
     SELECT
         count(*) FILTER (WHERE experiment_group = 'control') AS n0,
         count(*) FILTER (WHERE experiment_group = 'treatment') AS n1,

@@ -1,5 +1,5 @@
 -- Power of the pooled z-test to detect lifts of 1 to 15 points, overall and per credit tier.
-WITH {{experiment_layers}} {{scope_payment_base}}
+WITH {{scope_payment_base}}
 effects AS (SELECT round(0.01 * k, 2)::DOUBLE AS effect FROM range(1, 16) r(k)),
 grid AS (
     SELECT s.segment, s.p0 AS baseline_rate, e.effect, s.n_control, s.n_treatment,

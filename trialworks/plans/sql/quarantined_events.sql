@@ -1,6 +1,5 @@
 -- Raw rows that staging drops, with the first reason that applies.
-WITH {{experiment_layers}}
-older AS (FROM experiment_events EXCEPT ALL FROM newest_events)
+WITH older AS (FROM experiment_events EXCEPT ALL FROM newest_events)
 SELECT *, if(borrower_id IS NULL, 'null_key', 'superseded') AS reason FROM older
 UNION ALL
 SELECT *, CASE WHEN borrower_id IS NULL THEN 'null_key' WHEN loan_balance IS NULL THEN 'null_balance'

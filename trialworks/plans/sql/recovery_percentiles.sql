@@ -1,6 +1,5 @@
 -- Exact nearest-rank percentiles of effective recovery per arm.
-WITH {{experiment_layers}}
-qs AS (SELECT unnest([0.25, 0.5, 0.75, 0.9, 0.99]) AS q),
+WITH qs AS (SELECT unnest([0.25, 0.5, 0.75, 0.9, 0.99]) AS q),
 ranked AS (
     SELECT experiment_group, effective_recovery AS v,
            row_number() OVER (PARTITION BY experiment_group ORDER BY effective_recovery) AS rk,

@@ -1,6 +1,5 @@
 -- Welch test of the mean effective recovery between arms.
-WITH {{experiment_layers}}
-m AS (
+WITH m AS (
     SELECT count(*) FILTER (WHERE experiment_group = 'control') AS n0,
            count(*) FILTER (WHERE experiment_group = 'treatment') AS n1,
            avg(effective_recovery) FILTER (WHERE experiment_group = 'control') AS m0,

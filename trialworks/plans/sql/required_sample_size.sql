@@ -1,6 +1,5 @@
 -- Units per arm needed for an 8-point payment lift at 5% two-sided and 80% power.
-WITH {{experiment_layers}}
-scoped AS (SELECT 'all' AS segment, * FROM enriched UNION ALL SELECT fico_tier, * FROM enriched),
+WITH scoped AS (SELECT 'all' AS segment, * FROM enriched UNION ALL SELECT fico_tier, * FROM enriched),
 base AS (
     SELECT segment,
            avg(CASE WHEN experiment_group = 'control' THEN payment_made_flag::DOUBLE END) AS p0,

@@ -1,6 +1,4 @@
 -- Payment and severe-roll probabilities from the rule scorecards.
-WITH {{experiment_layers}}
-done AS (SELECT 1)
 SELECT borrower_id,
     least(greatest(0.40 + CASE WHEN fico_tier = 'Prime' THEN 0.15 ELSE 0.0 END
                         + CASE WHEN fico_tier = 'Near-Prime' THEN 0.07 ELSE 0.0 END

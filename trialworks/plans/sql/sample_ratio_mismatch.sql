@@ -1,6 +1,5 @@
 -- Chi-square test of staged arm sizes against a 50/50 split.
-WITH {{experiment_layers}}
-scoped AS (SELECT 'all' AS scope, * FROM enriched UNION ALL SELECT fico_tier, * FROM enriched),
+WITH scoped AS (SELECT 'all' AS scope, * FROM enriched UNION ALL SELECT fico_tier, * FROM enriched),
 c AS (
     SELECT scope, count(*) FILTER (WHERE experiment_group = 'control') AS n0,
            count(*) FILTER (WHERE experiment_group = 'treatment') AS n1

@@ -1,6 +1,4 @@
 -- The staged layer's three data tests; no rows when staging is sound.
-WITH {{experiment_layers}}
-done AS (SELECT 1)
 SELECT 'unique' AS test_name, 'borrower_id' AS column_name, borrower_id AS bad_value, count(*) AS failures
 FROM staged WHERE borrower_id IS NOT NULL GROUP BY borrower_id HAVING count(*) > 1
 UNION ALL

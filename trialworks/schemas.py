@@ -138,6 +138,7 @@ ARMS = (CONTROL, TREATMENT)
 # Observation window of the outreach experiment: [start, end).
 WINDOW_START = "2019-01-01 00:00:00"
 WINDOW_END = "2019-04-01 00:00:00"
+WINDOW_DAYS = 90
 
 # Days-past-due at which a loan counts as rolled to severe delinquency.
 SEVERE_DPD = 60

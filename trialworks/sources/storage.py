@@ -7,7 +7,7 @@ no other folder.  A session in local mode gets a new temporary folder.
 
 Every write goes to a new folder and never deletes anything: a table
 ``namespace.table`` is replaced in full by writing a fresh ``run=...`` folder
-and then pointing the catalog entry at it.  A folder counts as complete only
+and then pointing its catalog entry, a view, at it.  A folder counts as complete only
 once Spark's commit marker (``_SUCCESS``) is present; ``read_layer`` refuses a
 folder without it, so a reader never takes a half-written layer for a finished
 one.  Earlier runs' folders stay until the operator's retention removes them.
@@ -21,6 +21,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialworks.sources.filesystem import exists
 
@@ -70,23 +71,25 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _point_at(spark: SparkSession, namespace: str, table: str, rows: str) -> None:
+    """Make ``namespace.table`` a view of a query; replacing one is a single change in the catalog."""
+    qualified, change = f"`{namespace}`.`{table}`", "CREATE"
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        kind, change = spark.catalog.getTable(f"{namespace}.{table}").tableType, "ALTER"
+        if kind != "VIEW":
+            raise RuntimeError(f"{qualified} exists as a {kind} table; refusing to replace it")
+    spark.sql(f"{change} VIEW {qualified} AS {rows}")
+
+
 def register_table(spark: SparkSession, namespace: str, table: str, path: str) -> str:
     """Make the layer at ``path`` readable as ``namespace.table`` in the session catalog.
 
-    The namespace (database) is created if missing.  The table is an external
-    table over ``path``: an existing external registration is replaced (only
-    its catalog entry, never its files), so it always points at the latest
-    write.  A managed table of the same name is left alone and reported.
+    The namespace (database) is created if missing.  A reader always finds either the earlier layer
+    or the new one.  A table of the same name that is no view is left alone and reported.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    qualified = f"{namespace}.{table}"
-    if spark.catalog.tableExists(qualified):
-        kind = spark.catalog.getTable(qualified).tableType
-        if kind != "EXTERNAL":
-            raise RuntimeError(f"{qualified} exists as a {kind} table; refusing to replace it")
-        spark.sql(f"DROP TABLE `{namespace}`.`{table}`")
-    spark.catalog.createTable(f"`{namespace}`.`{table}`", path=path, source="parquet")
-    return qualified
+    _point_at(spark, namespace, table, f"SELECT * FROM parquet.`{path}`")
+    return f"{namespace}.{table}"
 
 
 def write_table(spark: SparkSession, df: DataFrame, root: str, namespace: str, table: str) -> DataFrame:
@@ -99,6 +102,25 @@ def write_table(spark: SparkSession, df: DataFrame, root: str, namespace: str, t
     return read_layer(spark, path)
 
 
+def write_organised(spark: SparkSession, df: DataFrame, root: str, namespace: str, table: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Like ``write_table``, with the rows dealt into buckets by ``key`` and sorted by it there.
+
+    Joins and groupings by ``key`` read such tables bucket by bucket and rearrange nothing, if both
+    sides have the same number of ``buckets`` (by default the session's shuffle partitions).  Rows
+    without a key all belong to one bucket; they are spread over the writing tasks.  Spark keeps
+    buckets only for catalog tables, so each write is one of its own, and ``namespace.table`` is
+    pointed at the latest.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_folder(layer_path(root, namespace, table))
+    name = f"`{namespace}`.`{table}_{path.rsplit('-', 1)[1]}`"
+    dealt = df.repartition(buckets, F.coalesce(F.col(key).cast("string"), F.xxhash64(*df.columns).cast("string")))
+    dealt.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    _point_at(spark, namespace, table, f"SELECT * FROM {name}")
+    return spark.table(name)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a layer to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
