@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages and lines that stood before."""
-    cut = without_repeated_passages(docs, lines=True).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out passages that stood before."""
+    cut = without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns)
 
 
