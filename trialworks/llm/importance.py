@@ -4,7 +4,9 @@ Two generative models of hashed n-grams are compared: one of the target text and
 whole raw table.  A document's log importance weight is the mean log ratio of the two over
 its n-grams, times a reference length, so that long and short texts compare.  The documents
 are then sampled without replacement by Gumbel top-k: each weight gets its own Gumbel noise
-and the largest ones are taken.
+and the largest ones are taken.  The reference length says how much the weights count: with the
+default of 100, clearly good and bad texts are settled by their weight, and chance decides among
+those in between.
 
 The n-grams are runs of four bytes, which suit any language.  Two further kinds of token
 complete the description of a text: for each word whether it repeats one of the three words
@@ -71,7 +73,7 @@ def _weights(log_ratio: np.ndarray, length: int) -> Callable:
     return run
 
 
-def importance_sample(documents: DataFrame, labels: DataFrame, loss: float = 0.01, sample: int = 50_000, length: int = 4_000, seed: int = 0) -> DataFrame:
+def importance_sample(documents: DataFrame, labels: DataFrame, loss: float = 0.01, sample: int = 50_000, length: int = 100, seed: int = 0) -> DataFrame:
     """``doc_id``, ``log_weight``, ``sample_key`` and ``kept`` for every row of ``documents``.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; rows of quality 1 that are not toxic
