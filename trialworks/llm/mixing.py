@@ -64,9 +64,10 @@ def mixed_sources(
     source) and ``shard`` (from 0, where the document first appears; null if not taken).
 
     Each source is put in a seeded order and cut into blocks of ``block_words`` words.  Its
-    quota of blocks comes from ``shard_quotas``; they are taken in order, starting over at the
-    end, so a source gives its target to within a few blocks and no document is taken more
-    than ``most`` times.  Reruns with the same seed agree.
+    quota of blocks for each shard comes from ``shard_quotas``; they are taken in order, starting
+    over at the end, until the source has given its target.  The last block is cut there, so small
+    sources, too, give their share, and no document is taken more than ``most`` times.  Reruns
+    with the same seed agree.
 
     A null or blank text has no words and is not taken.  Rows without a source form a source
     of their own.  Repeated rows are separate rows.  Other columns are ignored.
@@ -83,7 +84,7 @@ def mixed_sources(
     rows = rows.join(plan, (rows["piece"] == plan["in_piece"]) & rows["source"].eqNullSafe(plan["name"]))
 
     begin = F.col("before") + F.sum("size").over(Window.partitionBy("piece", "source").orderBy("place")) - F.col("size")
-    wanted = F.least(F.element_at("ends", -1) * block_words, F.floor(most * F.col("source_size"))).cast("long")
+    wanted = F.least(F.round("target"), F.floor(most * F.col("source_size"))).cast("long")
     rows = rows.withColumns({"begin": begin, "wanted": wanted})
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0)
     rest = F.least("size", F.greatest(F.lit(0), F.col("wanted") - F.col("passes") * F.col("source_size") - F.col("begin")))
@@ -96,19 +97,12 @@ def mixed_sources(
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The rows of the mix that ``mixed_sources`` plans, with the columns of ``documents``.
 
-    A document appears as often as the mix takes it.  Of one document in each source at
-    most, only the first words are taken; single spaces then part them.  ``n_chars`` follows
-    the text, if there is such a column.  Documents without words have nothing to take and
-    stay once.  Rows that repeat a doc_id are taken alike.
+    A document appears as often as the mix takes it, always as a whole: where the plan takes a
+    part of it, one more copy is taken if the part is at least half of it.  Documents without words
+    have nothing to take and stay once.  Rows that repeat a doc_id are taken alike.
     """
     plan = mixed_sources(documents, **options).groupBy(F.col("doc_id").alias("of")).agg(*(F.max(c).alias(f"plan_{c}") for c in ("passes", "rest", "size")))
     passes, rest, size = (plan[f"plan_{c}"] for c in ("passes", "rest", "size"))
-    cut = (rest > 0) & (rest < size)
-    whole = F.when(size == 0, 1).otherwise(passes + F.when(cut, 0).otherwise(F.signum(rest)))
-    words = F.array_remove(F.split(documents["text"], r"[\x20\x09-\x0D]+"), "")
-    part = F.when(cut, F.array(F.array_join(F.slice(words, 1, rest.cast("int")), " "))).otherwise(F.array().cast("array<string>"))
-    texts = F.concat(F.array_repeat(documents["text"], whole.cast("int")), part)
-    rows = documents.join(plan, documents["doc_id"].eqNullSafe(plan["of"])).select(*(documents[c] for c in documents.columns if c != "text"), F.explode(texts).alias("text"))
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    copies = F.when(size == 0, 1).otherwise(passes + F.when(2 * rest >= size, 1).otherwise(0)).cast("int")
+    rows = documents.join(plan, documents["doc_id"].eqNullSafe(plan["of"])).select(*(documents[c] for c in documents.columns), F.explode(F.array_repeat(F.lit(1), copies)).alias("copy of the mix"))
     return rows.select(*documents.columns)
