@@ -57,8 +57,8 @@ def judge_text_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents without passages and lines that stood before, with the places of what was removed."""
-    return without_repeated_passages(_table(spark, folder, "documents"), lines=True)
+    """The documents without passages that stood before, with the places of what was removed."""
+    return without_repeated_passages(_table(spark, folder, "documents"))
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:

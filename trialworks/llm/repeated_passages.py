@@ -10,7 +10,8 @@ earlier place.  Comparing all windows would make a row of every word, so it is d
    their windows are compared one by one.
 
 The occurrence in the smallest doc_id, and there the first one, stays.  Whole lines, and so
-paragraphs, can be compared as well, at any length.
+paragraphs, of that length are compared first, by one digest each.  Shorter lines go only as part
+of a passage, together with the lines around them.
 
 Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer put no spaces between words.  There each
 character is compared as a word of its own and counts as the part of a word that it usually is.
@@ -135,18 +136,21 @@ def _single_windows(least_words: int) -> Callable:
     return run
 
 
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in slices(batches):
-        rows = []
-        for doc_id, text_key, text in zip(*(piece[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
-            begin = 0
-            for line in text.split("\n"):
-                end = min(begin + len(line) + 1, len(text))
-                if words := line.lower().split():
-                    digest = xxhash.xxh3_128_digest(" ".join(words))
-                    rows.append((doc_id, text_key, begin, end, *(int.from_bytes(half, "big", signed=True) for half in (digest[:8], digest[8:]))))
-                begin = end
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)], ["doc_id", "text_key", "begin", "end", "anchor", "digest"])
+def _lines(least_words: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            rows = []
+            for doc_id, text_key, text in zip(*(piece[c].to_pylist() for c in ("doc_id", "text_key", "text"))):
+                begin = 0
+                for line in text.split("\n"):
+                    end = min(begin + len(line) + 1, len(text))
+                    if len(words := line.lower().split()) >= least_words:
+                        digest = xxhash.xxh3_128_digest(" ".join(words))
+                        rows.append((doc_id, text_key, begin, end, *(int.from_bytes(half, "big", signed=True) for half in (digest[:8], digest[8:]))))
+                    begin = end
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 6)], ["doc_id", "text_key", "begin", "end", "anchor", "digest"])
+
+    return run
 
 
 def _compared(found: DataFrame, name: str) -> DataFrame:
@@ -173,8 +177,8 @@ def _repeated_words(keyed: DataFrame, least_words: int) -> DataFrame:
     return stretches.union(_compared(windows, "windows")).filter("again").select("doc_id", "text_key", "begin", "end")
 
 
-def _repeated_lines(keyed: DataFrame) -> DataFrame:
-    found = stored(keyed.mapInArrow(_lines, _FOUND), "lines")
+def _repeated_lines(keyed: DataFrame, least_words: int) -> DataFrame:
+    found = stored(keyed.mapInArrow(_lines(least_words), _FOUND), "lines")
     return _compared(stored(_shared(found), "shared_lines"), "lines").filter("again").select("doc_id", "text_key", "begin", "end")
 
 
@@ -197,14 +201,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
-def without_repeated_passages(documents: DataFrame, least_words: int = 30, lines: bool = False) -> DataFrame:
+def without_repeated_passages(documents: DataFrame, least_words: int = 30) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``, and what was cut in ``removed``.
 
     ``removed`` lists the start and end of every removed passage in the original text, in
     characters.  Words are compared in lower case, whatever white space parts them.  A word
     goes if it lies in a run of ``least_words`` words that stands in one piece in an earlier
-    place, so common short lines stay.  With ``lines``, every line that stood before goes too,
-    however short.
+    place, so common short lines stay.
 
     Every row stays, also if nothing is left of its text.  Null and empty texts stay as they
     are, and so do rows without doc_id, which don't count as occurrences.  Rows that repeat
@@ -213,9 +216,7 @@ def without_repeated_passages(documents: DataFrame, least_words: int = 30, lines
     """
     documents = documents.drop("removed")
     keyed = documents.filter("doc_id is not null and text != ''").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    spans = _repeated_words(keyed, least_words)
-    if lines:
-        spans = spans.union(_repeated_lines(keyed))
+    spans = _repeated_lines(keyed, least_words).union(_repeated_words(keyed, least_words))
     spans = spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("begin", "end")).alias(_SPANS)).toDF("of_doc_id", "of_text_key", _SPANS)
 
     same = (documents["doc_id"] == spans["of_doc_id"]) & (F.xxhash64(documents["text"]) == spans["of_text_key"])
