@@ -9,10 +9,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trialworks.llm.importance import importance_sample
-from trialworks.llm.mixing import mixed_documents, mixed_sources
+from trialworks.llm.mixing import mixed_documents, mixed_sources, shard_quotas, source_targets
 from trialworks.llm.near_duplicates import near_duplicates
 from trialworks.llm.packing import packed_sequences
 from trialworks.llm.quality_outliers import quality_verdicts
@@ -93,12 +94,36 @@ def test_mix_reaches_its_targets(documents):
     by_source = {r.source: r for r in found}
     assert sum(r.target for r in by_source.values()) == pytest.approx(1.5 * sum(r.size for r in found))
     for source, r in by_source.items():
-        assert sum(x.taken for x in found if x.source == source) == pytest.approx(r.target, abs=25)
-    mixed = mixed_documents(table, block_words=10)
-    words = Counter()
+        assert sum(x.taken for x in found if x.source == source) == pytest.approx(r.target, abs=1)
+    mixed, texts = mixed_documents(table, block_words=10), {i: text for i, text, _ in rows}
+    taken = Counter()
     for r in mixed.collect():
-        words[r.doc_id] += len(WORD.findall(r.text or ""))
-    assert mixed.columns == table.columns and all(words[r.doc_id] == r.taken for r in found)
+        assert r.text == texts[r.doc_id]
+        taken[r.source] += len(WORD.findall(r.text or ""))
+    assert mixed.columns == table.columns
+    for source, r in by_source.items():
+        assert taken[source] == pytest.approx(r.target, abs=max(x.size for x in found if x.source == source) / 2 + 1)
+
+
+def test_targets_and_quotas_equal_plain_versions(spark):
+    """Targets by giving the excess away again and again, quotas by one quotient after another."""
+    sizes, weights, most, shards = {"a": 900, "b": 40, "c": 3_000, "d": 7, "e": 800, None: 2_000}, (3, 1, 2), 2.0, 4
+    weight = {s: weights[i % 3] for i, s in enumerate(sizes)}
+    targets, left, free = {}, 1.5 * sum(sizes.values()), set(sizes)
+    while free:
+        share = {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+        full = {s for s in free if share[s] >= most * sizes[s]} or free
+        targets |= {s: min(share[s], most * sizes[s]) for s in full}
+        left, free = left - sum(targets[s] for s in full), free - full
+    table = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), weights, 1.5, most)
+    assert {r.source: r.target for r in table.collect()} == pytest.approx(targets)
+
+    blocks, ends, total = dict.fromkeys(sizes, 0), {s: [] for s in sizes}, round(sum(targets.values()) / 50)
+    for number in range(1, total + 1):
+        blocks[max(sizes, key=lambda s: targets[s] / (2 * blocks[s] + 1))] += 1
+        for s in sizes:
+            ends[s] += [blocks[s]] * sum(total * shard // shards == number for shard in range(1, shards + 1))
+    assert {r.source: r.ends for r in shard_quotas(table, 50, shards).collect()} == ends
 
 
 def test_shards_hold_the_mixture(documents):
@@ -192,14 +217,15 @@ def test_only_words_repeated_in_one_piece_go(documents):
     assert [" ".join(found[i].split()) for i in range(len(texts))] == cut_by_hand(texts, 30)
 
 
-def test_repeated_lines_go_at_any_length_and_so_do_passages_without_spaces(documents):
+def test_long_repeated_lines_go_and_so_do_passages_without_spaces(documents):
     rng = random.Random(13)
     signs = lambda low, high, n: "".join(chr(rng.randint(low, high)) for _ in range(n))
     han, thai = signs(0x4E00, 0x9FFF, 70), signs(0x0E01, 0x0E2E, 160)  # made up for this test, without meaning
     ends = [signs(0x4E00, 0x9FFF, 50) for _ in range(4)]
-    texts = ["Short line.\nA b\n\nshort  LINE.\nC", "D\nShort line.\nE", f"{ends[0]}{han}{ends[1]}", f"{ends[2]}{han}{ends[3]}", f"F {thai}", f"G {thai}", f"H {han[:59]}", f"I {thai[:149]}"]
-    found = {r.doc_id: r.text for r in without_repeated_passages(documents(texts), lines=True).collect()}
-    assert [found[i] for i in range(8)] == ["Short line.\nA b\n\nC", "D\nE", texts[2], ends[2] + ends[3], texts[4], "G ", *texts[6:]]
+    long = " ".join(prose(rng, 31))
+    texts = [f"Short line.\n{long}\n\nshort  LINE.\nC", f"Short line.\nD\n  {long.upper()}\nE", f"{ends[0]}{han}{ends[1]}", f"{ends[2]}{han}{ends[3]}", f"F {thai}", f"G {thai}", f"H {han[:59]}", f"I {thai[:149]}"]
+    found = {r.doc_id: r.text for r in without_repeated_passages(documents(texts)).collect()}
+    assert [found[i] for i in range(8)] == [texts[0], "Short line.\nD\nE", texts[2], ends[2] + ends[3], texts[4], "G ", *texts[6:]]
 
 
 def test_importance_finds_held_out_good_text(spark, documents):
@@ -211,6 +237,36 @@ def test_importance_finds_held_out_good_text(spark, documents):
     assert len(kept & set(range(300))) >= 290 and not kept & set(range(300, 360))
 
 
+def _plain_tokens(text):
+    """What the weights count: runs of four bytes, repetitions within three words, and the order of magnitude of the length."""
+    data, words = (text or "").encode(), WORD.findall(text or "")
+    yield from (data[i : i + 4] for i in range(len(data) - 3))
+    for i, word in enumerate(words):
+        yield "repeats", max((back for back in (1, 2, 3) if i >= back and words[i - back] == word), default=0)
+    yield "size", int(np.log2(max(len(words), 0.5)) + 1)
+
+
+def test_importance_weights_and_draw_equal_plain_versions(spark, documents):
+    rng = random.Random(14)
+    few = prose(rng, 12)  # so that hardly any two tokens share a bucket
+    texts = [None, "", "a a b a", *(" ".join(rng.choices(few, k=rng.randint(1, 60))) for _ in range(80))]
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(83)], "doc_id long, quality int, toxic int")
+    drawn = [r.doc_id for r in labels.filter("quality = 1").orderBy(F.xxhash64(F.lit(5), "doc_id")).collect()]
+    fitted = {i for i, draw in zip(drawn, np.random.default_rng(5).random(len(drawn))) if draw < 0.6}
+    raw = Counter(t for text in texts for t in _plain_tokens(text))
+    target = Counter(t for i in fitted for t in _plain_tokens(texts[i]))
+    share = target.total() / raw.total()
+    ratio = {t: np.log((target[t] + 0.5) / (n * share + 0.5)) for t, n in raw.items()}
+    found = {r.doc_id: r for r in importance_sample(documents(texts), labels, loss=0.4, seed=5).collect()}
+    close = [found[i].log_weight == pytest.approx(100 * np.mean([ratio[t] for t in _plain_tokens(text)]), abs=1e-6) for i, text in enumerate(texts)]
+    assert sum(close) >= 0.9 * len(texts)
+    kept = [r for r in found.values() if r.kept]
+    assert 0 < len(kept) < len(texts) and min(r.sample_key for r in kept) > max(r.sample_key for r in found.values() if not r.kept)
+    noise = [r.sample_key - r.log_weight for r in found.values()]
+    assert 0.1 < np.mean(noise) < 1.1 and 0.9 < np.std(noise) < 1.7  # a Gumbel variable has 0.58 and 1.28
+    assert {r.doc_id for r in kept} != {r.doc_id for r in sorted(found.values(), key=lambda r: -r.log_weight)[: len(kept)]}
+
+
 def test_empty_tables_give_no_rows(spark, documents):
     empty = documents([("0", "", "")][:0])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
