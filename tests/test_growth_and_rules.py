@@ -15,17 +15,14 @@ from trialworks.functions.columns import parse_number
 from trialworks.operators import inference, models
 from trialworks.operators.tape import is_summary_line
 from trialworks.plans import analysis, experiment, loans
-from trialworks.sources.versioned import VersionedTable
-from trialworks.streaming import jobs
 
 
 def test_assignment_takes_in_loans_that_arrive_later(spark):
     population = spark.range(101).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("wave"), (F.col("id") % 3).cast("string").alias("fico_bucket"))
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="waves-"))
-    loans.extend_assignment(spark, population.where("cast(id as int) < 40"), table, 1)
-    first = {r.loan_id: r.experiment_group for r in table.read_all(loans.WAVE_ASSIGNMENT_SCHEMA).collect()}
-    loans.extend_assignment(spark, population, table, 2)
-    rows = table.read_all(loans.WAVE_ASSIGNMENT_SCHEMA).collect()
+    table = tempfile.mkdtemp(prefix="waves-")
+    first = {r.loan_id: r.experiment_group for r in loans.extend_assignment(spark, population.where("cast(id as int) < 40"), table).collect()}
+    loans.extend_assignment(spark, population, table)
+    rows = loans.extend_assignment(spark, population, table).collect()  # a repeated call adds nothing
     arms = {r.loan_id: r.experiment_group for r in rows}
     assert len(rows) == len(arms) == 101 and first.items() <= arms.items()
     for bucket in "012":
@@ -98,14 +95,3 @@ def test_models_accept_a_feature_without_values(spark, tables):
     everyone = data.count()
     assert models.payment_propensity(data).where("probability between 0 and 1").count() == everyone
     assert models.two_model_uplift(data).where("uplift between -1 and 1").count() == everyone
-
-
-def test_a_replayed_batch_still_closes_its_days(spark, tables):
-    events = spark.read.parquet(f"{tables}/sf0.001/servicing_events.parquet")
-    folder = tempfile.mkdtemp(prefix="stream-")
-    events.write.parquet(f"{folder}/landing")
-    # The first run stopped after it had stored its clock.
-    clock = events.agg(F.max("ingest_time").alias("clock"))
-    VersionedTable(spark, f"{folder}/state/clock").commit(clock, 0)
-    jobs.stream_daily_payment_totals(spark, f"{folder}/landing", f"{folder}/state").collect()
-    assert VersionedTable(spark, f"{folder}/state/closed_days").read_all().count() > 0

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck_result
 from trialworks.plans import experiment
 from trialworks.plans.reference_sql import reference_sql
-from trialworks.sources.versioned import VersionedTable
 from trialworks.streaming import jobs
 
 
@@ -36,18 +38,13 @@ def test_stage_stream_survives_restart(spark, tables):
     assert again.exceptAll(result).count() == 0 and result.exceptAll(again).count() == 0
 
 
-def test_replayed_micro_batch_has_no_second_effect(spark, tables):
-    """A micro-batch replayed after a failure (same batch id) is skipped by the commit log."""
+def test_merging_a_batch_again_changes_nothing(spark, tables):
     raw = spark.read.parquet(f"{tables}/odd/experiment_events.parquet")
-    log = VersionedTable(spark, tempfile.mkdtemp(prefix="state-"))
-    fold = jobs.fold_latest_rows(log)
-    fold(raw, 0)
-    before = jobs.latest_rows(log).collect()
-    fold(raw.limit(10), 0)
-    assert sorted(map(tuple, jobs.latest_rows(log).collect()), key=str) == sorted(map(tuple, before), key=str)
-    assert log.committed_versions() == [0]
-    # A fresh reader sees the same committed parts.
-    assert VersionedTable(spark, log.path).committed_versions() == [0]
+    path = f"{tempfile.mkdtemp(prefix='state-')}/rows"
+    jobs.add_latest_rows(path, raw, 0)
+    before = jobs.latest_rows(spark, path).collect()
+    jobs.add_latest_rows(path, raw.limit(10), 0)
+    assert sorted(map(tuple, jobs.latest_rows(spark, path).collect()), key=str) == sorted(map(tuple, before), key=str)
 
 
 def test_upsert_stream_keeps_latest_version(spark, tables):
@@ -70,26 +67,65 @@ def test_outcome_flags_stream_records_late_rows(spark, tables):
     land(events, f"{root}/landing", piece, [0, 1, 2])
     flags = jobs.stream_outcome_flags(spark, f"{root}/landing", f"{root}/state")
     assert_same_rows(flags, duck_result(path, reference_sql("on_time_outcome_flags")))
-    late = VersionedTable(spark, f"{root}/state/late_rows").read_all()
+    late = spark.read.parquet(f"{root}/state/late_rows")
     too_late = events.where(
         F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingest_time")) > 7 * 86400 * 1_000_000
     ).count()
     assert late.agg(F.sum("late_rows")).first()[0] == too_late
 
 
-def test_compaction_keeps_the_table(spark, tables):
-    raw = spark.read.parquet(f"{tables}/odd/experiment_events.parquet")
-    piece = F.pmod(F.xxhash64(*[F.col(c) for c in raw.columns]), F.lit(5))
-    plain = VersionedTable(spark, tempfile.mkdtemp(prefix="log-"))
-    compacted = VersionedTable(spark, tempfile.mkdtemp(prefix="log-"))
-    fold_plain = jobs.fold_latest_rows(plain, compact_every=0)
-    fold_compacting = jobs.fold_latest_rows(compacted, compact_every=2)
-    for i in range(5):
-        fold_plain(raw.where(piece == i), i)
-        fold_compacting(raw.where(piece == i), i)
-    assert compacted.latest_snapshot() == 3
-    a, b = jobs.latest_rows(plain), jobs.latest_rows(compacted)
-    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+SIDE_TABLES = {
+    jobs.stream_running_readout: ["readout_stats"],
+    jobs.stream_outcome_flags: ["late_rows", "final_flags"],
+    jobs.stream_daily_payment_totals: ["clock", "closed_days"],
+    jobs.stream_contact_responses: ["clock", "responses"],
+}
+
+
+@pytest.mark.parametrize("job", SIDE_TABLES, ids=lambda job: job.__name__)
+def test_a_stop_between_two_writes_loses_and_doubles_nothing(spark, tables, monkeypatch, job):
+    """A stream that stops after each of its writes in turn ends with the same tables as one that never stops."""
+    source = "experiment_events" if job is jobs.stream_running_readout else "servicing_events"
+    rows = spark.read.parquet(f"{tables}/odd/{source}.parquet")
+    landing = f"{tempfile.mkdtemp(prefix='stream-')}/landing"
+    if source == "servicing_events":
+        months = F.date_trunc("month", "ingest_time")
+        land(rows, landing, months, sorted(r[0] for r in rows.select(months).distinct().collect()))
+    else:
+        land(rows, landing, F.pmod(F.xxhash64(*rows.columns), F.lit(3)), [0, 1, 2])
+    whole, stopped = (tempfile.mkdtemp(prefix="state-") for _ in range(2))
+    expected, append, left = job(spark, landing, whole).collect(), jobs.append_rows, iter([2, 1, 3, 4])
+
+    def stopping(df, path):
+        append(df, path)
+        stopping.left -= 1
+        if stopping.left == 0:
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(jobs, "append_rows", stopping)
+    for stopping.left in left:
+        with contextlib.suppress(StreamingQueryException):
+            job(spark, landing, stopped)
+    monkeypatch.setattr(jobs, "append_rows", append)
+    assert sorted(map(str, job(spark, landing, stopped).collect())) == sorted(map(str, expected))
+    for name in SIDE_TABLES[job]:
+        once, again = ({str(r) for r in spark.read.parquet(f"{root}/{name}").collect()} for root in (whole, stopped))
+        assert once == again and once
+
+
+def test_each_contact_is_answered_once(spark, tables):
+    """The contacts whose time has passed are written once, with the answers that the batch job gives."""
+    path = f"{tables}/sf0.01"
+    events = spark.read.parquet(f"{path}/servicing_events.parquet")
+    root = tempfile.mkdtemp(prefix="stream-")
+    months = F.date_trunc("month", "ingest_time")
+    land(events, f"{root}/landing", months, sorted(r[0] for r in events.select(months).distinct().collect()))
+    result = jobs.stream_contact_responses(spark, f"{root}/landing", f"{root}/state")
+    assert_same_rows(result, duck_result(path, reference_sql("contact_responses")))
+    written = spark.read.parquet(f"{root}/state/responses").drop("batch_id")
+    assert written.count() == written.select("contact_event_id").distinct().count() > 0
+    assert written.exceptAll(result).count() == 0
+    assert written.where("paid_at is not null").count() > 0
 
 
 def test_running_readout_updates_from_deltas_across_restarts(spark, tables):
@@ -104,8 +140,8 @@ def test_running_readout_updates_from_deltas_across_restarts(spark, tables):
     result = jobs.stream_running_readout(spark, f"{root}/landing", f"{root}/state")
     whole = experiment.build_ab_test_results(spark, path)
     assert result.columns == whole.columns and result.collect() == whole.collect()
-    per_batch = VersionedTable(spark, f"{root}/state/readout_stats").committed_versions()
-    assert per_batch == [0, 1, 2, 3]
+    per_batch = spark.read.parquet(f"{root}/state/readout_stats")
+    assert sorted(r.batch_id for r in per_batch.collect()) == [0, 1, 2, 3]
 
 
 def test_views_and_readouts_follow_a_running_stream(spark, tables):
@@ -121,5 +157,4 @@ def test_views_and_readouts_follow_a_running_stream(spark, tables):
     finally:
         query.stop()
     readout = jobs.stream_running_readout(spark, f"{root}/landing", f"{root}/state")
-    stored = VersionedTable(spark, f"{root}/state/readout").read()
-    assert stored.collect() == readout.collect() == experiment.build_ab_test_results(spark, path).collect()
+    assert spark.table(jobs.READOUT_VIEW).collect() == readout.collect() == experiment.build_ab_test_results(spark, path).collect()

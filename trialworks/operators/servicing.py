@@ -263,6 +263,30 @@ def payment_attribution(latest: DataFrame) -> DataFrame:
     )
 
 
+def contact_responses(latest: DataFrame, days: int = 14) -> DataFrame:
+    """Every contact with the loan's earliest payment after it, if one came within ``days``.
+
+    Found as in ``payment_attribution``, backwards in time: the next payment is looked for within
+    the contact's day first, and otherwise taken from the loan's later days.
+    """
+    contact = F.col("event_type") == "contact"
+    payment = (F.col("event_type") == "payment") & (F.col("amount") > 0)
+    paid = F.when(payment, F.struct(F.col("event_time").alias("at"), F.col("event_id").alias("id"), "amount"))
+    events = latest.where(contact | payment).select("event_id", "loan_id", clean_text("channel").alias("channel"), "event_time", F.to_date("event_time").alias("_day"), contact.alias("_contact"), paid.alias("_paid"))
+    # At the same instant contacts sort first, so that only later payments count.
+    day = Window.partitionBy("loan_id", "_day").orderBy(F.desc("event_time"), F.desc("_contact"), F.desc("event_id"))
+    contacts = events.withColumn("_same_day", F.last("_paid", ignorenulls=True).over(day)).where("_contact")
+    first_of_day = events.groupBy("loan_id", "_day").agg(F.min("_paid").alias("_first"))
+    days_after = Window.partitionBy("loan_id").orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = first_of_day.select("loan_id", "_day", F.last("_first", ignorenulls=True).over(days_after).alias("_later"))
+    rows = contacts.join(later, ["loan_id", "_day"], "left").withColumn("_next", F.coalesce("_same_day", "_later"))
+    answer = F.when(F.col("_next.at") <= F.col("event_time") + F.make_dt_interval(F.lit(days)), F.col("_next"))
+    rows = rows.withColumn("_answer", answer)
+    return rows.select(
+        F.col("event_id").alias("contact_event_id"), "loan_id", "channel", F.col("event_time").alias("contacted_at"), F.col("_answer.at").alias("paid_at"), F.col("_answer.amount").alias("paid_amount")
+    )
+
+
 # Arrival-lateness bands: (label, lower bound in seconds, upper bound in seconds), upper excluded.
 LATENESS_BANDS = (
     ("negative", None, 0),

@@ -1,12 +1,9 @@
 """Incremental staging: merge batches of raw experiment rows into the staged table.
 
-The staged table always equals staging over every row received so far.  Each
-merged batch commits only its own latest row per borrower as one part of a
-log; the staged table is the latest row per borrower over all parts (a
-reduction that ignores batch order and repeats), validated.  A batch is
-committed at most once, so a rerun after a stop skips the batches already
-merged and neither loses nor doubles one, and a merge writes the batch's rows
-only, never the whole table.
+The staged table always equals staging over every row received so far.  Each merged batch adds
+only its own latest row per borrower to a growing table; the staged table is the latest row per
+borrower over all of it, validated.  That reduction ignores the order of batches and repeated
+rows, so merging a batch again, also after a stop halfway, changes nothing.
 """
 
 from __future__ import annotations
@@ -17,18 +14,12 @@ from pyspark.sql import functions as F
 from trialworks.plans.experiment import raw_events
 from trialworks.schemas import RAW_EVENT_COLUMNS
 from trialworks.sources.storage import layer_path, new_run_folder, storage_root
-from trialworks.sources.versioned import VersionedTable
-from trialworks.streaming.jobs import fold_latest_rows, latest_rows, staged_from_latest
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, version: int) -> None:
-    """Merge one batch, committed as part ``version`` of the staged table's log."""
-    fold_latest_rows(VersionedTable(spark, f"{root}/latest_rows"))(batch, version)
+from trialworks.streaming.jobs import add_latest_rows, latest_rows, staged_from_latest
 
 
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
-    """The staged table over every committed batch (empty before the first)."""
-    return staged_from_latest(latest_rows(VersionedTable(spark, f"{root}/latest_rows")))
+    """The staged table over every merged batch (empty before the first)."""
+    return staged_from_latest(latest_rows(spark, f"{root}/latest_rows"))
 
 
 def batch_of_row(batches: int) -> F.Column:
@@ -40,7 +31,7 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, batches: in
     """Cut ``raw`` into batches by a row hash and merge them one after another."""
     number = batch_of_row(batches)
     for i in range(batches):
-        merge_batch(spark, root, raw.where(number == i), i)
+        add_latest_rows(f"{root}/latest_rows", raw.where(number == i), i)
     return staged_table(spark, root)
 
 
@@ -48,6 +39,6 @@ def incremental_stage_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the staged table from the raw experiment table in four merged batches.
 
     Every call starts a table of its own.  To go on with an earlier one, call
-    ``merge_batch`` with its folder and the next version number.
+    ``add_latest_rows`` with its folder.
     """
     return merge_in_batches(spark, raw_events(spark, folder), new_run_folder(layer_path(storage_root(spark), "incremental", "staged")), batches=4)

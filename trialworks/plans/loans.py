@@ -19,8 +19,7 @@ from trialworks.operators.assign import assign_stratified, stratum_sizes as stra
 from trialworks.operators.clean import filter_population
 from trialworks.operators.survival import survival_by_group, whole_days
 from trialworks.schemas import RAW_EVENT_COLUMNS, WINDOW_DAYS, WINDOW_END
-from trialworks.sources.storage import layer_path, new_run_folder, storage_root, write_table
-from trialworks.sources.versioned import VersionedTable
+from trialworks.sources.storage import append_rows, appended_rows, layer_path, new_run_folder, storage_root, write_table
 from trialworks.sources.tables import read_table
 
 RAW_TABLE = "raw_experiment_events"
@@ -113,37 +112,33 @@ def wave_of(issue_d: str = "issue_d", last_first_wave_year: int = 2016) -> F.Col
     return F.when(year <= last_first_wave_year, F.lit(1)).otherwise(F.lit(2))
 
 
-def extend_assignment(spark: SparkSession, population: DataFrame, assignment: VersionedTable, version: int) -> None:
-    """Assign every loan that has no arm yet, within (wave, score bucket) strata, as part ``version``.
+def extend_assignment(spark: SparkSession, population: DataFrame, assignment: str) -> DataFrame:
+    """Assign every loan that has no arm yet, within (wave, score bucket) strata, and add it to the table at ``assignment``.
 
     Stored arms never change.  New loans of a stratum get as many controls as make half of all
-    its loans, rounded down, so the split stays exact as the population grows.  A version that
-    is already stored is not written again.
+    its loans, rounded down, so the split stays exact as the population grows.  Calling it again
+    finds no new loans.  Returns the whole assignment.
     """
-    if assignment.is_version_committed(version):
-        return
     strata = ["wave", "fico_bucket"]
-    stored = assignment.read_all(WAVE_ASSIGNMENT_SCHEMA)
+    stored = appended_rows(spark, assignment, WAVE_ASSIGNMENT_SCHEMA)
     new = population.join(stored.select(F.col("loan_id").alias("id")), "id", "left_anti")
-    assignment.commit(
-        assign_stratified(new, "id", strata, seed=42, stored=stored).select(
-            F.col("id").alias("loan_id"), "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group"
-        ),
-        version,
-    )
+    assigned = assign_stratified(new, "id", strata, seed=42, stored=stored)
+    append_rows(assigned.select(F.col("id").alias("loan_id"), "fico_bucket", F.col("wave").cast("int").alias("wave"), "experiment_group"), assignment)
+    return appended_rows(spark, assignment, WAVE_ASSIGNMENT_SCHEMA)
 
 
 def extend_assignment_for_new_units(spark: SparkSession, folder: str) -> DataFrame:
     """Assign wave 1, store it, then assign and add wave 2 without moving wave 1.
 
     Every call starts an assignment of its own.  To go on with an earlier one, call
-    ``extend_assignment`` with its table and the next version number.
+    ``extend_assignment`` with its folder.
     """
-    pop = population_with_buckets(spark, folder).withColumn("wave", wave_of())
-    assignment = VersionedTable(spark, new_run_folder(layer_path(storage_root(spark), "assignment", "waves")))
-    extend_assignment(spark, pop.where("wave = 1"), assignment, 1)
-    extend_assignment(spark, pop, assignment, 2)
-    return assignment.read_all(WAVE_ASSIGNMENT_SCHEMA)
+    root = storage_root(spark)
+    loans = population_with_buckets(spark, folder).select("id", "fico_bucket", wave_of().alias("wave"))
+    loans = write_table(spark, loans, root, "assignment", "wave_population")  # read by both waves
+    assignment = new_run_folder(layer_path(root, "assignment", "waves"))
+    extend_assignment(spark, loans.where("wave = 1"), assignment)
+    return extend_assignment(spark, loans, assignment)
 
 
 # Cohort ------------------------------------------------------------------------

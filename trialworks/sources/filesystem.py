@@ -1,8 +1,7 @@
 """Small file-system operations on the cluster's storage through Hadoop's FileSystem API.
 
-Spark has no Python API for existence checks, markers or listings, so these
-go through the Hadoop ``FileSystem`` of the session (HDFS, object stores or
-local disk alike).  They touch only names, never data.
+Spark has no Python API for existence checks, so these go through the Hadoop
+``FileSystem`` of the session (HDFS, object stores or local disk alike).
 """
 
 from __future__ import annotations
@@ -21,18 +20,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (parents included); an existing marker is kept."""
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        fs.create(p, False).close()
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
-    fs, p = _fs_and_path(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(p)]

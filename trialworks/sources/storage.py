@@ -22,6 +22,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialworks.sources.filesystem import exists
 
@@ -71,6 +72,18 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Add rows to the growing table at ``path``; equal rows stay, and earlier ones aren't touched."""
+    df.write.mode("append").parquet(path)
+
+
+def appended_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows of the growing table at ``path`` so far; none before the first ones were added."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _point_at(spark: SparkSession, namespace: str, table: str, rows: str) -> None:
     """Make ``namespace.table`` a view of a query; replacing one is a single change in the catalog."""
     qualified, change = f"`{namespace}`.`{table}`", "CREATE"

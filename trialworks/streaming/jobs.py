@@ -1,21 +1,19 @@
 """Structured Streaming jobs: keep staged experiment rows, readouts and servicing tables current.
 
-Every job reads an append-only stream of files.  With ``foreachBatch``, each
-micro-batch is reduced to its own winners per key (the latest row per
-borrower, or the latest version per event id) and committed as one part of a
-log (``sources.versioned``); a micro-batch writes only its own rows, never the
-whole state.  The current table is the same reduction over all committed
-parts, done when it is read.  Spark's checkpoint records which files each
-micro-batch held, and a part is committed at most once, so a restart after a
-stop neither loses nor doubles rows.
-
-The reductions are associative and ignore arrival order (latest row per key
-under a total order, or a max by ingest time), so the table equals the batch
-job over everything received, however the stream is cut into micro-batches.
+Every job reads an append-only stream of files.  Each micro-batch is reduced to its own winners
+per key (the latest row per borrower, or the latest version per event id), which are added to a
+growing table together with the batch's number.  The current table is the same reduction over all
+of them, done when it is read.
+
+Spark's checkpoint records which files each micro-batch held, and repeats the last one after a
+stop.  A repeated micro-batch adds the same rows under the same number again.  The reductions
+ignore arrival order and repeated rows, and everything else is read as one row per number, so a
+restart neither loses nor doubles anything, and the result equals the batch job over everything
+received, however the stream is cut.
 
 Every job takes ``files_per_batch`` and ``until_caught_up``.  With ``until_caught_up`` it
 processes what has arrived, stops and returns the table; otherwise it returns the running
-query, which the caller manages, and readers follow the published views and stored parts.
+query, which the caller manages, and readers follow the published views and stored tables.
 """
 
 from __future__ import annotations
@@ -23,32 +21,37 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trialworks.operators.clean import conform_staged, dedupe_events, valid_event
+from trialworks.operators.clean import conform_staged, dedupe_events, latest_order, valid_event
 from trialworks.operators.features import enrich_events
 from trialworks.operators.readout import STAT_FIELDS, arm_sufficient_stats, readout_columns
-from trialworks.operators.servicing import WINDOW_END, lateness_micros, normalise_event_type, outcome_flags
+from trialworks.operators.servicing import WINDOW_END, contact_responses, lateness_micros, normalise_event_type, outcome_flags
 from trialworks.schemas import RAW_EVENT_SCHEMA, SERVICING_EVENT_SCHEMA
-from trialworks.sources.storage import publish_view
-from trialworks.sources.versioned import VersionedTable
+from trialworks.sources.storage import append_rows, appended_rows, publish_view
 
 Fold = Callable[[DataFrame, int], None]
 
 # Views that are pointed at the current table, one row per key, after each micro-batch.
 STAGED_VIEW = "streamed_staged_borrowers"
 EVENTS_VIEW = "streamed_servicing_events"
+READOUT_VIEW = "streamed_readout"
+
+NUMBER = T.StructField("batch_id", T.LongType())
+
+
+def numbered(schema: T.StructType) -> T.StructType:
+    """``schema`` with the number of the micro-batch that added a row."""
+    return T.StructType([*schema.fields, NUMBER])
+
 
-LATE_ROWS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("late_rows", T.LongType()),
-        T.StructField("clock", T.TimestampNTZType()),
-    ]
-)
+def one_per_batch(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of a table with one row per micro-batch, up to the one ``before``."""
+    rows = appended_rows(spark, path, numbered(schema)).dropDuplicates(["batch_id"])
+    return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -73,25 +76,14 @@ def run_stream(stream: DataFrame, fold: Fold, checkpoint: str, until_caught_up:
 # Staged experiment rows ----------------------------------------------------------------
 
 
-COMPACT_EVERY = 50
-
-
-def fold_latest_rows(log: VersionedTable, compact_every: int = COMPACT_EVERY) -> Fold:
-    """Commit each batch's latest raw row per borrower as one part of ``log``;
-    every ``compact_every`` batches the log is compacted into a snapshot."""
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        if not log.is_version_committed(batch_id):
-            log.commit(dedupe_events(batch.select(*RAW_EVENT_SCHEMA.names)), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            log.compact(dedupe_events, RAW_EVENT_SCHEMA)
-
-    return fold
+def add_latest_rows(path: str, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch's latest raw row per borrower to the table at ``path``."""
+    append_rows(dedupe_events(batch.select(*RAW_EVENT_SCHEMA.names)).withColumn("batch_id", F.lit(batch_id).cast("long")), path)
 
 
-def latest_rows(log: VersionedTable) -> DataFrame:
-    """The latest raw row per borrower over every committed part (not yet validated)."""
-    return dedupe_events(log.read_all(RAW_EVENT_SCHEMA))
+def latest_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The latest raw row per borrower over all batches (not yet validated)."""
+    return dedupe_events(appended_rows(spark, path, RAW_EVENT_SCHEMA))
 
 
 def staged_from_latest(latest: DataFrame) -> DataFrame:
@@ -102,92 +94,66 @@ def staged_from_latest(latest: DataFrame) -> DataFrame:
 def stream_stage_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Keep the staged experiment table current while raw rows land in ``landing``.
 
-    Each micro-batch commits its latest row per borrower; the staged table is
-    staging's validation over the latest row per borrower across all committed
-    parts, so a late older row never replaces a newer one and a newer invalid
-    row removes a borrower.
+    A late older row never replaces a newer one, and a newer invalid row removes a borrower.
     """
-    log = VersionedTable(spark, f"{root}/latest_rows")
-    merge = fold_latest_rows(log)
+    path = f"{root}/latest_rows"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        merge(batch, batch_id)
-        publish_view(staged_from_latest(latest_rows(log)), STAGED_VIEW)
+        add_latest_rows(path, batch, batch_id)
+        publish_view(staged_from_latest(latest_rows(spark, path)), STAGED_VIEW)
 
     query = run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
-    return staged_from_latest(latest_rows(log)) if until_caught_up else query
+    return staged_from_latest(latest_rows(spark, path)) if until_caught_up else query
 
 
-def touched_winners(log: VersionedTable, batch_winners: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
-    """(old, new) latest rows of the borrowers a batch touches: before and after its part.
+# The additive per-arm statistics of the readout: counts, and sums of money as exact decimals.
+STATS_SCHEMA = T.StructType([T.StructField(f"{f}_{i}", T.DecimalType(38, 6) if f == "v" else T.LongType()) for i in (0, 1) for f in STAT_FIELDS])
 
-    Only the touched borrowers are deduplicated; the log is scanned once and
-    filtered by a null-safe semi-join on the borrower id (NULL ids are one key).
-    """
-    keys = batch_winners.select(F.col("borrower_id").alias("_key")).distinct()
-    earlier = log.read_all(RAW_EVENT_SCHEMA, before=version)
-    touched = earlier.join(keys, earlier["borrower_id"].eqNullSafe(keys["_key"]), "left_semi")
-    old = dedupe_events(touched)
-    new = dedupe_events(old.unionByName(batch_winners))
-    return old, new
 
+def statistics_change(rows: DataFrame, batch_id: int) -> DataFrame:
+    """What micro-batch ``batch_id`` adds to the readout's statistics, and takes away, as a few signed rows.
 
-# The additive per-arm statistics of the readout (sums of v are doubles, the rest counts).
-STATS_SCHEMA = T.StructType(
-    [
-        T.StructField(f"{f}_{i}", T.DoubleType() if f == "v" else T.LongType())
-        for i in (0, 1)
-        for f in STAT_FIELDS
-    ]
-)
+    ``rows`` are the latest rows of this and earlier micro-batches.  Only the borrowers of this one
+    are looked at: their latest row now counts, and the one that was their latest before doesn't.
+    """
+    keys = rows.where(F.col("batch_id") == batch_id).select(F.col("borrower_id").alias("_key")).distinct()
+    touched = rows.join(keys, F.col("borrower_id").eqNullSafe(F.col("_key")), "left_semi").withColumn("_earlier", F.col("batch_id") < batch_id)
+    first = lambda *by: F.row_number().over(Window.partitionBy("borrower_id", *by).orderBy(*latest_order())) == 1
+    touched = touched.withColumns({"_now": first(), "_before": F.col("_earlier") & first("_earlier")})
+    changes = []
+    for sign, which in ((1, "_now"), (-1, "_before")):
+        stats = arm_sufficient_stats(enrich_events(staged_from_latest(touched.where(which))))
+        changes.append(stats.select(*((sign * F.col(f.name)).cast(f.dataType).alias(f.name) for f in STATS_SCHEMA.fields)))
+    return changes[0].unionByName(changes[1])
 
 
-def readout_stats(latest: DataFrame) -> DataFrame:
-    """Per-arm sufficient statistics of the staged, enriched form of latest raw rows (one row)."""
-    return arm_sufficient_stats(enrich_events(staged_from_latest(latest)))
+def running_readout(spark: SparkSession, path: str) -> DataFrame:
+    """The readout over all rows received so far, from the stored statistics of the last micro-batch."""
+    last = one_per_batch(spark, path, STATS_SCHEMA).orderBy(F.desc("batch_id")).limit(1).select(*STATS_SCHEMA.names)
+    total = last.agg(*(F.coalesce(F.max(c), F.lit(0)).alias(c) for c in STATS_SCHEMA.names))  # one row also before the first
+    return total.withColumns({c: F.col(c).cast("double") for c in ("v_0", "v_1")}).select(*readout_columns())
 
 
 def stream_running_readout(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Keep the experiment readout current as raw experiment rows stream in.
 
-    The readout is arithmetic on additive per-arm statistics, so each
-    micro-batch only updates them: the statistics of the touched borrowers'
-    new latest rows are added and those of their previous latest rows are
-    taken away (a borrower's newer row replaces the older one, so counts can
-    fall).  After every micro-batch the readout row is committed to ``readout``
-    and then the statistics; it equals the batch readout over all rows received.
+    The readout is arithmetic on additive per-arm statistics, and each micro-batch only adds its
+    change to them (a borrower's newer row replaces the older one, so counts can fall).  They are
+    stored per micro-batch in ``readout_stats``, and the view ``streamed_readout`` follows them; it
+    equals the batch readout over all rows received.
     """
-    log = VersionedTable(spark, f"{root}/latest_rows")
-    stats = VersionedTable(spark, f"{root}/readout_stats")
-    readouts = VersionedTable(spark, f"{root}/readout")
-    fields = STATS_SCHEMA.names
+    path, stats = f"{root}/latest_rows", f"{root}/readout_stats"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if stats.is_version_committed(batch_id):
-            return
-        winners = dedupe_events(batch.select(*RAW_EVENT_SCHEMA.names))
-        if not log.is_version_committed(batch_id):
-            log.commit(winners, batch_id)
-        winners = log.read(batch_id)
-        old, new = touched_winners(log, winners, batch_id)
-        # Three one-row statistic vectors (bounded size) are combined on the driver.
-        added = readout_stats(new).first().asDict()
-        removed = readout_stats(old).first().asDict()
-        latest = stats.latest_version()
-        before = stats.read(latest).first().asDict() if latest is not None else {c: 0 for c in fields}
-        row = tuple(before[c] + added[c] - removed[c] for c in fields)
-        current = spark.createDataFrame([row], STATS_SCHEMA)
-        readouts.commit(current.select(*readout_columns()), batch_id)
-        stats.commit(current, batch_id)
-        if COMPACT_EVERY and (batch_id + 1) % COMPACT_EVERY == 0:
-            log.compact(dedupe_events, RAW_EVENT_SCHEMA)
+        add_latest_rows(path, batch, batch_id)
+        rows = appended_rows(spark, path, numbered(RAW_EVENT_SCHEMA)).where(F.col("batch_id") <= batch_id)
+        before = one_per_batch(spark, stats, STATS_SCHEMA, batch_id).orderBy(F.desc("batch_id")).limit(1).select(*STATS_SCHEMA.names)
+        total = before.unionByName(statistics_change(rows, batch_id)).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in STATS_SCHEMA.fields))
+        append_rows(total.withColumn("batch_id", F.lit(batch_id).cast("long")), stats)
+        publish_view(running_readout(spark, stats), READOUT_VIEW)
 
     query = run_stream(file_stream(spark, landing, RAW_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
-    if not until_caught_up:
-        return query
-    if readouts.latest_version() is None:
-        return readout_stats(spark.createDataFrame([], RAW_EVENT_SCHEMA)).select(*readout_columns())
-    return readouts.read()
+    return running_readout(spark, stats) if until_caught_up else query
 
 
 # Servicing events -------------------------------------------------------------------------
@@ -199,27 +165,14 @@ def latest_by_ingest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
-def fold_event_versions(
-    log: VersionedTable, keep: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = COMPACT_EVERY
-) -> Fold:
-    """Commit each batch's latest version per event id (of the rows ``keep`` passes) as
-    one part; every ``compact_every`` batches the log is compacted into a snapshot."""
+def add_latest_events(path: str, batch: DataFrame) -> None:
+    """Add a batch's latest version per event id to the table at ``path``."""
+    append_rows(latest_by_ingest(batch.select(*SERVICING_EVENT_SCHEMA.names)), path)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        if not log.is_version_committed(batch_id):
-            rows = batch.select(*SERVICING_EVENT_SCHEMA.names)
-            if keep is not None:
-                rows = keep(rows)
-            log.commit(latest_by_ingest(rows), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            log.compact(latest_by_ingest, SERVICING_EVENT_SCHEMA)
 
-    return fold
-
-
-def latest_events(log: VersionedTable) -> DataFrame:
-    """The latest version per event id over every committed part."""
-    return latest_by_ingest(log.read_all(SERVICING_EVENT_SCHEMA))
+def latest_events(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version per event id over all batches."""
+    return latest_by_ingest(appended_rows(spark, path, SERVICING_EVENT_SCHEMA))
 
 
 def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
@@ -229,25 +182,35 @@ def stream_upsert_servicing_events(spark: SparkSession, landing: str, root: str,
     redelivered copies and older restatements change nothing.  No row is
     dropped for lateness.
     """
-    events = VersionedTable(spark, f"{root}/events")
-    merge = fold_event_versions(events)
+    path = f"{root}/events"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        merge(batch, batch_id)
-        publish_view(latest_events(events), EVENTS_VIEW)
+        add_latest_events(path, batch)
+        publish_view(latest_events(spark, path), EVENTS_VIEW)
 
     query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
-    return latest_events(events) if until_caught_up else query
+    return latest_events(spark, path) if until_caught_up else query
+
+
+CLOCK_SCHEMA = T.StructType([T.StructField("clock", T.TimestampNTZType()), T.StructField("late_rows", T.LongType())])
 
 
-def on_time(max_lateness_days: int = 7) -> Callable[[DataFrame], DataFrame]:
-    """Rows whose ingest time is at most ``max_lateness_days`` after their event time."""
-    limit_us = int(max_lateness_days) * 86_400 * 1_000_000
+def move_clock(path: str, batch: DataFrame, batch_id: int, counted: Column) -> tuple[datetime | None, datetime | None]:
+    """The stream's clock, the latest ingest time seen, before and after a micro-batch.
+
+    The table at ``path`` gets the latest ingest time of each micro-batch and how many of its rows
+    are too late to be ``counted``.
+    """
+    spark = batch.sparkSession
+    side = batch.agg(F.max("ingest_time").alias("clock"), F.count_if(~counted).alias("late_rows"))
+    append_rows(side.withColumn("batch_id", F.lit(batch_id).cast("long")), path)
+    seen = one_per_batch(spark, path, CLOCK_SCHEMA, batch_id + 1)
+    return tuple(seen.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("clock"))), F.max("clock")).first())
 
-    def keep(rows: DataFrame) -> DataFrame:
-        return rows.where(lateness_micros() <= F.lit(limit_us))
 
-    return keep
+def on_time(max_lateness_days: int = 7) -> Column:
+    """Whether a row's ingest time is at most ``max_lateness_days`` after its event time."""
+    return lateness_micros() <= F.lit(int(max_lateness_days) * 86_400 * 1_000_000)
 
 
 def stream_outcome_flags(
@@ -255,54 +218,25 @@ def stream_outcome_flags(
 ) -> DataFrame | StreamingQuery:
     """Per-loan outcome flags from the servicing stream, ignoring rows that arrive too late.
 
-    Each micro-batch records, in the side table ``late_rows``, how many of its
-    rows were later than the allowed lateness and the latest ingest time it
-    saw; the latest version per event id of its on-time rows is committed.
-    The stream's clock is the latest ingest time seen.  Once it passes the end
-    of the observation window plus the allowed lateness, no later row can
-    change a flag, and the flags are written once to ``final_flags``.  The
-    result is the flags of everything read so far.
+    How many rows were too late is kept in ``late_rows``, per micro-batch.  Once the stream's clock
+    passes the end of the observation window plus the allowed lateness, no later row can change a
+    flag, and the flags are written to ``final_flags``.  The result is the flags of everything read
+    so far.
     """
-    events = VersionedTable(spark, f"{root}/events")
-    late = VersionedTable(spark, f"{root}/late_rows")
-    final = VersionedTable(spark, f"{root}/final_flags")
-    inner = fold_event_versions(events, on_time(max_lateness_days))
-    limit_us = int(max_lateness_days) * 86_400 * 1_000_000
-    window_closes = datetime.fromisoformat(WINDOW_END) + timedelta(days=int(max_lateness_days))
+    events, late, final = (f"{root}/{name}" for name in ("events", "late_rows", "final_flags"))
+    closes = datetime.fromisoformat(WINDOW_END) + timedelta(days=int(max_lateness_days))
 
-    clock: list[datetime] = []
+    def flags() -> DataFrame:
+        return outcome_flags(normalise_event_type(latest_events(spark, events)))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if not clock and late.latest_version() is not None:
-            seen = late.read_all().agg(F.max("clock")).first()[0]
-            if seen is not None:
-                clock.append(seen)
-        if not late.is_version_committed(batch_id):
-            stats = batch.agg(
-                F.count_if(lateness_micros() > F.lit(limit_us)).alias("late_rows"),
-                F.max("ingest_time").alias("clock"),
-            ).first()
-            side = spark.createDataFrame([(int(batch_id), stats.late_rows, stats.clock)], LATE_ROWS_SCHEMA)
-            late.commit(side, batch_id)
-            if stats.clock is not None:
-                clock.append(max([stats.clock, *clock]))
-        inner(batch, batch_id)
-        if final.latest_version() is None and clock and max(clock) >= window_closes:
-            final.commit(outcome_flags(normalise_event_type(latest_events(events))), batch_id)
+        before, now = move_clock(late, batch, batch_id, on_time(max_lateness_days))
+        add_latest_events(events, batch.where(on_time(max_lateness_days)))
+        if now and now >= closes and not (before and before >= closes):
+            append_rows(flags(), final)
 
     query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
-    return outcome_flags(normalise_event_type(latest_events(events))) if until_caught_up else query
-
-
-def payment_on_time() -> Callable[[DataFrame], DataFrame]:
-    """Payments that arrived before the end of their event day (UTC) plus 3 days."""
-
-    def keep(rows: DataFrame) -> DataFrame:
-        typed = normalise_event_type(rows)
-        deadline = F.to_date("event_time").cast("timestamp_ntz") + F.make_interval(days=F.lit(4))
-        return typed.where((F.col("event_type") == "payment") & (F.col("ingest_time") < deadline))
-
-    return keep
+    return flags() if until_caught_up else query
 
 
 def daily_totals(payments: DataFrame) -> DataFrame:
@@ -314,34 +248,55 @@ def daily_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def closed_between(deadline: Column, before: datetime | None, now: datetime | None) -> Column:
+    """Whether the clock passed a deadline when it moved from ``before`` to ``now``."""
+    moment = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    passed = deadline <= moment(now) if now else F.lit(False)
+    return passed & (deadline > moment(before)) if before else passed
+
+
 def stream_daily_payment_totals(spark: SparkSession, landing: str, root: str, until_caught_up: bool = True, files_per_batch: int = 1) -> DataFrame | StreamingQuery:
     """Daily payment counts, amounts and paying loans from the servicing stream.
 
     Payments count only if they arrive before their day's end plus 3 days, and
     only their latest counted version counts.  A day is closed once the
-    stream's clock (the latest ingest time seen) passes that limit: no later
-    row can change it, so each micro-batch appends the days it closes, once,
-    to ``closed_days``.  The result is the day table of everything read so far.
+    stream's clock passes that limit: no later row can change it, so each
+    micro-batch adds the days it closes to ``closed_days``.  The result is the
+    day table of everything read so far.
+    """
+    payments, clock, closed = (f"{root}/{name}" for name in ("payments", "clock", "closed_days"))
+    deadline = lambda day: day.cast("timestamp_ntz") + F.make_interval(days=F.lit(4))
+    in_time = F.col("ingest_time") < deadline(F.to_date("event_time"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        before, now = move_clock(clock, batch, batch_id, in_time)
+        add_latest_events(payments, normalise_event_type(batch).where(in_time & (F.col("event_type") == "payment")))
+        days = daily_totals(latest_events(spark, payments)).where(closed_between(deadline(F.col("day")), before, now))
+        append_rows(days.withColumn("batch_id", F.lit(batch_id).cast("long")), closed)
+
+    query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
+    return daily_totals(latest_events(spark, payments)) if until_caught_up else query
+
+
+def stream_contact_responses(
+    spark: SparkSession, landing: str, root: str, response_days: int = 14, max_lateness_days: int = 7, until_caught_up: bool = True, files_per_batch: int = 1
+) -> DataFrame | StreamingQuery:
+    """Each contact with the payment that followed it within ``response_days``, from the servicing stream.
+
+    Once the stream's clock passes a contact's response period plus the allowed lateness, no later
+    row can change its answer, and the micro-batch adds it to ``responses``.  The result is every
+    contact of everything read so far.
     """
-    payments = VersionedTable(spark, f"{root}/payments")
-    clocks = VersionedTable(spark, f"{root}/clock")
-    closed = VersionedTable(spark, f"{root}/closed_days")
-    inner = fold_event_versions(payments, payment_on_time())
-    deadline = F.col("day").cast("timestamp_ntz") + F.make_interval(days=F.lit(4))
+    events, clock, closed = (f"{root}/{name}" for name in ("events", "clock", "responses"))
+    deadline = F.col("contacted_at") + F.make_dt_interval(F.lit(response_days + max_lateness_days))
+
+    def answers() -> DataFrame:
+        return contact_responses(normalise_event_type(latest_events(spark, events)), response_days)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in clocks.committed_versions() if v < batch_id]  # a replayed batch may have stored its own clock
-        before = clocks.read(earlier[-1]).first()[0] if earlier else None
-        if not clocks.is_version_committed(batch_id):
-            latest = F.max("ingest_time")
-            clocks.commit(batch.agg((latest if before is None else F.greatest(latest, F.lit(before).cast("timestamp_ntz"))).alias("clock")), batch_id)
-        now = clocks.read(batch_id).first()[0]
-        inner(batch, batch_id)
-        if now is not None and not closed.is_version_committed(batch_id):
-            days = daily_totals(latest_events(payments)).where(deadline <= F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
-            if before is not None:
-                days = days.where(deadline > F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz"))
-            closed.commit(days, batch_id)
+        before, now = move_clock(clock, batch, batch_id, on_time(max_lateness_days))
+        add_latest_events(events, batch.where(on_time(max_lateness_days)))
+        append_rows(answers().where(closed_between(deadline, before, now)).withColumn("batch_id", F.lit(batch_id).cast("long")), closed)
 
     query = run_stream(file_stream(spark, landing, SERVICING_EVENT_SCHEMA, files_per_batch), fold, f"{root}/_checkpoint", until_caught_up)
-    return daily_totals(latest_events(payments)) if until_caught_up else query
+    return answers() if until_caught_up else query
