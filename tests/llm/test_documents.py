@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -161,16 +161,28 @@ def test_token_files_round_trip(spark, documents, token_texts):
     assert sorted(map(tuple, read_token_files(parts).collect())) == want
 
 
-def test_packing_places_every_token_once(documents, token_texts):
-    found = [r.asDict() for r in packed_sequences(documents(token_texts, ["worker", "length"]), tokenizer_file()).collect()]
-    for key, start in (("doc_id", "start"), ("sequence_id", "offset")):
-        for k in {r[key] for r in found}:
-            at = 0
-            for r in sorted((r for r in found if r[key] == k), key=lambda r: r[start]):
-                assert r[start] == at
-                at += r["length"]
-            assert at == r["doc_tokens"] if key == "doc_id" else at <= 1024
-    assert len({r["doc_id"] for r in found}) == len(token_texts)
+def test_packing_places_every_token_once_and_keeps_short_documents_whole(documents, token_texts):
+    rng = random.Random(15)
+    texts = [*token_texts, *(" ".join(prose(rng, rng.choice([5, 30, 90, 200, 300, 700]))) for _ in range(400))]
+    plain, capacity = Tokenizer.from_file(tokenizer_file()), 1024
+    ids = [np.array(plain.encode(text or "", add_special_tokens=False).ids + [0], "<u4") for text in texts]
+    found = packed_sequences(documents(texts, ["worker", "length"]).coalesce(2), tokenizer_file()).collect()
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in found:
+        pieces[r.doc_id].append((r.start, r.length))
+        sequences[r.sequence_id].append((r.offset, r.length))
+        assert r.doc_tokens == len(ids[r.doc_id]) and r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : r.start + r.length].tobytes())
+    ends = {}
+    for key, parts in [*pieces.items(), *((("sequence", k), v) for k, v in sequences.items())]:
+        ends[key] = 0
+        for start, length in sorted(parts):
+            assert start == ends[key] and length > 0
+            ends[key] += length
+    assert all(ends[i] == len(ids[i]) for i in range(len(texts))) and sorted(sequences) == list(range(len(sequences)))
+    used = [ends["sequence", k] for k in sequences]
+    assert max(used) <= capacity and sum(used) >= 0.98 * capacity * len(used)
+    short = [i for i in range(len(texts)) if len(ids[i]) <= capacity]
+    assert sum(len(pieces[i]) == 1 for i in short) >= 0.85 * len(short)
 
 
 def test_repeated_passages_go_and_clean_text_stays(documents):

@@ -1,100 +1,148 @@
 """Harmonic packing of tokenised documents into sequences of fixed length.
 
-A piece whose length goes k times into a sequence belongs to class k, and k such pieces fill
-a sequence.  No search for room is needed: the number of a piece in its class says which
-sequence it goes to and where it starts there, so all workers pack on their own.
-
-Documents are cut to lengths that leave little room: whole sequences, then a half, a
-quarter and so on down to ``_SHORT`` tokens, and one last piece below that.
+A document whose length goes k times into a sequence belongs to class k, and k documents of that
+class fill a sequence.  Every worker packs on its own.  What the classes leave free goes to
+documents that fit there as a whole, and only when much is free is one cut to fill it.  Documents
+longer than a sequence fill whole ones first, and their rest is placed like a short document.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialworks.llm.storage import stored
-from trialworks.llm.tokens import encoder
+from trialworks.llm.tokens import TextEncoder, encoder
 from trialworks.llm.word_hashes import slices
 
-_SHORT = 32
-_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, worker long, place long"
-
-
-def cut(tokens: int, capacity: int) -> list[int]:
-    """The lengths of a document's pieces, in order."""
-    lengths = [capacity] * (tokens // capacity)
-    rest, part = tokens % capacity, capacity // 2
-    while rest and part >= _SHORT:
-        if rest >= part:
-            lengths.append(part)
-            rest -= part
-        part //= 2
-    return lengths + [rest] * (rest > 0)
-
+_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence", "offset", "worker"]
+_SPARE = 8  # so few tokens are left free
+#: How many sequences' worth may be free before the rest of a long document is cut to fill it; for short ones, a share of all.
+_FREE_FOR_RESTS, _FREE_FOR_WHOLE = 2, 0.01
+
+
+@dataclass(slots=True)
+class Piece:
+    """Some token ids of a document, as little-endian unsigned 32-bit integers."""
+
+    doc_id: int | None
+    doc_tokens: int
+    start: int
+    ids: memoryview
+
+    def __len__(self) -> int:
+        return len(self.ids) // 4
+
+    def split(self, tokens: int) -> tuple[Piece, Piece]:
+        return replace(self, ids=self.ids[: 4 * tokens]), replace(self, start=self.start + tokens, ids=self.ids[4 * tokens :])
+
+
+class Sequences:
+    """The sequences of one worker; ``rows`` lists the pieces placed since it was last emptied."""
+
+    def __init__(self, capacity: int):
+        self.capacity, self.count, self.rows = capacity, 0, []
+        self._gaps: list[tuple[int, int, int]] = []  # size, sequence and offset, by size
+        self._free = 0  # tokens in all gaps
+        self._waiting: defaultdict[int, list[Piece]] = defaultdict(list)  # by class
+
+    def _put(self, pieces: list[Piece], size: int, sequence: int, offset: int) -> None:
+        """Places pieces one after another where ``size`` tokens are free, and notes what stays free."""
+        for piece in pieces:
+            self.rows.append((piece.doc_id, piece.start, len(piece), zlib.crc32(piece.ids), piece.doc_tokens, sequence, offset))
+            size, offset = size - len(piece), offset + len(piece)
+        if size >= _SPARE:
+            insort(self._gaps, (size, sequence, offset))
+            self._free += size
+
+    def _begin(self, pieces: list[Piece]) -> None:
+        self.count += 1
+        self._put(pieces, self.capacity, self.count - 1, 0)
+
+    def _fill(self, piece: Piece, most_free: int) -> Piece | None:
+        """Puts a piece where it just fits, or cuts it while more than ``most_free`` tokens are free; returns what is left."""
+        while self._gaps:
+            at = bisect_left(self._gaps, (len(piece),))
+            if at == len(self._gaps) and self._free <= most_free:
+                return piece
+            gap = self._gaps.pop(min(at, len(self._gaps) - 1))
+            self._free -= gap[0]
+            if len(piece) <= gap[0]:
+                return self._put([piece], *gap)
+            part, piece = piece.split(gap[0])
+            self._put([part], *gap)
+        return piece
+
+    def add(self, piece: Piece) -> None:
+        while len(piece) >= self.capacity:
+            part, piece = piece.split(self.capacity)
+            self._begin([part])
+        most_free = (_FREE_FOR_RESTS if piece.start else max(_FREE_FOR_RESTS, _FREE_FOR_WHOLE * self.count)) * self.capacity
+        if len(piece) and (piece := self._fill(piece, most_free)):
+            many = self.capacity // len(piece)
+            self._waiting[many].append(piece)
+            if len(self._waiting[many]) == many:
+                self._begin(self._waiting.pop(many))
+
+    def finish(self) -> None:
+        """Places what still waits for others of its class, the longest first."""
+        for piece in sorted((p for pieces in self._waiting.values() for p in pieces), key=len, reverse=True):
+            if piece := self._fill(piece, 0):
+                self._begin([piece])
+        self._waiting.clear()
+
+
+def _packed(path: str, end_id: int, capacity: int) -> Callable:
+    def pieces(encode: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences, last, worker = Sequences(capacity), int(end_id).to_bytes(4, "little"), 0
+
+        def placed() -> pa.RecordBatch:
+            rows = [(*row, worker) for row in sequences.rows]
+            sequences.rows.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(_COLUMNS))], _COLUMNS)
+
+        for batch in slices(batches):
+            worker = batch["worker"][0].as_py()
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                ids = encode.ids(text) + last
+                sequences.add(Piece(doc_id, len(ids) // 4, 0, memoryview(ids)))
+            yield placed()
+        sequences.finish()
+        yield placed()
 
-def _pieces(path: str, end_id: int, capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, seen, last = encoder(path).ids, {}, int(end_id).to_bytes(4, "little")
-        for piece in slices(batches):
-            rows = []
-            for doc_id, text, worker in zip(*(piece[c].to_pylist() for c in ("doc_id", "text", "worker"))):
-                ids, start = encode(text) + last, 0
-                for length in cut(len(ids) // 4, capacity):
-                    rows.append((doc_id, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), len(ids) // 4, worker, seen.get(length, 0)))
-                    seen[length] = seen.get(length, 0) + 1
-                    start += length
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], _SCHEMA.replace(" long", "").split(", "))
+        with encoder(path) as encode:
+            yield from pieces(encode, batches)
 
     return run
 
 
-def _strung(rest: DataFrame, capacity: int) -> DataFrame:
-    """Sequences for the pieces that fill none in their class; there are fewer than ``capacity`` times ln(_SHORT) + 2.
-
-    In descending order, halves, quarters and so on meet the end of a sequence exactly.  The
-    short ones after them start before ``_SHORT`` tokens from its end.
-    """
-    short = F.col("length") < _SHORT
-    in_order = Window.partitionBy("short").orderBy(F.col("length").desc(), "worker", "place")
-    rest = rest.withColumn("short", short).withColumn("begin", F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"))
-    rest = rest.withColumn("sequence", F.floor(F.col("begin") / F.when(short, capacity - _SHORT).otherwise(capacity)))
-    offset = F.col("begin") - F.min("begin").over(Window.partitionBy("short", "sequence"))
-    return rest.withColumns({"offset": offset, "sequence_id": F.col("sequences") + F.dense_rank().over(Window.orderBy("short", "sequence")) - 1})
-
-
 def packed_sequences(documents: DataFrame, tokenizer: str, end_id: int = 0, capacity: int = 1024) -> DataFrame:
-    """Where the tokens of every document go in sequences of ``capacity`` tokens (a power of two).
+    """Where the tokens of every document go in sequences of ``capacity`` tokens.
 
     Returns one row for each piece of a document: ``doc_id``, ``start`` (its place in the
     document), ``length``, ``ids_crc32`` (of its ids as little-endian unsigned 32-bit
     integers), ``doc_tokens`` (of the document), ``sequence_id`` and ``offset`` (its place in
     the sequence).  ``end_id`` closes each document.  Every token lies in exactly one piece.
 
-    Only the pieces that are left over in each class, a bounded number, share sequences with
-    other lengths.
+    Nothing is moved between workers: each numbers its sequences from 0, and the numbers of all
+    workers before it are added.  Each leaves one sequence partly free at most, besides a few
+    tokens here and there.
 
     A null or empty text has its end id only.  Repeated rows are packed each on their own, also
     without doc_id.  An empty table gives no rows.  Other columns are ignored.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.spark_partition_id().cast("long").alias("worker"))
-    pieces = stored(rows.mapInArrow(_pieces(tokenizer, end_id, capacity), _SCHEMA), "pieces")
-
-    earlier = Window.partitionBy("length").orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)  # one row for each worker
-    counts = pieces.groupBy("length", "worker").agg(F.count("*").alias("rows"))
-    counts = counts.withColumns({"before": F.coalesce(F.sum("rows").over(earlier), F.lit(0)), "all": F.sum("rows").over(Window.partitionBy("length"))})
-    each = F.floor(F.lit(capacity) / F.col("length"))
-    full = F.floor(F.col("all") / each)
-    totals = counts.groupBy("length").agg(F.first("all").alias("all")).withColumn("full", full)
-    shorter = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, -1)  # one row for each length
-    totals = totals.select("length", "full", F.coalesce(F.sum("full").over(shorter), F.lit(0)).alias("first"), F.sum("full").over(Window.partitionBy()).alias("sequences"))
-    plan = counts.select("length", "worker", "before").join(totals, "length")
-    placed = pieces.join(plan, ["length", "worker"]).withColumn("number", F.col("before") + F.col("place"))
-
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    whole = placed.filter(F.col("number") < F.col("full") * each).withColumns({"sequence_id": F.col("first") + F.floor(F.col("number") / each), "offset": F.col("number") % each * F.col("length")})
-    return whole.select(*columns).unionByName(_strung(placed.filter(F.col("number") >= F.col("full") * each), capacity).select(*columns))
+    pieces = stored(rows.mapInArrow(_packed(tokenizer, end_id, capacity), ", ".join(f"{c} long" for c in _COLUMNS)), "pieces")
+    earlier = Window.orderBy("worker").rowsBetween(Window.unboundedPreceding, -1)  # one row for each worker
+    counts = pieces.groupBy("worker").agg((F.max("sequence") + 1).alias("sequences"))
+    bases = counts.select("worker", F.coalesce(F.sum("sequences").over(earlier), F.lit(0)).alias("base"))
+    sequence_id = (F.col("base") + F.col("sequence")).alias("sequence_id")
+    return pieces.join(bases, "worker").select("doc_id", "start", "length", "ids_crc32", "doc_tokens", sequence_id, "offset")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialworks.llm.storage import stored
-from trialworks.llm.tokens import encoder
+from trialworks.llm.tokens import TextEncoder, encoder
 from trialworks.llm.word_hashes import slices
 
 _PART = "part long, path string, documents long, ids long"
@@ -30,8 +30,10 @@ _NO_ID = np.iinfo(np.int64).min
 
 
 def _write(folder: str, path: str, end_id: int, dtype: str) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ending = encoder(path).ids, int(end_id).to_bytes(4, "little")
+    def written(encode: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if encode.tokenizer.get_vocab_size() - 1 > np.iinfo(dtype).max:
+            raise ValueError(f"{dtype} doesn't hold every id of the tokenizer")
+        ending = int(end_id).to_bytes(4, "little")
         part, ends, documents = None, [0], []
         store, root = fs.FileSystem.from_uri(folder)
         name = f"{root}/part-{uuid.uuid4().hex}"  # an attempt that is lost leaves a file that no table names
@@ -41,7 +43,7 @@ def _write(folder: str, path: str, end_id: int, dtype: str) -> Callable:
                 store.create_dir(root)
                 out = store.open_output_stream(f"{name}.ids")
             for text in piece["text"].to_pylist():
-                ids = np.frombuffer(encode(text) + ending, "<u4").astype(dtype)
+                ids = np.frombuffer(encode.ids(text) + ending, "<u4").astype(dtype)
                 out.write(ids.tobytes())
                 ends.append(ends[-1] + len(ids))
             documents += piece["doc_id"].fill_null(_NO_ID).to_pylist()
@@ -53,6 +55,10 @@ def _write(folder: str, path: str, end_id: int, dtype: str) -> Callable:
                 file.write(np.array(values, "<i8").tobytes())
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (part, name, len(documents), ends[-1])], ["part", "path", "documents", "ids"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with encoder(path) as encode:
+            yield from written(encode, batches)
+
     return run
 
 
