@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trialworks.llm.storage import stored
 
-BLOCK_ROWS, BLOCK_QUERIES = 65_536, 256
+BLOCK_ROWS, FEWEST_QUERIES, MOST_QUERIES = 65_536, 256, 4096
 _IDS = -1  # in place of a component: the row that holds the block's vec_ids
 
 
@@ -126,7 +126,9 @@ def top_matches(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     every block of the index in a task of its own, which returns ``k`` rows for each query.
     """
     blocks = [r[0] for r in index.select("block").distinct().collect()]  # one for every 65,536 rows
-    parts = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
+    asked, partitions = queries.count(), int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The index is read once for each part of the queries: few large ones, unless that leaves too few tasks.
+    parts = max(1, math.ceil(asked / MOST_QUERIES), min(math.ceil(asked / FEWEST_QUERIES), math.ceil(partitions / max(1, len(blocks)))))
     left = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     right = queries.select(F.col("vec_id").alias("query_id"), "vector", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"))
     right = right.withColumn("block", F.explode(F.array(*map(F.lit, blocks)).cast("array<long>")))

@@ -11,11 +11,12 @@ from trialworks.llm.ordering import numbered
 def interleaved_shards(documents: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row of ``documents``.
 
-    The rows of each source are shuffled by a seeded hash and ranked; rank over number of
-    rows is a row's place in the mixture.  Sorted by that place and cut into ``shards``
+    The rows of each source are shuffled by a seeded hash of their text and ranked; rank over
+    number of rows is a row's place in the mixture.  Sorted by that place and cut into ``shards``
     equal parts (row counts differ by one at most), every part has its share of every
     source.  ``slot`` counts a shard's rows from 0.  ``size`` is the text's length in UTF-8
-    bytes plus 16.
+    bytes plus 16.  Equal texts of a source lie next to each other, so they share a shard unless
+    a cut falls between them.
 
     A null text counts as empty and rows without a source form a source of their own.
     Repeated rows are separate rows.  With fewer rows than shards some shards stay empty.
@@ -24,7 +25,7 @@ def interleaved_shards(documents: DataFrame, shards: int, seed: int = 0) -> Data
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = documents.select(
         "doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        F.xxhash64(F.lit(seed), text).alias("draw"),
     )
     rows = numbered(rows, [F.col(c) for c in ("source", "draw", "doc_id", "text_crc32")], "rows_by_source")
     sources = rows.groupBy(F.col("source").alias("name")).agg(F.min("position").alias("first"), F.count("*").alias("rows"))

@@ -18,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.llm.storage import stored
@@ -125,6 +125,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["path", "at", "next"])
 
 
+def _tasks(spark: SparkSession, ranges: int) -> int:
+    """One task for each range, up to four times the session's shuffle partitions; then each reads several."""
+    return max(1, min(ranges, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def record_starts(files: DataFrame, range_bytes: int) -> DataFrame:
     """``path`` and ``at`` of every record, found from all ranges of the files at once.
 
@@ -133,7 +138,7 @@ def record_starts(files: DataFrame, range_bytes: int) -> DataFrame:
     """
     ranges = files.select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(range_bytes))).alias("begin"))
     ranges = ranges.select("path", "begin", F.least(F.col("begin") + range_bytes, "bytes").alias("end"))
-    ranges = ranges.repartition(max(1, ranges.count()), "path", "begin")
+    ranges = ranges.repartition(_tasks(ranges.sparkSession, ranges.count()), "path", "begin")
     candidates = jumps = stored(ranges.mapInArrow(_candidates, "path string, at long, next long"), "record_candidates")
     reached = jumps.filter("at = 0").select("path", "at")
     known = reached.count()
@@ -180,4 +185,4 @@ def read_archives(files: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     """
     starts = record_starts(files, range_bytes).withColumn("range", F.floor(F.col("at") / range_bytes))
     ranges = files.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0]
-    return starts.repartition(int(ranges or 1), "path", "range").select("path", "at").mapInArrow(_records, _RECORD)
+    return starts.repartition(_tasks(files.sparkSession, int(ranges or 0)), "path", "range").select("path", "at").mapInArrow(_records, _RECORD)
