@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from trialworks.plans import analysis, corrections, experiment, incremental, loans, quality, reporting, sampling
+from trialworks.plans import analysis, corrections, experiment, incremental, loans, quality, records, reporting, sampling
 
-MODULES = (experiment, analysis, quality, loans, corrections, sampling, incremental, reporting)
+MODULES = (experiment, analysis, quality, loans, corrections, sampling, incremental, records, reporting)
 
 
 def available_jobs() -> dict:
