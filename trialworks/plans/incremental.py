@@ -17,6 +17,11 @@ from trialworks.sources.storage import layer_path, new_run_folder, storage_root
 from trialworks.streaming.jobs import add_latest_rows, latest_rows, staged_from_latest
 
 
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, number: int) -> None:
+    """Merge one batch, the ``number``-th, into the staged table at ``root``."""
+    add_latest_rows(f"{root}/latest_rows", batch, number)
+
+
 def staged_table(spark: SparkSession, root: str) -> DataFrame:
     """The staged table over every merged batch (empty before the first)."""
     return staged_from_latest(latest_rows(spark, f"{root}/latest_rows"))
@@ -31,7 +36,7 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, batches: in
     """Cut ``raw`` into batches by a row hash and merge them one after another."""
     number = batch_of_row(batches)
     for i in range(batches):
-        add_latest_rows(f"{root}/latest_rows", raw.where(number == i), i)
+        merge_batch(spark, root, raw.where(number == i), i)
     return staged_table(spark, root)
 
 
@@ -39,6 +44,6 @@ def incremental_stage_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the staged table from the raw experiment table in four merged batches.
 
     Every call starts a table of its own.  To go on with an earlier one, call
-    ``add_latest_rows`` with its folder.
+    ``merge_batch`` with its folder.
     """
     return merge_in_batches(spark, raw_events(spark, folder), new_run_folder(layer_path(storage_root(spark), "incremental", "staged")), batches=4)
