@@ -30,6 +30,23 @@ def distinct_with_copies(df: DataFrame, columns: Sequence[str] | None = None) ->
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def repeated_ids(tape: DataFrame) -> DataFrame:
+    """The ids that stand in more than one row, as ``repeated_id``."""
+    return tape.groupBy(F.col("id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("repeated_id")
+
+
+def split_by_id_use(tape: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id stands nowhere else, and the other rows.
+
+    Only the others can be copies or conflict, so that most of a loan file needs no comparison as
+    whole rows.  Pass ``repeated``, the ``repeated_ids`` of the file, as a stored table: Spark then
+    knows its size, and if it is small, no row of the file has to move for the split.
+    """
+    repeated = repeated_ids(tape) if repeated is None else repeated
+    same = F.col("id").eqNullSafe(F.col("repeated_id"))
+    return tape.join(repeated, same, "left_anti"), tape.join(repeated, same, "left_semi")
+
+
 def late_population(tape: DataFrame, statuses: Sequence[str] = LATE_STATUSES) -> DataFrame:
     """The experiment population: late loans, exact duplicate rows once."""
     return filter_population(tape, "loan_status", statuses).distinct()
@@ -55,17 +72,20 @@ def any_unparseable(columns: Sequence[str] = TAPE_NUMERIC_COLUMNS) -> F.Column:
     return cond
 
 
-def validate_tape(tape: DataFrame) -> DataFrame:
+def validate_tape(tape: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """One row per distinct loan-file row with ``copies`` and a status.
 
     Status, the first that applies: 'summary_line', 'conflicting_id' (another
-    distinct row shares the id), 'unparseable_number', 'clean'.  The number of
-    distinct rows per id is an aggregate joined back on the id; the join's
+    distinct row shares the id), 'unparseable_number', 'clean'.  Rows are compared
+    with each other only where their id is repeated (see ``split_by_id_use``).  The
+    number of distinct rows per id is an aggregate joined back on the id; the join's
     skew is split by adaptive execution if one id is very frequent.
     """
-    rows = distinct_with_copies(tape, LOAN_TAPE_COLUMNS)
+    single, several = split_by_id_use(tape.select(*LOAN_TAPE_COLUMNS), repeated)
+    rows = distinct_with_copies(several)
     per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("_versions"))
-    joined = rows.join(per_id, "id")
+    one = F.lit(1).cast("long")
+    joined = single.withColumns({"copies": one, "_versions": one}).unionByName(rows.join(per_id, "id", "left"))
     status = (
         F.when(is_summary_line("id"), F.lit("summary_line"))
         .when(F.col("_versions") > 1, F.lit("conflicting_id"))

@@ -19,7 +19,7 @@ from trialworks.operators.assign import assign_stratified, stratum_sizes as stra
 from trialworks.operators.clean import filter_population
 from trialworks.operators.survival import survival_by_group, whole_days
 from trialworks.schemas import RAW_EVENT_COLUMNS, WINDOW_DAYS, WINDOW_END
-from trialworks.sources.storage import append_rows, appended_rows, layer_path, new_run_folder, storage_root, write_table
+from trialworks.sources.storage import append_rows, appended_rows, layer_path, new_run_folder, read_layer, storage_root, write_layer, write_table
 from trialworks.sources.tables import read_table
 
 RAW_TABLE = "raw_experiment_events"
@@ -39,6 +39,12 @@ def loan_tape(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "loan_tape")
 
 
+def repeated_loan_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The loan ids that stand in more than one row of the loan file, stored."""
+    path = new_run_folder(layer_path(storage_root(spark), "loans", "repeated_loan_ids"))
+    return read_layer(spark, write_layer(tape.repeated_ids(loan_tape(spark, folder)), path))
+
+
 def servicing_events(spark: SparkSession, folder: str) -> DataFrame:
     """The servicing event stream as stored."""
     return read_table(spark, folder, "servicing_events")
@@ -77,7 +83,8 @@ def tape_parse_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 def validate_loan_tape(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct loan-file rows with copies and status; clean rows stored typed, the rest quarantined."""
     root = storage_root(spark)
-    validated = write_table(spark, tape.validate_tape(loan_tape(spark, folder)), root, "loans", "validated_loan_tape")
+    rows = tape.validate_tape(loan_tape(spark, folder), repeated_loan_ids(spark, folder))
+    validated = write_table(spark, rows, root, "loans", "validated_loan_tape")
     clean = validated.where(F.col("status") == "clean").drop("status")
     write_table(spark, tape.typed_tape(clean), root, "loans", "clean_loan_tape")
     write_table(spark, validated.where(F.col("status") != "clean"), root, "loans", "quarantined_loan_tape")
