@@ -42,3 +42,11 @@ def test_validation_moves_only_rows_with_repeated_ids(spark):
     folder = tempfile.mkdtemp(prefix="loans-")
     _loan_file(spark).write.parquet(f"{folder}/loan_tape.parquet")
     assert _stays_in_place(tape.validate_tape(loans.loan_tape(spark, folder), loans.repeated_loan_ids(spark, folder)))
+
+
+def test_late_rates_move_only_rows_with_repeated_ids(spark):
+    folder = tempfile.mkdtemp(prefix="loans-")
+    _loan_file(spark).write.parquet(f"{folder}/loan_tape.parquet")
+    rates = loans.late_rate_by_vintage_and_state(spark, folder)
+    assert _stays_in_place(rates)
+    assert [(r.issue_year, r.addr_state, r.loans, r.late_loans) for r in rates.collect()] == [(2018, "CA", 22, 2)]

@@ -134,9 +134,13 @@ def parse_quality_profile(tape: DataFrame, columns: Sequence[str] = TAPE_NUMERIC
     return stats.select(F.inline(rows))
 
 
-def late_rate_by_vintage(tape: DataFrame, statuses: Sequence[str] = LATE_STATUSES) -> DataFrame:
-    """Share of distinct loans in early delinquency per (origination year, state)."""
-    loans = tape.where(~is_summary_line("id")).distinct()
+def late_rate_by_vintage(tape: DataFrame, statuses: Sequence[str] = LATE_STATUSES, repeated: DataFrame | None = None) -> DataFrame:
+    """Share of distinct loans in early delinquency per (origination year, state).
+
+    Rows are compared with each other only where their id is repeated (see ``split_by_id_use``).
+    """
+    single, several = split_by_id_use(tape.where(~is_summary_line("id")), repeated)
+    loans = single.union(several.distinct())
     return (
         loans.groupBy(F.year(parse_month("issue_d")).alias("issue_year"), F.col("addr_state"))
         .agg(

@@ -93,7 +93,7 @@ def validate_loan_tape(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_rate_by_vintage_and_state(spark: SparkSession, folder: str) -> DataFrame:
     """Share of distinct loans in early delinquency per origination year and state."""
-    return tape.late_rate_by_vintage(loan_tape(spark, folder))
+    return tape.late_rate_by_vintage(loan_tape(spark, folder), repeated=repeated_loan_ids(spark, folder))
 
 
 # Assignment --------------------------------------------------------------------
