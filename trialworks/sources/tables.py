@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialworks.schemas import TAPE_NEEDED_COLUMNS
+from trialworks.sources.csv_records import parsed_records
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,22 +26,17 @@ def read_csv_columns(
     Every column is read as a string with nothing parsed and no space trimmed.
     Quoted fields may hold commas, doubled double quotes and line breaks; a
     quoted line break does not start a new record.  Columns are bound by name,
-    so the file's column order does not matter.  A gzip file cannot be split,
-    so each file is one task: convert to Parquet once and read that afterwards.
+    so the file's column order does not matter.  A gzip file cannot be split, so one
+    task unpacks it and sends its records to all others, which parse them: convert to
+    Parquet once and read that afterwards.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    options = {"multiLine": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    raw = spark.read.options(**options, header=True, inferSchema=False, enforceSchema=False).csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV file lacks columns {missing}")
+    if all(file.endswith(".gz") for file in raw.inputFiles()):
+        raw = parsed_records(spark, path, raw.columns, options)
     return raw.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])
 
 
@@ -54,7 +50,7 @@ def convert_csv_to_parquet(
     """Read the needed text columns of a CSV file and store them as Parquet.
 
     ``output_partitions`` spreads the Parquet write over that many tasks
-    (a round-robin shuffle); leave it unset to write one file per input split.
+    (a round-robin shuffle); leave it unset to write one file per parsing task.
     ``parquet_path`` must not exist yet (nothing is overwritten).  Returns the
     stored table, read back from ``parquet_path``.
     """
