@@ -20,13 +20,20 @@ _QUOTED = rb'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_INSIDE_QUOTES = re.compile(rb'(?:(?:%b"[^,]*+|[^",][^,]*+|),)*+%b\Z' % (_QUOTED, _QUOTED))
 
 
-def record_ends(lines: pa.Array, inside: bool) -> tuple[np.ndarray, bool]:
+def _lines_with_quotes(lines: pa.BinaryArray) -> list[int]:
+    offsets = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset : lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    quotes = np.flatnonzero(data == ord('"')) + offsets[0]
+    return np.unique(np.searchsorted(offsets, quotes, "right") - 1).tolist()
+
+
+def record_ends(lines: pa.BinaryArray, inside: bool) -> tuple[np.ndarray, bool]:
     """Whether a record ends with each line, and whether the last line ends inside quotes.
 
     ``inside`` says the same of the line before the first.
     """
     ends, after = np.ones(len(lines), bool), 0
-    for i in np.flatnonzero(pc.match_substring(lines, '"').to_numpy(zero_copy_only=False)).tolist():
+    for i in _lines_with_quotes(lines):
         ends[after:i] = not inside
         inside = bool(_ENDS_INSIDE_QUOTES.match(b'"' * inside + lines[i].as_py()))
         ends[i], after = not inside, i + 1
@@ -45,7 +52,8 @@ def _records(names: Sequence[str], line_end: str) -> Callable:
             nonlocal header, number
             offsets = pa.array(np.append(0, ends), pa.int32())
             records = pc.binary_join(pa.ListArray.from_arrays(offsets, pa.concat_arrays(lines)), separator)
-            records = records.filter(pc.greater(pc.binary_length(records), 0))
+            filled = pc.greater(pc.binary_length(records), 0)
+            records = records if pc.all(filled).as_py() else records.filter(filled)
             if header and len(records):
                 found = next(csv.reader([records[0].as_py().decode("utf-8", "replace")]))
                 if [n.lower() for n in found] != expected:
@@ -65,7 +73,7 @@ def _records(names: Sequence[str], line_end: str) -> Callable:
                     if open_lines:
                         yield listed(open_lines, np.array([sum(map(len, open_lines))]))
                     file, inside, open_lines, header = int(files[begin]), False, [], True
-                lines = batch["line"].slice(begin, end - begin)
+                lines = batch["line"].cast(pa.binary()).slice(begin, end - begin)
                 ends, inside = record_ends(lines, inside)
                 ends = np.flatnonzero(ends) + 1
                 if len(ends):
